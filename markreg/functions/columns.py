@@ -47,13 +47,13 @@ def normalized_code(c: Column | str) -> Column:
 def iso_date(c: Column | str) -> Column:
     """Date from `YYYY-MM-DD` text, NULL unless it is a real calendar date."""
     c = _col(c)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def dotted_date(c: Column | str) -> Column:
     """Date from `DD.MM.YYYY` text, NULL unless it is a real calendar date."""
     c = _col(c)
-    return F.when(c.rlike(_DOTTED_DATE), F.try_to_date(c, F.lit("dd.MM.yyyy")))
+    return F.when(c.rlike(_DOTTED_DATE), F.try_to_date(c, "dd.MM.yyyy"))
 
 
 def register_date(c: Column | str) -> Column:
