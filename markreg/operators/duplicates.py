@@ -52,8 +52,8 @@ def duplicate_report(df: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) -
     )
 
 
-def _all_columns_sql(prefix: str = "") -> str:
-    return ", ".join(prefix + c for c in REGISTER_COLUMNS)
+def _all_columns_sql() -> str:
+    return ", ".join(f'"{c}"' for c in REGISTER_COLUMNS)
 
 
 # Numbers with several rows, with their distinct rows.

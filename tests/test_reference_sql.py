@@ -1,0 +1,39 @@
+"""Each report against an independent SQL statement of what it returns, run by DuckDB."""
+
+from __future__ import annotations
+
+import pytest
+
+from markreg import jobs
+from markreg.operators import counts, countries, duplicates, filters, manifest, preview, related, validation
+from markreg.operators.distribution import SKEW_REPORT_SQL
+from tests.conftest import as_bag, duck_rows, spark_rows
+
+CASES = {
+    "row_count": (jobs.row_count, counts.ROW_COUNT_SQL),
+    "present_count": (jobs.filtered_count, counts.PRESENT_COUNT_SQL),
+    "count_per_key": (jobs.group_count, counts.COUNT_PER_KEY_SQL),
+    "top_keys": (jobs.top_k, counts.TOP_KEYS_SQL),
+    "not_null_rows": (jobs.filter_not_null, filters.NOT_NULL_ROWS_SQL),
+    "nonempty_rows": (jobs.filter_nonempty, filters.NONEMPTY_ROWS_SQL),
+    "present_rows": (jobs.filter_present, filters.PRESENT_ROWS_SQL),
+    "project_columns": (jobs.project_columns, preview.PROJECT_COLUMNS_SQL),
+    "skew_report": (jobs.partition_skew_report, SKEW_REPORT_SQL),
+    "country_code_status": (jobs.country_code_normalize, countries.COUNTRY_CODE_STATUS_SQL),
+    "counts_by_region": (jobs.counts_by_region, countries.COUNTS_BY_REGION_SQL),
+    "duplicate_report": (jobs.duplicate_report, duplicates.DUPLICATE_REPORT_SQL),
+    "snapshot_dedup": (jobs.snapshot_dedup, duplicates.SNAPSHOT_DEDUP_SQL),
+    "health_gate": (jobs.manifest_health_gate, manifest.HEALTH_GATE_SQL),
+    "count_check": (jobs.manifest_count_check, manifest.COUNT_CHECK_SQL),
+    "late_rows": (jobs.late_delta_rows, manifest.LATE_ROWS_SQL),
+    "related_pairs": (jobs.related_registration_pairs, related.RELATED_PAIRS_SQL),
+    "header_check": (jobs.header_check, validation.header_check_sql()),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, folder, duck_by_folder, name):
+    job, sql = CASES[name]
+    got = as_bag(spark_rows(job(spark, folder)))
+    want = as_bag(duck_rows(duck_by_folder(folder), sql))
+    assert got == want
