@@ -1,7 +1 @@
 """Readers: parquet tables, CSV extract records and delimited extract lines."""
-
-from markreg.sources.csv_records import csv_records, read_csv_lines
-from markreg.sources.delimited import read_delimited_lines
-from markreg.sources.tables import read_table
-
-__all__ = ["csv_records", "read_csv_lines", "read_delimited_lines", "read_table"]
