@@ -177,7 +177,7 @@ def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     _, db = workspace(spark, "write_partitioned")
     table = f"{db}.register_by_country"
     tables.append_partitioned(_trademarks(spark, folder), table)
-    return spark.table(table).select(*TARGET_COLUMNS)
+    return tables.read_partitioned(spark, table)
 
 
 def overwrite_partitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,15 +188,17 @@ def overwrite_partitions(spark: SparkSession, folder: str) -> DataFrame:
     changes = _deltas(spark, folder).select(*REGISTER_COLUMNS)
     for _ in range(2):
         tables.replace_partitions(spark, changes, table)
-    return spark.table(table).select(*TARGET_COLUMNS)
+    return tables.read_partitioned(spark, table)
 
 
 def create_table(spark: SparkSession, folder: str) -> DataFrame:
     """Columns of a partitioned table after two create-if-absent statements and an insert."""
     _, db = workspace(spark, "create_table")
     table = f"{db}.register"
-    catalog.create_text_table(spark, table, ("registration_number", "registration_date", "right_holder_name"))
-    catalog.create_text_table(spark, table, REGISTER_COLUMNS)
+    catalog.create_text_table(
+        spark, table, ("registration_number", "registration_date", "right_holder_name"), overflow=False
+    )
+    catalog.create_text_table(spark, table, REGISTER_COLUMNS, overflow=False)
     columns = spark.table(table).columns
     tables.balanced_by(_trademarks(spark, folder).select(*columns)).write.insertInto(table)
     return catalog.table_columns(spark, table)
@@ -218,7 +220,7 @@ def insert_limited(spark: SparkSession, folder: str) -> DataFrame:
     table = f"{db}.register_by_country"
     catalog.create_text_table(spark, table, REGISTER_COLUMNS)
     tables.insert_limited(spark, _trademarks(spark, folder), table, INSERT_LIMIT)
-    return spark.table(table).select(*TARGET_COLUMNS)
+    return tables.read_partitioned(spark, table)
 
 
 def write_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,7 +236,7 @@ def read_country_partition(spark: SparkSession, folder: str) -> DataFrame:
     _, db = workspace(spark, "read_country_partition")
     table = f"{db}.register_by_country"
     tables.append_partitioned(_trademarks(spark, folder), table)
-    return spark.table(table).filter(F.col(COUNTRY_KEY) == PARTITION_PROBE).select(*TARGET_COLUMNS)
+    return tables.read_partition(spark, table, PARTITION_PROBE)
 
 
 # --- whole loads -------------------------------------------------------------
@@ -245,7 +247,7 @@ def stage_and_insert(spark: SparkSession, folder: str) -> DataFrame:
     _, db = workspace(spark, "stage_and_insert")
     target = f"{db}.register_by_country"
     loads.stage_and_insert(spark, _lines(spark, folder), target, f"{db}.register_staging", INSERT_LIMIT)
-    return spark.table(target).select(*TARGET_COLUMNS)
+    return tables.read_partitioned(spark, target)
 
 
 def csv_publish_two_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,7 +255,7 @@ def csv_publish_two_tables(spark: SparkSession, folder: str) -> DataFrame:
     _, db = workspace(spark, "csv_publish_two_tables")
     partitioned = f"{db}.register_by_country"
     loads.publish_two_tables(spark, read_csv_lines(_lines(spark, folder)), f"{db}.register", partitioned)
-    return spark.table(partitioned).select(*TARGET_COLUMNS)
+    return tables.read_partitioned(spark, partitioned)
 
 
 def etl_flow(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +263,7 @@ def etl_flow(spark: SparkSession, folder: str) -> DataFrame:
     _, db = workspace(spark, "etl_flow")
     table = f"{db}.register_by_country"
     loads.etl_flow(spark, _lines(spark, folder), table, f"{db}.register_extract")
-    return spark.table(table).select(*TARGET_COLUMNS)
+    return tables.read_partitioned(spark, table)
 
 
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

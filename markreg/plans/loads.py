@@ -24,6 +24,7 @@ from markreg.sinks.tables import (
     balanced_by,
     insert_limited,
     replace_partitions,
+    with_folder_key,
 )
 from markreg.session import checkpointed
 from markreg.sources.csv_records import read_csv_lines
@@ -86,9 +87,8 @@ def publish_two_tables(
     append_table(records, plain)
     stored = spark.table(plain)
     before = number_of_partitions(stored)
-    redistributed = balanced_by(stored.select(*TARGET_COLUMNS), key)
-    append_partitioned(redistributed, partitioned, key)
-    after = number_of_partitions(redistributed)
+    append_partitioned(stored.select(*TARGET_COLUMNS), partitioned, key)
+    after = number_of_partitions(balanced_by(with_folder_key(stored, key), key))
     report = LoadReport(
         target=partitioned,
         rows_read=stored.count(),
@@ -120,9 +120,8 @@ def transform(df: DataFrame, key: str = COUNTRY_KEY) -> tuple[DataFrame, list[tu
 
 def load(df: DataFrame, table: str, key: str = COUNTRY_KEY) -> int:
     """Load: append to a table partitioned by key; returns the partition count of the write."""
-    balanced = balanced_by(df.select(*TARGET_COLUMNS), key)
-    append_partitioned(balanced, table, key)
-    partitions = number_of_partitions(balanced)
+    append_partitioned(df.select(*TARGET_COLUMNS), table, key)
+    partitions = number_of_partitions(balanced_by(with_folder_key(df, key), key))
     log.info("loaded %s over %d partitions", table, partitions)
     return partitions
 

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from markreg.layout import COUNTRY_KEY
 
+# Suffix of a partition column's overflow column, as the table writers name it.
+OVERFLOW_SUFFIX = "_overflow"
+
 
 def quote_name(name: str) -> str:
     """Back-quoted identifier, each part of a dotted name quoted on its own."""
@@ -49,13 +52,18 @@ def create_text_table(
     columns: Sequence[str],
     partition_by: Sequence[str] = (COUNTRY_KEY,),
     location: str | None = None,
+    overflow: bool = True,
 ) -> None:
     """`CREATE TABLE IF NOT EXISTS` with declared text columns, partitioned by key.
 
     An existing table keeps its own columns.  Partition columns go last, as
-    the table stores them.
+    the table stores them.  With `overflow`, each partition column gets an
+    overflow column for values too long to be a folder name (see
+    `sinks.tables`).
     """
     data = [c for c in columns if c not in partition_by]
+    if overflow:
+        data += [f"{c}{OVERFLOW_SUFFIX}" for c in partition_by]
     cols = ", ".join(f"{quote_name(c)} STRING" for c in [*data, *partition_by])
     parts = f" PARTITIONED BY ({', '.join(quote_name(c) for c in partition_by)})" if partition_by else ""
     where = f" LOCATION '{location}'" if location else ""

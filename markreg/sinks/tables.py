@@ -4,23 +4,72 @@ Partitioned writes are preceded by a REBALANCE on the partition key: rows
 of one key land together, few files per key, and adaptive execution splits
 a key that holds a large share of the rows over several tasks instead of
 sending it through one.
+
+A partition value becomes a folder name, and file systems cap a name at
+255 bytes.  Extract dirt can put long free text into the key field (a
+holder name with an unquoted comma shifts an address into it), so values
+longer than `FOLDER_VALUE_BYTES` are stored under a folder named by their
+digest, with the full value in an overflow column.  Readers of such tables
+(`read_partitioned`, `read_partition`, `read_folder`) put the full value
+back, so every value reads back unchanged and each distinct value is still
+one partition.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markreg.layout import COUNTRY_KEY, REGISTER_COLUMNS, TARGET_COLUMNS, register_schema
+from markreg.layout import COUNTRY_KEY, REGISTER_COLUMNS, register_schema
 from markreg.session import session_conf
+from markreg.sinks.catalog import OVERFLOW_SUFFIX
 
 PARTITION_OVERWRITE_KEY = "spark.sql.sources.partitionOverwriteMode"
 
+# Longest partition value, in UTF-8 bytes, stored as its own folder name;
+# escaping may triple it, which stays well under the 255-byte name limit.
+FOLDER_VALUE_BYTES = 64
+# Prefix of the folder value standing for an over-long partition value.
+DIGEST_PREFIX = "~"
+
+
+def overflow_column(key: str = COUNTRY_KEY) -> str:
+    return f"{key}{OVERFLOW_SUFFIX}"
+
+
+def _too_long(value: Column) -> Column:
+    return F.octet_length(value) > FOLDER_VALUE_BYTES
+
+
+def _folder_value(value: Column) -> Column:
+    return F.concat(F.lit(DIGEST_PREFIX), F.sha2(value, 256))
+
 
-def in_target_order(df: DataFrame, columns: Sequence[str] = TARGET_COLUMNS) -> DataFrame:
-    """Columns reordered to a target's positional order, partition key last."""
+def with_folder_key(df: DataFrame, key: str = COUNTRY_KEY) -> DataFrame:
+    """Rows with the key made safe as a folder name: data columns, overflow column, key last."""
+    value = F.col(key)
+    long_value = F.coalesce(_too_long(value), F.lit(False))
+    data = [c for c in df.columns if c not in (key, overflow_column(key))]
+    return df.select(
+        *data,
+        F.when(long_value, value).alias(overflow_column(key)),
+        F.when(long_value, _folder_value(value)).otherwise(value).alias(key),
+    )
+
+
+def restore_key(df: DataFrame, key: str = COUNTRY_KEY) -> DataFrame:
+    """Put over-long key values back from the overflow column; the key stays last."""
+    if overflow_column(key) not in df.columns:
+        return df
+    data = [c for c in df.columns if c not in (key, overflow_column(key))]
+    return df.select(*data, F.coalesce(F.col(overflow_column(key)), F.col(key)).alias(key))
+
+
+def in_target_order(df: DataFrame, columns: Sequence[str] | None = None, key: str = COUNTRY_KEY) -> DataFrame:
+    """Columns reordered for a positional insert, partition key last."""
+    columns = list(columns) if columns is not None else [c for c in df.columns if c != key] + [key]
     return df.select(*[F.col(c) for c in columns])
 
 
@@ -40,8 +89,8 @@ def append_partitioned(df: DataFrame, table: str, key: str = COUNTRY_KEY) -> Non
     Each distinct key is one partition folder; NULL and '' share the
     default partition and read back as NULL.
     """
-    columns = [c for c in df.columns if c != key] + [key]
-    balanced_by(df.select(*columns), key).write.mode("append").format("parquet").partitionBy(key).saveAsTable(table)
+    rows = balanced_by(with_folder_key(df, key), key)
+    rows.write.mode("append").format("parquet").partitionBy(key).saveAsTable(table)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, table: str, key: str = COUNTRY_KEY) -> None:
@@ -52,6 +101,8 @@ def replace_partitions(spark: SparkSession, df: DataFrame, table: str, key: str
     and running the same replacement twice gives the same table.
     """
     columns = spark.table(table).columns
+    if overflow_column(key) in columns:
+        df = with_folder_key(df, key)
     with session_conf(spark, PARTITION_OVERWRITE_KEY, "dynamic"):
         balanced_by(df.select(*columns), key).write.insertInto(table, overwrite=True)
 
@@ -61,17 +112,33 @@ def insert_limited(spark: SparkSession, df: DataFrame, table: str, n: int, key:
     replace_partitions(spark, df.limit(n), table, key)
 
 
+def read_partitioned(spark: SparkSession, table: str, key: str = COUNTRY_KEY) -> DataFrame:
+    """A partitioned table with every key value as written, the key last."""
+    return restore_key(spark.table(table), key)
+
+
+def read_partition(spark: SparkSession, table: str, value: str, key: str = COUNTRY_KEY) -> DataFrame:
+    """The rows of one exact key value; only its partition folder is listed and read."""
+    stored = spark.table(table)
+    if overflow_column(key) in stored.columns and len(value.encode("utf-8")) > FOLDER_VALUE_BYTES:
+        stored = stored.filter(F.col(key) == _folder_value(F.lit(value)))
+    else:
+        stored = stored.filter(F.col(key) == F.lit(value))
+    return restore_key(stored, key)
+
+
 def write_folder(df: DataFrame, folder: str, key: str = COUNTRY_KEY) -> None:
     """Write parquet files into `folder`, one subfolder per key value, without a catalog entry."""
-    columns = [c for c in df.columns if c != key] + [key]
-    balanced_by(df.select(*columns), key).write.mode("errorifexists").partitionBy(key).parquet(folder)
+    rows = balanced_by(with_folder_key(df, key), key)
+    rows.write.mode("errorifexists").partitionBy(key).parquet(folder)
 
 
-def read_folder(spark: SparkSession, folder: str, columns: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, columns: Sequence[str] = REGISTER_COLUMNS,
+                key: str = COUNTRY_KEY) -> DataFrame:
     """Read a key-partitioned folder back with every column declared as text.
 
     A declared schema keeps keys such as `007` from being read as numbers.
     """
-    df = spark.read.schema(register_schema(tuple(columns))).parquet(folder)
-    key_last = [c for c in columns if c != COUNTRY_KEY] + ([COUNTRY_KEY] if COUNTRY_KEY in columns else [])
-    return df.select(*key_last)
+    declared = [c for c in columns if c != key] + [overflow_column(key), key]
+    df = spark.read.schema(register_schema(tuple(declared))).parquet(folder)
+    return restore_key(df.select(*declared), key)

@@ -32,8 +32,25 @@ def _database(spark):
 def test_null_and_empty_keys_share_a_partition(spark):
     table = f"{_database(spark)}.t"
     tables.append_partitioned(_rows(spark, [("1", "RU"), ("2", ""), ("3", None), ("4", " RU"), ("5", "ru")]), table)
-    assert spark.table(table).columns == list(TARGET_COLUMNS)
-    assert _keys(spark.table(table)) == Counter({("1", "RU"): 1, ("2", None): 1, ("3", None): 1, ("4", " RU"): 1, ("5", "ru"): 1})
+    back = tables.read_partitioned(spark, table)
+    assert back.columns == list(TARGET_COLUMNS)
+    assert _keys(back) == Counter({("1", "RU"): 1, ("2", None): 1, ("3", None): 1, ("4", " RU"): 1, ("5", "ru"): 1})
+
+
+def test_keys_too_long_for_a_folder_name_read_back_whole(spark):
+    # Made-up dirt: free text shifted into the key field, longer than a folder name may be.
+    long_key = "135 Linden Strasse, Tenhaven; корп. 1 " * 40
+    table = f"{_database(spark)}.t"
+    tables.append_partitioned(_rows(spark, [("1", long_key), ("2", long_key), ("3", "RU")]), table)
+    back = tables.read_partitioned(spark, table)
+    assert _keys(back) == Counter({("1", long_key): 1, ("2", long_key): 1, ("3", "RU"): 1})
+    assert spark.table(table).select(COUNTRY_KEY).distinct().count() == 2
+    assert _keys(tables.read_partition(spark, table, long_key)) == Counter({("1", long_key): 1, ("2", long_key): 1})
+    tables.replace_partitions(spark, _rows(spark, [("4", long_key)]), table)
+    assert _keys(tables.read_partitioned(spark, table)) == Counter({("4", long_key): 1, ("3", "RU"): 1})
+    folder = f"{run_dir(spark, 'sink_test')}/long"
+    tables.write_folder(_rows(spark, [("5", long_key)]), folder)
+    assert _keys(tables.read_folder(spark, folder)) == Counter({("5", long_key): 1})
 
 
 def test_replace_partitions_keeps_other_keys_and_repeats_cleanly(spark):
@@ -44,7 +61,7 @@ def test_replace_partitions_keeps_other_keys_and_repeats_cleanly(spark):
     for _ in range(2):
         tables.replace_partitions(spark, _rows(spark, [("9", "RU"), ("8", "")]), table)
     assert spark.conf.get(tables.PARTITION_OVERWRITE_KEY, None) == before
-    assert _keys(spark.table(table)) == Counter({("9", "RU"): 1, ("2", "DE"): 1, ("8", None): 1})
+    assert _keys(tables.read_partitioned(spark, table)) == Counter({("9", "RU"): 1, ("2", "DE"): 1, ("8", None): 1})
 
 
 def test_folder_keys_stay_text(spark):
