@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 _INNER_SPACE = r"(?U)\s+"
 
+# Every Unicode white-space character, for trimming without a regular expression.
+WHITESPACE = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
+
 # Accepted date spellings: ISO year-month-day and day-first dotted.
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _DOTTED_DATE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
@@ -39,6 +42,11 @@ def holder_key(c: Column | str) -> Column:
     return F.nullif(F.lower(squeezed), F.lit(""))
 
 
+def without_edge_space(c: Column | str) -> Column:
+    """The value with white space removed at both ends."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
+
+
 def normalized_code(c: Column | str) -> Column:
     """Country code trimmed of surrounding spaces and upper-cased."""
     return F.upper(F.trim(_col(c)))

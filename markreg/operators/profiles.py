@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from markreg.functions.columns import dotted_date, flag_value, iso_date
+from markreg.functions.columns import dotted_date, flag_value, iso_date, without_edge_space
 from markreg.layout import DATE_COLUMNS, FLAG_COLUMNS, REGISTER_COLUMNS, TEXT_BOUND
 
 
@@ -52,8 +52,8 @@ def null_profile(df: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) -> Da
     measures = {
         "null_rows": (lambda c: _count_if(F.col(c).isNull()), "bigint"),
         "empty_rows": (lambda c: _count_if(F.col(c) == ""), "bigint"),
-        "blank_rows": (lambda c: _count_if((F.col(c) != "") & F.col(c).rlike(r"(?U)^\s+$")), "bigint"),
-        "filled_rows": (lambda c: _count_if(~F.col(c).rlike(r"(?U)^\s*$")), "bigint"),
+        "blank_rows": (lambda c: _count_if((F.col(c) != "") & (without_edge_space(c) == "")), "bigint"),
+        "filled_rows": (lambda c: _count_if(without_edge_space(c) != ""), "bigint"),
     }
     leading = [("position", lambda i, c: F.lit(i + 1), "int")]
     return _per_column(df, columns, measures, leading)

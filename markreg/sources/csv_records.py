@@ -19,8 +19,11 @@ distributed prefix scan:
   states;
 * a small window over the chunk summaries gives each chunk its real entry
   state and the start of the record open at its beginning;
-* single-line records (almost all) need nothing more; only lines of
-  multi-line records are grouped, by (file, first line).
+* the state scan runs over narrow rows (file, line number, three flags)
+  and its result is checkpointed once to the shared folder, so the
+  regular expressions and windows run once however many consumers the
+  records have; the text is then joined to the states, and only lines of
+  multi-line records are grouped, by file and first line.
 
 Fields are then cut with one regular expression and unquoted with
 built-in functions.
@@ -32,9 +35,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markreg.layout import REGISTER_COLUMNS
+from markreg.session import checkpointed
 
 # Lines per scan chunk: bounds the rows one window task sorts.
-CHUNK_LINES = 1 << 18
+CHUNK_LINES = 1 << 13
 
 # One field when the state is outside quotes: a closed quoted field (text
 # after its closing quote is literal), an unquoted field, or nothing.
@@ -64,17 +68,26 @@ def _prefix_state(flip_before: Column, const_before: Column, entry: Column) -> C
     return F.when(const_before.isNotNull(), with_const).otherwise(without_const)
 
 
-def _line_states(lines: DataFrame) -> DataFrame:
-    """Quote state at the start and end of every data line, and its record's first line."""
-    body = lines.filter(F.col("line_no") > 1).select(
+def line_flags(lines: DataFrame) -> DataFrame:
+    """Per data line: its chunk, the quote state at its end for both start states, and blankness.
+
+    Narrow rows: the text is read and matched in the scan stage and does
+    not travel through the shuffles of the state scan.
+    """
+    text = _text(F.col("line"))
+    return lines.filter(F.col("line_no") > 1).select(
         "file_name",
         "line_no",
-        _text(F.col("line")).alias("text"),
         ((F.col("line_no") - 2) / F.lit(CHUNK_LINES)).cast("long").alias("chunk"),
+        text.rlike(_OPEN_AFTER_OUTSIDE).alias("end_out"),
+        text.rlike(_OPEN_AFTER_INSIDE).alias("end_in"),
+        (text == "").alias("blank"),
     )
-    body = body.withColumn("end_out", F.col("text").rlike(_OPEN_AFTER_OUTSIDE)).withColumn(
-        "end_in", F.col("text").rlike(_OPEN_AFTER_INSIDE)
-    )
+
+
+def line_states(lines: DataFrame) -> DataFrame:
+    """Quote state at the start and end of every data line, and the first line of its record."""
+    body = line_flags(lines)
     is_const = F.col("end_out") == F.col("end_in")
     is_flip = ~is_const & F.col("end_out")
 
@@ -134,7 +147,7 @@ def _line_states(lines: DataFrame) -> DataFrame:
     return joined.select(
         "file_name",
         "line_no",
-        "text",
+        "blank",
         F.when(entry, F.col("in1")).otherwise(F.col("in0")).alias("starts_inside"),
         F.when(entry, F.col("after1")).otherwise(F.col("after0")).alias("ends_inside"),
         F.coalesce(F.when(entry, F.col("start1")).otherwise(F.col("start0")), F.col("carry_start")).alias(
@@ -158,10 +171,12 @@ def csv_records(lines: DataFrame) -> DataFrame:
 
     One row per record: file_name, line_no (its first line), record (raw
     text, lines joined by line feeds), n_fields and fields (array of
-    unquoted values, empty ones NULL).
+    unquoted values, empty ones NULL).  Runs the state scan eagerly and
+    checkpoints it; everything after it stays lazy.
     """
-    states = _line_states(lines)
-    single = states.filter(~F.col("starts_inside") & ~F.col("ends_inside") & (F.col("text") != "")).select(
+    texts = lines.filter(F.col("line_no") > 1).select("file_name", "line_no", _text(F.col("line")).alias("text"))
+    states = texts.join(checkpointed(lines.sparkSession, line_states(lines)), ["file_name", "line_no"])
+    single = states.filter(~F.col("starts_inside") & ~F.col("ends_inside") & ~F.col("blank")).select(
         "file_name", "line_no", F.col("text").alias("record")
     )
     multi = (
