@@ -269,7 +269,7 @@ def etl_flow(spark: SparkSession, folder: str) -> DataFrame:
 def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per-country counts of the extract files read as CSV against the same files read delimited."""
     lines = _lines(spark, folder)
-    return reconcile.reconcile_counts(read_csv_lines(lines), read_delimited_lines(lines))
+    return reconcile.reconcile_counts(read_csv_lines(lines), read_delimited_lines(lines, width=None))
 
 
 def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:

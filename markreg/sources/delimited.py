@@ -23,18 +23,18 @@ def without_carriage_return(c: Column) -> Column:
     return F.regexp_replace(c, "\r\\z", "")
 
 
-def delimited_fields(line: Column, width: int = TEXT_BOUND) -> list[Column]:
-    """The 58 register values of one line, split on every comma."""
+def delimited_fields(line: Column, width: int | None = TEXT_BOUND) -> list[Column]:
+    """The 58 register values of one line, split on every comma; `width=None` keeps values whole."""
     parts = F.split(without_carriage_return(line), ",", -1)
     out = []
     for i, name in enumerate(REGISTER_COLUMNS):
         v = F.get(parts, i)
         v = F.when(v == NULL_MARK, F.lit(None).cast("string")).otherwise(v)
-        out.append(bounded_text(v, width).alias(name))
+        out.append((v if width is None else bounded_text(v, width)).alias(name))
     return out
 
 
-def read_delimited_lines(lines: DataFrame, width: int = TEXT_BOUND, keep_origin: bool = False) -> DataFrame:
+def read_delimited_lines(lines: DataFrame, width: int | None = TEXT_BOUND, keep_origin: bool = False) -> DataFrame:
     """Register rows of extract lines (file_name, line_no, line), header lines skipped.
 
     Every line but line 1 of its file is one row, blank lines included.  A
