@@ -147,6 +147,10 @@ def param_query(spark: SparkSession, folder: str) -> DataFrame:
         spark.catalog.dropTempView(view)
 
 
+# Rows whose country code is exactly the probe value.
+PARAM_QUERY_SQL = "SELECT count(*) AS matched FROM trademarks WHERE right_holder_country_code = 'RU'"
+
+
 def exists_check(spark: SparkSession, folder: str) -> DataFrame:
     """For each probe code: does any snapshot row carry exactly that code."""
     probes = spark.createDataFrame([(p,) for p in EXISTS_PROBES], "probe string")
@@ -160,6 +164,13 @@ def exists_check(spark: SparkSession, folder: str) -> DataFrame:
     return probes.join(hits, "probe", "left").select("probe", F.coalesce("found", F.lit(False)).alias("found"))
 
 
+# Whether any snapshot row carries each probe code.
+EXISTS_CHECK_SQL = (
+    "SELECT p.probe, EXISTS (SELECT 1 FROM trademarks t WHERE t.right_holder_country_code = p.probe) AS found "
+    "FROM (VALUES ('RU'), ('ru'), ('XX'), ('ZZ'), ('')) p(probe)"
+)
+
+
 # --- writing -----------------------------------------------------------------
 
 

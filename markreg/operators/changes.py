@@ -127,3 +127,20 @@ def snapshot_instant(manifest: DataFrame) -> Column:
     """
     row = manifest.filter(F.col("kind") == "snapshot").agg(F.min(F.to_date("extract_date")).alias("d")).first()
     return F.lit(row["d"]).cast("timestamp_ntz")
+
+
+def _same_row_sql(left: str, right: str) -> str:
+    return " AND ".join(f'{left}."{c}" IS NOT DISTINCT FROM {right}."{c}"' for c in REGISTER_COLUMNS)
+
+
+# Each number of the change rows classified against the snapshot.
+CLASSIFY_CHANGES_SQL = f"""
+WITH d AS (SELECT DISTINCT {", ".join(f'"{c}"' for c in REGISTER_COLUMNS)} FROM trademark_deltas),
+m AS (SELECT d.registration_number,
+             EXISTS (SELECT 1 FROM trademarks s WHERE {_same_row_sql("s", "d")}) AS same
+      FROM d)
+SELECT registration_number,
+       CASE WHEN registration_number NOT IN (SELECT registration_number FROM trademarks) THEN 'new'
+            WHEN bool_and(same) THEN 'unchanged' ELSE 'changed' END AS change_kind
+FROM m GROUP BY registration_number
+"""

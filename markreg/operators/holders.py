@@ -106,3 +106,27 @@ def expiring_marks(df: DataFrame, first_day: str, last_day: str) -> DataFrame:
         .groupBy(NUMBER)
         .agg(F.min("expiration_date").alias("expiration_date"))
     )
+
+
+# Both date spellings of a text column, real dates only, as DuckDB reads them.
+def _date_sql(c: str) -> str:
+    return (
+        f"coalesce(CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+        f"THEN try_strptime({c}, '%Y-%m-%d') END, "
+        f"CASE WHEN regexp_full_match({c}, '[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{4}}') "
+        f"THEN try_strptime({c}, '%d.%m.%Y') END)::DATE"
+    )
+
+
+# Distinct registrations per registration year.
+REGISTRATIONS_PER_YEAR_SQL = (
+    f"SELECT CAST(year({_date_sql('registration_date')}) AS INTEGER) AS year, "
+    "count(DISTINCT registration_number) AS marks FROM trademarks GROUP BY 1"
+)
+
+# Registrations expiring in 2025 with their earliest such date.
+EXPIRING_2025_SQL = (
+    f"SELECT registration_number, min({_date_sql('expiration_date')}) AS expiration_date FROM trademarks "
+    f"WHERE {_date_sql('expiration_date')} BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' "
+    "GROUP BY registration_number"
+)

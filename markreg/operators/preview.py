@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from markreg.layout import PREVIEW_COLUMNS
+from markreg.layout import PREVIEW_COLUMNS, REGISTER_COLUMNS, TARGET_COLUMNS
 
 
 def project_columns(df: DataFrame, columns: Sequence[str] = PREVIEW_COLUMNS) -> DataFrame:
@@ -32,3 +32,13 @@ def show_preview(df: DataFrame, n: int = 10, columns: Sequence[str] = PREVIEW_CO
 PROJECT_COLUMNS_SQL = (
     "SELECT registration_number, registration_date, right_holder_name, right_holder_country_code FROM trademarks"
 )
+
+
+def _quoted(columns) -> str:
+    return ", ".join(f'"{c}"' for c in columns)
+
+
+# The register with the country code moved last.
+TARGET_ORDER_SQL = f"SELECT {_quoted(TARGET_COLUMNS)} FROM trademarks"
+# Every register value cut to its first 1000 characters.
+BOUNDED_TEXT_SQL = "SELECT " + ", ".join(f'left("{c}", 1000) AS "{c}"' for c in REGISTER_COLUMNS) + " FROM trademarks"

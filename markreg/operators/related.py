@@ -7,7 +7,8 @@ itself and its neighbours, then the label of its label.  Each round is two
 joins and one aggregation over the edges; the labels are checkpointed to
 the shared checkpoint folder every round, so the lineage stays short and a
 lost executor recomputes one round at most.  The loop ends when no label
-changes, which takes a number of rounds logarithmic in the longest path
+changes (each round's aggregate also tells whether a label moved, so the
+check reads the checkpoint only), which takes a number of rounds logarithmic in the longest path
 for typical graphs.
 """
 
@@ -60,19 +61,21 @@ def related_groups(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     )
     for _ in range(MAX_ROUNDS):
         offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label"
+            F.col("src").alias("node"), "label", F.lit(None).alias("own")
+        )
+        own = labels.select("node", "label", F.col("label").alias("own"))
+        proposed = own.unionByName(offered, allowMissingColumns=True).groupBy("node").agg(
+            F.min("label").alias("label"), F.min("own").alias("own")
         )
-        proposed = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         parent = proposed.select(F.col("node").alias("parent"), F.col("label").alias("grand"))
         jumped = proposed.join(parent, F.col("label.text") == F.col("parent"), "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        )
-        jumped = checkpointed(spark, jumped)
-        moved = jumped.join(labels.withColumnRenamed("label", "before"), "node").filter(
-            F.col("label") != F.col("before")
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
+            "own",
         )
-        labels = jumped
-        if moved.isEmpty():
+        jumped = checkpointed(spark, jumped.withColumn("moved", F.col("label") != F.col("own")).drop("own"))
+        labels = jumped.select("node", "label")
+        if jumped.filter(F.col("moved")).isEmpty():
             break
     else:
         raise RuntimeError(f"related groups did not settle within {MAX_ROUNDS} rounds")

@@ -22,3 +22,22 @@ def typed_register(df: DataFrame) -> DataFrame:
         flag_value("actual").alias("actual"),
         "right_holder_name",
     )
+
+
+# The typed view, stated in DuckDB SQL.
+TYPED_REGISTER_SQL = """
+SELECT CASE WHEN regexp_full_match(registration_number, '[0-9]+') THEN try_cast(registration_number AS BIGINT) END
+         AS registration_number,
+       coalesce(CASE WHEN regexp_full_match(registration_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     THEN try_strptime(registration_date, '%Y-%m-%d') END,
+                CASE WHEN regexp_full_match(registration_date, '[0-9]{2}\\.[0-9]{2}\\.[0-9]{4}')
+                     THEN try_strptime(registration_date, '%d.%m.%Y') END)::DATE AS registration_date,
+       coalesce(CASE WHEN regexp_full_match(expiration_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     THEN try_strptime(expiration_date, '%Y-%m-%d') END,
+                CASE WHEN regexp_full_match(expiration_date, '[0-9]{2}\\.[0-9]{2}\\.[0-9]{4}')
+                     THEN try_strptime(expiration_date, '%d.%m.%Y') END)::DATE AS expiration_date,
+       nullif(upper(trim(right_holder_country_code, ' ')), '') AS country_code,
+       CASE lower(trim(actual, ' ')) WHEN 'true' THEN true WHEN 'false' THEN false END AS actual,
+       right_holder_name
+FROM trademarks
+"""

@@ -105,3 +105,21 @@ SELECT file_name, len(names)::INTEGER AS n_names, starts_with(line, chr(65279))
          CASE WHEN len(names) <> 58 THEN len(names) + 1 END) AS INTEGER) AS first_mismatch
 FROM h, e
 """
+
+
+# Distinct failing change rows with their first failed rule.
+FAILED_DELTAS_SQL = r"""
+SELECT registration_number, extract_file, extracted_at, reason FROM (
+  SELECT DISTINCT d.*,
+    CASE WHEN NOT regexp_full_match(registration_number, '[0-9]+') THEN 'number'
+         WHEN registration_date IS NOT NULL
+              AND coalesce(CASE WHEN regexp_full_match(registration_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                THEN try_strptime(registration_date, '%Y-%m-%d') END,
+                           CASE WHEN regexp_full_match(registration_date, '[0-9]{2}\.[0-9]{2}\.[0-9]{4}')
+                                THEN try_strptime(registration_date, '%d.%m.%Y') END) IS NULL THEN 'date'
+         WHEN upper(trim(right_holder_country_code, ' ')) <> ''
+              AND upper(trim(right_holder_country_code, ' ')) NOT IN (SELECT code FROM country_codes) THEN 'country'
+    END AS reason
+  FROM trademark_deltas d)
+WHERE reason IS NOT NULL
+"""

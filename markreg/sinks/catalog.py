@@ -81,3 +81,10 @@ def register_path_table(spark: SparkSession, table: str, path: str) -> DataFrame
     """Register stored parquet data as a catalog table and scan it by name."""
     spark.catalog.createTable(table, path=path, source="parquet")
     return spark.table(table)
+
+
+# A valid table name for every manifest file.
+TABLE_NAME_SQL = (
+    "SELECT file_id, file_name, regexp_replace(lower(file_name), '[^a-z0-9_]', '_', 'g') AS table_name "
+    "FROM extract_manifest"
+)

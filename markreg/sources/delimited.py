@@ -43,3 +43,18 @@ def read_delimited_lines(lines: DataFrame, width: int | None = TEXT_BOUND, keep_
     """
     origin = [F.col("file_name"), F.col("line_no")] if keep_origin else []
     return lines.filter(F.col("line_no") > 1).select(*origin, *delimited_fields(F.col("line"), width))
+
+
+def _delimited_sql() -> str:
+    fields = ", ".join(
+        f"CASE WHEN p[{i + 1}] = '\\N' THEN NULL ELSE left(p[{i + 1}], 1000) END AS \"{c}\""
+        for i, c in enumerate(REGISTER_COLUMNS)
+    )
+    return (
+        f"SELECT {fields} FROM (SELECT string_split(regexp_replace(line, '\\r$', ''), ',') AS p "
+        "FROM trademark_lines WHERE line_no > 1)"
+    )
+
+
+# Every data line split on every comma into the 58 bounded register values.
+DELIMITED_ROWS_SQL = _delimited_sql()

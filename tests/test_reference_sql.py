@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 
 from markreg import jobs
-from markreg.operators import counts, countries, duplicates, filters, manifest, preview, related, validation
+from markreg.operators import changes, counts, countries, duplicates, filters, holders, manifest, preview, related
+from markreg.operators import typed, validation
 from markreg.operators.distribution import SKEW_REPORT_SQL
+from markreg.sinks.catalog import TABLE_NAME_SQL
+from markreg.sources.delimited import DELIMITED_ROWS_SQL
 from tests.conftest import as_bag, duck_rows, spark_rows
 
 CASES = {
@@ -28,6 +31,17 @@ CASES = {
     "late_rows": (jobs.late_delta_rows, manifest.LATE_ROWS_SQL),
     "related_pairs": (jobs.related_registration_pairs, related.RELATED_PAIRS_SQL),
     "header_check": (jobs.header_check, validation.header_check_sql()),
+    "delimited_rows": (jobs.delimited_scan, DELIMITED_ROWS_SQL),
+    "target_order": (jobs.project_for_insert, preview.TARGET_ORDER_SQL),
+    "bounded_text": (jobs.varchar_truncate, preview.BOUNDED_TEXT_SQL),
+    "table_names": (jobs.table_name_clean, TABLE_NAME_SQL),
+    "param_query": (jobs.param_query, jobs.PARAM_QUERY_SQL),
+    "exists_check": (jobs.exists_check, jobs.EXISTS_CHECK_SQL),
+    "registrations_per_year": (jobs.registrations_per_year, holders.REGISTRATIONS_PER_YEAR_SQL),
+    "expiring_2025": (jobs.expiring_marks, holders.EXPIRING_2025_SQL),
+    "typed_register": (jobs.typed_register, typed.TYPED_REGISTER_SQL),
+    "classify_changes": (jobs.snapshot_delta_classify, changes.CLASSIFY_CHANGES_SQL),
+    "failed_deltas": (jobs.delta_validate, validation.FAILED_DELTAS_SQL),
 }
 
 
