@@ -424,6 +424,14 @@ def partition_profile(spark: SparkSession, folder: str) -> DataFrame:
     return distribution.partition_profile(_trademarks(spark, folder))
 
 
+def partition_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files, bytes and rows per country partition after the snapshot was loaded by country."""
+    _, db = workspace(spark, "partition_file_report")
+    table = f"{db}.register_by_country"
+    tables.append_partitioned(_trademarks(spark, folder), table)
+    return distribution.partition_file_report(spark.table(table))
+
+
 def partition_skew_report(spark: SparkSession, folder: str) -> DataFrame:
     return distribution.partition_skew_report(_trademarks(spark, folder))
 

@@ -48,6 +48,25 @@ def partition_skew_report(df: DataFrame, key: str = COUNTRY_KEY) -> DataFrame:
     return counts.withColumn("share", F.col("rows") / total)
 
 
+def partition_file_report(stored: DataFrame, key: str = COUNTRY_KEY) -> DataFrame:
+    """Per partition value of a stored, key-partitioned table: files, bytes and rows.
+
+    `stored` is the table as scanned (`spark.table`), so the file metadata
+    of each row is at hand; a key kept in an overflow column is restored.
+    Used to decide when partitions have collected many small files.
+    """
+    overflow = f"{key}_overflow"
+    value = F.coalesce(F.col(overflow), F.col(key)) if overflow in stored.columns else F.col(key)
+    per_file = stored.select(
+        value.alias(key), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
+    ).groupBy(key, "file").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("size"))
+    return per_file.groupBy(key).agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum("size").cast("bigint").alias("bytes"),
+        F.sum("rows").cast("bigint").alias("rows"),
+    )
+
+
 def number_of_partitions(df: DataFrame) -> int:
     """Partition count of a relation's plan, read from its metadata."""
     return df.rdd.getNumPartitions()

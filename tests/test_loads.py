@@ -129,3 +129,30 @@ def test_register_upsert_keeps_latest_version(spark, folder):
     got = spark_rows(jobs.register_upsert(spark, folder))
     assert len(got) == len(candidates)
     assert all(row in candidates[row[0]] for row in got)
+
+
+def test_partition_file_report_matches_the_files(spark, folder):
+    import os
+    from urllib.parse import unquote
+
+    from markreg.operators.distribution import partition_file_report
+    from markreg.session import run_dir, run_name
+    from markreg.sinks import catalog, tables
+
+    got = spark_rows(jobs.partition_file_report(spark, folder))
+    snap = Counter(brute.key_last(r)[-1] for r in _snapshot(folder))
+    assert {(k, n) for k, _, _, n in got} == set(snap.items())
+
+    location = run_dir(spark, "file_report_test").removeprefix("file:")
+    db = run_name("file_report_test")
+    catalog.create_database(spark, db, location)
+    tables.append_partitioned(spark.read.parquet(f"{folder}/trademarks.parquet"), f"{db}.t")
+    on_disk = {}
+    for entry in os.scandir(f"{location}/t"):
+        if entry.is_dir() and entry.name.startswith(f"{COUNTRY_KEY}="):
+            value = unquote(entry.name.split("=", 1)[1])
+            value = None if value == "__HIVE_DEFAULT_PARTITION__" else value
+            sizes = [f.stat().st_size for f in os.scandir(entry.path) if f.name.endswith(".parquet")]
+            on_disk[value] = (len(sizes), sum(sizes))
+    report = {k: (f, b) for k, f, b, _ in spark_rows(partition_file_report(spark.table(f"{db}.t")))}
+    assert report == on_disk
