@@ -1,13 +1,14 @@
-"""Per-column profiles of the register: one scan, one aggregate, then unpivot.
+"""Per-column profiles of the register: one scan, unpivot, one aggregate.
 
-Each profile computes every count of every column in a single aggregation
-(partial per task, one small final merge) and turns the one wide result
-row into one row per column with `stack`.
+Each row is unpivoted into one (column_name, value) row per profiled
+column inside the scan stage, then counted per column name.  The partial
+aggregate in every task leaves one row per column to shuffle, and the
+generated code stays small whatever the number of columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,47 +17,41 @@ from markreg.functions.columns import dotted_date, flag_value, iso_date, without
 from markreg.layout import DATE_COLUMNS, FLAG_COLUMNS, REGISTER_COLUMNS, TEXT_BOUND
 
 
+def _value() -> Column:
+    return F.col("value")
+
+
 def _count_if(cond: Column) -> Column:
-    return F.count(F.when(cond, F.lit(1)))
+    return F.count(F.when(cond, F.lit(1))).cast("bigint")
+
+
+def unpivot_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per (row, column): column_name, position (1-based) and the value as text."""
+    cells = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(i + 1).alias("position"), F.col(c).cast("string").alias("value"))
+        for i, c in enumerate(columns)
+    ]
+    return df.select(F.inline(F.array(*cells)))
 
 
 def _per_column(
-    df: DataFrame,
-    columns: Sequence[str],
-    measures: dict[str, tuple[object, str]],
-    leading: Sequence[tuple[str, object, str]] = (),
+    df: DataFrame, columns: Sequence[str], measures: dict[str, Callable[[], Column]], with_position: bool = False
 ) -> DataFrame:
-    """Aggregate `measures` for every column, then one output row per column.
-
-    `measures` maps an output name to (function of the column name, SQL type).
-    """
-    aggs = []
-    for i, c in enumerate(columns):
-        for name, (fn, _) in measures.items():
-            aggs.append(fn(c).alias(f"m{i}_{name}"))
-    wide = df.agg(*aggs)
-    lead_names = [n for n, _, _ in leading]
-    rows = []
-    for i, c in enumerate(columns):
-        lead_vals = [fn(i, c) for _, fn, _ in leading]
-        rows.append([F.lit(c), *lead_vals, *[F.col(f"m{i}_{n}") for n in measures]])
-    names = ["column_name", *lead_names, *measures]
-    stacked = F.inline(F.array(*[F.struct(*[v.alias(n) for v, n in zip(r, names)]) for r in rows]))
-    out = wide.select(stacked)
-    casts = {n: t for n, (_, t) in measures.items()} | {n: t for n, _, t in leading}
-    return out.select("column_name", *[F.col(n).cast(casts[n]).alias(n) for n in names[1:]])
+    keys = ["column_name", "position"]
+    out = unpivot_values(df, columns).groupBy(*keys).agg(*[m().alias(n) for n, m in measures.items()])
+    lead = ["column_name", F.col("position").cast("int").alias("position")] if with_position else ["column_name"]
+    return out.select(*lead, *measures)
 
 
 def null_profile(df: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
     """Per column: NULL, empty (''), blank (white space only) and filled rows."""
     measures = {
-        "null_rows": (lambda c: _count_if(F.col(c).isNull()), "bigint"),
-        "empty_rows": (lambda c: _count_if(F.col(c) == ""), "bigint"),
-        "blank_rows": (lambda c: _count_if((F.col(c) != "") & (without_edge_space(c) == "")), "bigint"),
-        "filled_rows": (lambda c: _count_if(without_edge_space(c) != ""), "bigint"),
+        "null_rows": lambda: _count_if(_value().isNull()),
+        "empty_rows": lambda: _count_if(_value() == ""),
+        "blank_rows": lambda: _count_if((_value() != "") & (without_edge_space(_value()) == "")),
+        "filled_rows": lambda: _count_if(without_edge_space(_value()) != ""),
     }
-    leading = [("position", lambda i, c: F.lit(i + 1), "int")]
-    return _per_column(df, columns, measures, leading)
+    return _per_column(df, columns, measures, with_position=True)
 
 
 def long_value_report(
@@ -64,8 +59,8 @@ def long_value_report(
 ) -> DataFrame:
     """Per column: rows longer than `bound` characters and the longest length."""
     measures = {
-        "over_limit": (lambda c: _count_if(F.length(c) > bound), "bigint"),
-        "max_length": (lambda c: F.max(F.length(c)), "int"),
+        "over_limit": lambda: _count_if(F.length(_value()) > bound),
+        "max_length": lambda: F.max(F.length(_value())).cast("int"),
     }
     return _per_column(df, columns, measures)
 
@@ -73,13 +68,12 @@ def long_value_report(
 def date_format_profile(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) -> DataFrame:
     """Per date column: real ISO dates, real dotted dates, other text and NULL."""
     measures = {
-        "iso_rows": (lambda c: _count_if(iso_date(c).isNotNull()), "bigint"),
-        "dotted_rows": (lambda c: _count_if(dotted_date(c).isNotNull()), "bigint"),
-        "other_rows": (
-            lambda c: _count_if(F.col(c).isNotNull() & iso_date(c).isNull() & dotted_date(c).isNull()),
-            "bigint",
+        "iso_rows": lambda: _count_if(iso_date(_value()).isNotNull()),
+        "dotted_rows": lambda: _count_if(dotted_date(_value()).isNotNull()),
+        "other_rows": lambda: _count_if(
+            _value().isNotNull() & iso_date(_value()).isNull() & dotted_date(_value()).isNull()
         ),
-        "null_rows": (lambda c: _count_if(F.col(c).isNull()), "bigint"),
+        "null_rows": lambda: _count_if(_value().isNull()),
     }
     return _per_column(df, columns, measures)
 
@@ -87,9 +81,9 @@ def date_format_profile(df: DataFrame, columns: Sequence[str] = DATE_COLUMNS) ->
 def flag_profile(df: DataFrame, columns: Sequence[str] = FLAG_COLUMNS) -> DataFrame:
     """Per flag column: true, false, NULL and other values, ignoring case and spaces."""
     measures = {
-        "true_rows": (lambda c: _count_if(flag_value(c)), "bigint"),
-        "false_rows": (lambda c: _count_if(~flag_value(c)), "bigint"),
-        "null_rows": (lambda c: _count_if(F.col(c).isNull()), "bigint"),
-        "other_rows": (lambda c: _count_if(F.col(c).isNotNull() & flag_value(c).isNull()), "bigint"),
+        "true_rows": lambda: _count_if(flag_value(_value())),
+        "false_rows": lambda: _count_if(~flag_value(_value())),
+        "null_rows": lambda: _count_if(_value().isNull()),
+        "other_rows": lambda: _count_if(_value().isNotNull() & flag_value(_value()).isNull()),
     }
     return _per_column(df, columns, measures)
