@@ -1,8 +1,8 @@
-"""Country codes: normalisation, validation against the reference list, regions.
+"""Country codes: normalisation, validation against the country list, regions.
 
 The rows are first reduced to one count per distinct raw code (a partial
-aggregate in every task), and only those few rows meet the reference list.
-The reference list has one row per country, so its size is bounded by the
+aggregate in every task), and only those few rows meet the country list.
+The country list has one row per country, so its size is bounded by the
 number of countries; it is broadcast.
 """
 
@@ -23,7 +23,7 @@ def country_code_status(df: DataFrame, country_codes: DataFrame, key: str = COUN
     """Per distinct raw code: raw_code, code, status, record_count.
 
     status is 'missing' for NULL or blank codes, 'valid' when the trimmed,
-    upper-cased code is on the reference list, else 'unknown'; code is the
+    upper-cased code is on the country list, else 'unknown'; code is the
     normalised value when valid.
     """
     raw = df.groupBy(F.col(key).alias("raw_code")).agg(F.count(F.lit(1)).alias("record_count"))

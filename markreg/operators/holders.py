@@ -76,7 +76,7 @@ def approx_distinct_holders(
 
     The sketch per country has a fixed size set by `relative_sd`, whatever
     the number of rows; 0.01 keeps a 5% relative error five standard
-    errors away.  The reference list is bounded by the number of countries
+    errors away.  The country list is bounded by the number of countries
     and is broadcast.
     """
     codes = F.broadcast(country_codes.select(F.col("code")))

@@ -7,9 +7,9 @@ itself and its neighbours, then the label of its label.  Each round is two
 joins and one aggregation over the edges; the labels are checkpointed to
 the shared checkpoint folder every round, so the lineage stays short and a
 lost executor recomputes one round at most.  The loop ends when no label
-changes (each round's aggregate also tells whether a label moved, so the
-check reads the checkpoint only), which takes a number of rounds logarithmic in the longest path
-for typical graphs.
+changes; each round's aggregate also tells whether a label moved, so the
+check reads the checkpoint only.  Typical graphs settle in a number of
+rounds logarithmic in their longest path.
 """
 
 from __future__ import annotations

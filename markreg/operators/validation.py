@@ -67,7 +67,7 @@ def header_check(lines: DataFrame) -> DataFrame:
 def delta_problem(deltas: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Change rows with `reason`: 'number', 'date', 'country' (first rule failed) or NULL.
 
-    The reference list of countries is bounded by the number of countries
+    the country list is bounded by the number of countries
     and is broadcast.
     """
     codes = F.broadcast(country_codes.select(F.col("code").alias("_valid_code")))

@@ -46,7 +46,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, folder, duck_by_folder, name):
+def test_matches_sql_statement(spark, folder, duck_by_folder, name):
     job, sql = CASES[name]
     got = as_bag(spark_rows(job(spark, folder)))
     want = as_bag(duck_rows(duck_by_folder(folder), sql))
