@@ -367,10 +367,12 @@ def delta_stream_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_for_insert(spark: SparkSession, folder: str) -> DataFrame:
+    """Every snapshot row with the country code moved last, as a positional insert needs it."""
     return tables.in_target_order(_trademarks(spark, folder))
 
 
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The four preview columns of every snapshot row: number, date, holder name, country code."""
     return previews.project_columns(_trademarks(spark, folder))
 
 
@@ -380,30 +382,37 @@ def varchar_truncate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot rows whose country code is not NULL (empty and blank codes kept)."""
     return filters.keep_not_null(_trademarks(spark, folder))
 
 
 def filter_nonempty(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot rows whose country code is not '' (NULL rows drop too: a NULL comparison is not true)."""
     return filters.keep_nonempty(_trademarks(spark, folder))
 
 
 def filter_present(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot rows whose country code is neither NULL nor ''."""
     return filters.keep_present(_trademarks(spark, folder))
 
 
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of snapshot rows, repeats counted."""
     return counts.row_count(_trademarks(spark, folder))
 
 
 def filtered_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of snapshot rows with a present country code."""
     return counts.present_count(_trademarks(spark, folder))
 
 
 def group_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot rows per exact country code, NULL and '' as groups of their own."""
     return counts.count_per_key(_trademarks(spark, folder))
 
 
 def sort_desc(spark: SparkSession, folder: str) -> DataFrame:
+    """Present country codes from most to fewest rows, numbered by position."""
     return counts.sorted_counts(_trademarks(spark, folder))
 
 
@@ -413,14 +422,17 @@ def top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def limit_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten snapshot rows, four columns, values at full length."""
     return previews.preview(_trademarks(spark, folder), 10)
 
 
 def repartition_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per country code after hash redistribution by it, with the partitions holding each code."""
     return distribution.key_partition_report(distribution.repartition_by_key(_trademarks(spark, folder)))
 
 
 def partition_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per physical partition of the snapshot as read."""
     return distribution.partition_profile(_trademarks(spark, folder))
 
 
@@ -433,78 +445,97 @@ def partition_file_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_skew_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of rows each country partition of a partitioned load would receive."""
     return distribution.partition_skew_report(_trademarks(spark, folder))
 
 
 def country_code_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Each raw country code with its normalised form, its status against the country list and its rows."""
     return countries.country_code_status(_trademarks(spark, folder), _country_codes(spark, folder))
 
 
 def counts_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and matched countries per world region of the holder country."""
     return countries.counts_by_region(_trademarks(spark, folder), _country_codes(spark, folder))
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL, empty, blank and filled rows of every register column."""
     return profiles.null_profile(_trademarks(spark, folder))
 
 
 def long_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Values over the 1000-character bound, and the longest value, per register column."""
     return profiles.long_value_report(_trademarks(spark, folder))
 
 
 def date_format_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """ISO, dotted, other and NULL values of every date column."""
     return profiles.date_format_profile(_trademarks(spark, folder))
 
 
 def flag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """True, false, NULL and other values of every flag column."""
     return profiles.flag_profile(_trademarks(spark, folder))
 
 
 def snapshot_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct snapshot rows with their copies and whether their number has conflicting versions."""
     return duplicates.snapshot_dedup(_trademarks(spark, folder))
 
 
 def duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Registration numbers with several snapshot rows: all rows and distinct rows."""
     return duplicates.duplicate_report(_trademarks(spark, folder))
 
 
 def holder_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Holder names grouped ignoring case and white space, with their spellings and rows."""
     return holders.holder_name_variants(_trademarks(spark, folder))
 
 
 def top_holders(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten holders with the most distinct registrations."""
     return holders.top_holders(_trademarks(spark, folder), 10)
 
 
 def holder_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Per holder: distinct registrations and first and last registration date."""
     return holders.holder_portfolio(_trademarks(spark, folder))
 
 
 def holder_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax ids that appear with more than one holder."""
     return holders.holder_id_conflicts(_trademarks(spark, folder))
 
 
 def approx_distinct_holders_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct holders per valid country (HyperLogLog++, about 1% standard error)."""
     return holders.approx_distinct_holders(_trademarks(spark, folder), _country_codes(spark, folder))
 
 
 def registrations_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct registrations per registration year, both date spellings accepted."""
     return holders.registrations_per_year(_trademarks(spark, folder))
 
 
 def expiring_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations whose protection expires in 2025, with the earliest such date."""
     return holders.expiring_marks(_trademarks(spark, folder), *EXPIRY_PERIOD)
 
 
 def related_registration_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (number, related number) pairs from the related-registrations lists."""
     return related.related_pairs(_trademarks(spark, folder))
 
 
 def related_registration_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Families of registrations connected through their related registrations, transitively."""
     return related.related_groups(spark, related.related_pairs(_trademarks(spark, folder)))
 
 
 def typed_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot's key and report fields as typed columns."""
     return typed.typed_register(_trademarks(spark, folder))
 
 
@@ -512,25 +543,31 @@ def typed_register(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def manifest_health_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Each published file accepted or rejected, with the reason, before any load reads it."""
     return manifest.health_gate(_manifest(spark, folder), _lines(spark, folder), _deltas(spark, folder))
 
 
 def manifest_count_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Declared against actual record counts of each published file."""
     return manifest.count_check(_manifest(spark, folder), _lines(spark, folder), _deltas(spark, folder))
 
 
 def late_delta_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per change file: all rows and rows extracted before the month it stands for."""
     return manifest.late_rows(_deltas(spark, folder), _manifest(spark, folder))
 
 
 def snapshot_delta_classify(spark: SparkSession, folder: str) -> DataFrame:
+    """Each number of the change extracts classified as new, changed or unchanged against the snapshot."""
     return change_ops.classify_changes(_trademarks(spark, folder), _deltas(spark, folder))
 
 
 def holder_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations whose holder in the latest change differs from the snapshot holder."""
     return change_ops.holder_changes(_trademarks(spark, folder), _deltas(spark, folder))
 
 
 def register_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Version history of every registration with validity intervals."""
     instant = change_ops.snapshot_instant(_manifest(spark, folder))
     return change_ops.version_history(_trademarks(spark, folder), _deltas(spark, folder), instant)
