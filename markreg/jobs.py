@@ -23,7 +23,7 @@ from markreg.operators import profiles, related, typed, validation
 from markreg.plans import changes as change_plans
 from markreg.plans import loads
 from markreg.plans import reconcile
-from markreg.session import run_dir, run_name
+from markreg.session import is_folder, run_dir, run_name
 from markreg.sinks import catalog, tables
 from markreg.sources.csv_records import read_csv_lines
 from markreg.sources.delimited import read_delimited_lines
@@ -336,13 +336,12 @@ def line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _change_stream(spark: SparkSession, folder: str) -> DataFrame:
-    schema = _deltas(spark, folder).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", "trademark_deltas.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+    """The change rows as a file stream, whether the table is one file or a folder of files."""
+    path = table_path(folder, "trademark_deltas")
+    reader = spark.readStream.schema(_deltas(spark, folder).schema).option("maxFilesPerTrigger", 1)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", "trademark_deltas.parquet").parquet(folder)
 
 
 def _run_twice(spark: SparkSession, aggregate_of, folder: str, job: str) -> str:

@@ -47,6 +47,14 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` names a folder, on whatever file system it lives."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of `job`, inside the shared folder."""
     return f"{shared_dir(spark)}/markreg/{job}-{uuid.uuid4().hex[:12]}"

@@ -58,3 +58,15 @@ def test_monthly_counts_stream(spark, folder):
         rows[month] += 1
         numbers[month].add(r["registration_number"])
     assert got == {(m, rows[m], len(numbers[m])) for m in rows}
+
+
+def test_stream_job_reads_a_table_stored_as_a_folder(spark, folder):
+    from markreg import jobs
+    from markreg.session import run_dir
+
+    copy = run_dir(spark, "folder_table_test")
+    spark.read.parquet(f"{folder}/trademark_deltas.parquet").repartition(3).write.parquet(
+        f"{copy}/trademark_deltas.parquet"
+    )
+    got = {tuple(r) for r in jobs.delta_stream_monthly_counts(spark, copy).collect()}
+    assert got == {tuple(r) for r in jobs.delta_stream_monthly_counts(spark, folder).collect()}
