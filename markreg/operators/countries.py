@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from markreg.functions.columns import normalized_code
 from markreg.layout import COUNTRY_KEY
+from markreg.operators.joins import small_side
 
 
 def _codes(country_codes: DataFrame) -> DataFrame:
-    return F.broadcast(country_codes.select(F.col("code").alias("_code"), F.col("region").alias("_region")))
+    return small_side(country_codes.select(F.col("code").alias("_code"), F.col("region").alias("_region")))
 
 
 def country_code_status(df: DataFrame, country_codes: DataFrame, key: str = COUNTRY_KEY) -> DataFrame:
@@ -45,7 +46,7 @@ def country_code_status(df: DataFrame, country_codes: DataFrame, key: str = COUN
 def counts_by_region(df: DataFrame, country_codes: DataFrame, key: str = COUNTRY_KEY) -> DataFrame:
     """Rows and distinct matched countries per region; unmatched rows under 'unknown'."""
     status = country_code_status(df, country_codes, key)
-    regions = F.broadcast(country_codes.select(F.col("code").alias("_code"), F.col("region")))
+    regions = small_side(country_codes.select(F.col("code").alias("_code"), F.col("region")))
     joined = status.join(regions, F.col("code") == F.col("_code"), "left")
     return joined.groupBy(F.coalesce(F.col("region"), F.lit("unknown")).alias("region")).agg(
         F.sum("record_count").cast("bigint").alias("record_count"),

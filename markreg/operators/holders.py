@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from markreg.functions.columns import holder_key, normalized_code, register_date
 from markreg.layout import COUNTRY_KEY
+from markreg.operators.joins import small_side
 
 NAME = "right_holder_name"
 NUMBER = "registration_number"
@@ -76,10 +77,10 @@ def approx_distinct_holders(
 
     The sketch per country has a fixed size set by `relative_sd`, whatever
     the number of rows; 0.01 keeps a 5% relative error five standard
-    errors away.  The country list is bounded by the number of countries
-    and is broadcast.
+    errors away.  The country list is broadcast once a bounded count shows
+    it is small.
     """
-    codes = F.broadcast(country_codes.select(F.col("code")))
+    codes = small_side(country_codes.select(F.col("code")))
     rows = with_holder_key(df.select(NAME, normalized_code(key).alias("code")))
     return (
         rows.join(codes, "code")

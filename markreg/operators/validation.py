@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from markreg.functions.columns import all_digits, normalized_code, register_date
 from markreg.layout import REGISTER_COLUMNS
+from markreg.operators.joins import small_side
 from markreg.sources.csv_records import csv_records
 
 EXPECTED_FIELDS = len(REGISTER_COLUMNS)
@@ -67,10 +68,9 @@ def header_check(lines: DataFrame) -> DataFrame:
 def delta_problem(deltas: DataFrame, country_codes: DataFrame) -> DataFrame:
     """Change rows with `reason`: 'number', 'date', 'country' (first rule failed) or NULL.
 
-    the country list is bounded by the number of countries
-    and is broadcast.
+    The country list is broadcast once a bounded count shows it is small.
     """
-    codes = F.broadcast(country_codes.select(F.col("code").alias("_valid_code")))
+    codes = small_side(country_codes.select(F.col("code").alias("_valid_code")))
     code = normalized_code("right_holder_country_code")
     with_code = deltas.join(codes, code == F.col("_valid_code"), "left")
     reason = (

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from markreg.layout import COUNTRY_KEY, REGISTER_COLUMNS, TARGET_COLUMNS
 from markreg.operators.counts import present_count, top_keys
 from markreg.operators.distribution import number_of_partitions
+from markreg.operators.joins import small_side
 from markreg.operators.preview import preview
 from markreg.sinks.catalog import create_text_table, quote_name
 from markreg.sinks.tables import (
@@ -175,7 +176,7 @@ def incremental_load(
     n = todo.count()
     if n == 0:
         return 0
-    chosen = lines.join(F.broadcast(todo), "file_name", "left_semi") if n <= 10_000 else lines.join(todo, "file_name", "left_semi")
+    chosen = lines.join(small_side(todo), "file_name", "left_semi")
     records = read_csv_lines(chosen, keep_file_name=True)
     replace_partitions(spark, records, table, key="file_name")
     todo.select("file_name", F.current_timestamp().alias("loaded_at")).write.insertInto(ledger)

@@ -84,3 +84,14 @@ def test_clean_table_name(spark):
     got = [r[0] for r in df.select(catalog.clean_table_name("n")).collect()]
     assert got == ["register_extract_2024_csv", "a_b__"]
     assert catalog.clean_name("X-1.y") == "x_1_y"
+
+
+def test_small_side_broadcasts_only_small_frames(spark):
+    from markreg.operators.joins import small_side
+
+    small = spark.range(10)
+    big = spark.range(1000)
+    plan_small = spark.range(5).join(small_side(small, max_rows=100), "id")._jdf.queryExecution().optimizedPlan()
+    plan_big = spark.range(5).join(small_side(big, max_rows=100), "id")._jdf.queryExecution().optimizedPlan()
+    assert "broadcast" in plan_small.toString().lower()
+    assert "broadcast" not in plan_big.toString().lower()
