@@ -341,3 +341,31 @@ def test_line_quarantine(spark, folder):
         elif not re.fullmatch(r"[0-9]+", rec[0]):
             want[(name, 58, "number")] += 1
     assert Counter((f, n, r) for f, _, n, r in got) == want
+
+
+def test_snapshot_dedup_tells_null_from_empty(spark):
+    from markreg.operators import duplicates
+
+    columns = ["registration_number", "name", "country"]
+    rows = [
+        ("1", None, "DE"),
+        ("1", None, "DE"),
+        ("2", None, "FR"),
+        ("2", "", "FR"),
+        ("3", "a", None),
+        ("4", "x", "US"),
+        ("4", "x", "US"),
+        ("4", "y", "US"),
+    ]
+    df = spark.createDataFrame(rows, "registration_number string, name string, country string")
+    got = Counter(tuple(r) for r in duplicates.snapshot_dedup(df, columns).collect())
+    assert got == Counter(
+        [
+            ("1", None, "DE", 2, False),
+            ("2", None, "FR", 1, True),
+            ("2", "", "FR", 1, True),
+            ("3", "a", None, 1, False),
+            ("4", "x", "US", 2, True),
+            ("4", "y", "US", 1, True),
+        ]
+    )
