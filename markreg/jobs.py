@@ -20,6 +20,7 @@ from markreg.operators import changes as change_ops
 from markreg.operators import counts, countries, distribution, duplicates, filters, holders, manifest
 from markreg.operators import preview as previews
 from markreg.operators import profiles, related, typed, validation
+from markreg.operators.joins import small_side
 from markreg.plans import changes as change_plans
 from markreg.plans import loads
 from markreg.plans import reconcile
@@ -79,15 +80,17 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The extract files of one extract date, named by the manifest, read as one CSV relation."""
-    names = [
-        r.file_name
-        for r in _manifest(spark, folder)
+    """The extract files of one extract date, named by the manifest, read as one CSV relation.
+
+    The named files select the lines by a semi-join, broadcast only when the
+    list is of checked size, so the list never passes through the driver.
+    """
+    names = (
+        _manifest(spark, folder)
         .filter((F.col("kind") == "lines") & (F.col("extract_date") == NAMED_FILES_DATE))
         .select("file_name")
-        .collect()
-    ]
-    chosen = _lines(spark, folder).filter(F.col("file_name").isin(names))
+    )
+    chosen = _lines(spark, folder).join(small_side(names), "file_name", "left_semi")
     return read_csv_lines(chosen, keep_file_name=True)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markreg.functions.columns import empty_as_null
@@ -41,10 +41,12 @@ def partition_skew_report(df: DataFrame, key: str = COUNTRY_KEY) -> DataFrame:
     """Share of rows each key partition of a partitioned load would receive.
 
     '' is taken as NULL, as the partition folder stores it.  The total is a
-    window over the per-key counts only.
+    scalar subquery counting the rows with partial counts in every task, so
+    no step gathers the per-key counts, which grow with dirty keys, into one
+    partition.
     """
     counts = df.groupBy(empty_as_null(key).alias(key)).agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
+    total = df.agg(F.count(F.lit(1))).scalar()
     return counts.withColumn("share", F.col("rows") / total)
 
 
