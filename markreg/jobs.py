@@ -569,6 +569,11 @@ def holder_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return change_ops.holder_changes(_trademarks(spark, folder), _deltas(spark, folder))
 
 
+def holder_country_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations whose holder country in the latest change differs from the snapshot country."""
+    return change_ops.holder_country_moves(_trademarks(spark, folder), _deltas(spark, folder))
+
+
 def register_history(spark: SparkSession, folder: str) -> DataFrame:
     """Version history of every registration with validity intervals."""
     instant = change_ops.snapshot_instant(_manifest(spark, folder))

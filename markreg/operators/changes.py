@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from markreg.functions.columns import holder_key, row_fingerprint
+from markreg.functions.columns import holder_key, normalized_code, row_fingerprint
 from markreg.layout import REGISTER_COLUMNS
 
 NUMBER = "registration_number"
@@ -45,20 +45,42 @@ def latest_delta_rows(deltas: DataFrame) -> DataFrame:
     return deltas.join(latest, NUMBER).filter(F.col("extracted_at") == F.col("_latest")).drop("_latest")
 
 
-def holder_changes(snapshot: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Distinct (number, old_holder, new_holder) where the latest change names another holder."""
-    old = (
-        snapshot.select(NUMBER, holder_key("right_holder_name").alias("old_holder"))
-        .filter(F.col("old_holder").isNotNull())
+def present_code(c: Column | str) -> Column:
+    """Normalized country code, NULL when missing or empty."""
+    return F.nullif(normalized_code(c), F.lit(""))
+
+
+def _latest_value_changes(snapshot: DataFrame, deltas: DataFrame, column: str, key, old: str, new: str) -> DataFrame:
+    """Distinct (number, old, new) where a latest change row's `key(column)` differs from a snapshot one.
+
+    Both sides are reduced to distinct (number, value) pairs before the join,
+    so the shuffles carry two short columns; NULL values are not compared.
+    """
+    before = snapshot.select(NUMBER, key(column).alias(old)).filter(F.col(old).isNotNull()).distinct()
+    after = (
+        latest_delta_rows(deltas.select(NUMBER, "extracted_at", column))
+        .select(NUMBER, key(column).alias(new))
+        .filter(F.col(new).isNotNull())
         .distinct()
     )
-    new = (
-        latest_delta_rows(deltas.select(NUMBER, "extracted_at", "right_holder_name"))
-        .select(NUMBER, holder_key("right_holder_name").alias("new_holder"))
-        .filter(F.col("new_holder").isNotNull())
-        .distinct()
+    return before.join(after, NUMBER).filter(F.col(old) != F.col(new))
+
+
+def holder_changes(snapshot: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Distinct (number, old_holder, new_holder) where the latest change names another holder."""
+    return _latest_value_changes(snapshot, deltas, "right_holder_name", holder_key, "old_holder", "new_holder")
+
+
+def holder_country_moves(snapshot: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Distinct (number, old_country, new_country) where the latest change moves the holder's country.
+
+    Codes are compared trimmed and upper-cased, so a respelling such as
+    ' de' for 'DE' is not a move; a missing code on either side is not one
+    either, since it says nothing about where the holder is.
+    """
+    return _latest_value_changes(
+        snapshot, deltas, "right_holder_country_code", present_code, "old_country", "new_country"
     )
-    return old.join(new, NUMBER).filter(F.col("old_holder") != F.col("new_holder"))
 
 
 def merge_latest(snapshot: DataFrame, deltas: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
@@ -144,3 +166,18 @@ SELECT registration_number,
             WHEN bool_and(same) THEN 'unchanged' ELSE 'changed' END AS change_kind
 FROM m GROUP BY registration_number
 """
+
+# Numbers whose latest change rows carry another holder country than the snapshot.
+HOLDER_COUNTRY_MOVES_SQL = """
+WITH latest AS (SELECT registration_number, max(extracted_at) AS t FROM trademark_deltas GROUP BY 1),
+after AS (SELECT DISTINCT d.registration_number,
+                 nullif(upper(trim(d.right_holder_country_code, ' ')), '') AS new_country
+          FROM trademark_deltas d JOIN latest l
+            ON d.registration_number = l.registration_number AND d.extracted_at = l.t),
+before AS (SELECT DISTINCT registration_number,
+                  nullif(upper(trim(right_holder_country_code, ' ')), '') AS old_country
+           FROM trademarks)
+SELECT b.registration_number, b.old_country, a.new_country
+FROM before b JOIN after a ON b.registration_number = a.registration_number
+WHERE b.old_country <> a.new_country
+"""

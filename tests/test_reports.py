@@ -286,6 +286,54 @@ def test_holder_change_log(spark, folder):
     assert set(spark_rows(jobs.holder_change_log(spark, folder))) == want
 
 
+def _code(v):
+    v = None if v is None else v.strip(" ").upper()
+    return v or None
+
+
+def test_holder_country_moves(spark, folder):
+    deltas = brute.rows(folder, "trademark_deltas")
+    latest = brute.latest_per_number(deltas)
+    old = defaultdict(set)
+    for r in brute.rows(folder, "trademarks"):
+        if _code(r["right_holder_country_code"]):
+            old[r["registration_number"]].add(_code(r["right_holder_country_code"]))
+    new = defaultdict(set)
+    for r in deltas:
+        if _code(r["right_holder_country_code"]) and r["extracted_at"] == latest[r["registration_number"]]:
+            new[r["registration_number"]].add(_code(r["right_holder_country_code"]))
+    want = {(n, o, w) for n in set(old) & set(new) for o in old[n] for w in new[n] if o != w}
+    assert set(spark_rows(jobs.holder_country_moves(spark, folder))) == want
+
+
+def test_holder_country_moves_on_handmade_rows(spark):
+    import datetime as dt
+
+    from markreg.operators import changes
+
+    snapshot = spark.createDataFrame(
+        [("1", "DE"), ("2", " fr "), ("3", None), ("4", "US"), ("5", "IT"), ("5", "ES"), ("6", "")],
+        "registration_number string, right_holder_country_code string",
+    )
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
+    deltas = spark.createDataFrame(
+        [
+            ("1", "at", late),
+            ("1", "DE", early),
+            ("2", "FR", late),
+            ("3", "PL", late),
+            ("4", None, late),
+            ("4", "CA", early),
+            ("5", "IT", late),
+            ("6", "NL", late),
+            ("7", "SE", late),
+        ],
+        "registration_number string, right_holder_country_code string, extracted_at timestamp",
+    )
+    got = {tuple(r) for r in changes.holder_country_moves(snapshot, deltas).collect()}
+    assert got == {("1", "DE", "AT"), ("5", "ES", "IT")}
+
+
 def test_register_history(spark, folder):
     import datetime as dt
 

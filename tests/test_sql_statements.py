@@ -41,6 +41,7 @@ CASES = {
     "expiring_2025": (jobs.expiring_marks, holders.EXPIRING_2025_SQL),
     "typed_register": (jobs.typed_register, typed.TYPED_REGISTER_SQL),
     "classify_changes": (jobs.snapshot_delta_classify, changes.CLASSIFY_CHANGES_SQL),
+    "holder_country_moves": (jobs.holder_country_moves, changes.HOLDER_COUNTRY_MOVES_SQL),
     "failed_deltas": (jobs.delta_validate, validation.FAILED_DELTAS_SQL),
 }
 
