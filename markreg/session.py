@@ -36,18 +36,24 @@ LARGE_DATA_CONF = {
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session."""
+    """The shared checkpoint folder of the session.
+
+    `spark.checkpoint.dir` is a core setting that a running session cannot
+    change, so a local session without it gets a fresh temporary folder as
+    its context's checkpoint folder instead, reused by later calls.
+    """
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if configured:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="markreg-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="markreg-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
