@@ -3,7 +3,8 @@
 Families are the connected components of the undirected graph of related
 numbers.  They are found by iterated minimum-label propagation with
 pointer jumping: every round each number takes the smallest label among
-itself and its neighbours, then the label of its label.  Each round is two
+itself and its neighbours, then the label of its label.  Labels are long
+ids that follow the numbers' numeric order, so rounds hash-aggregate.  Each round is two
 joins and one aggregation over the edges; the labels are checkpointed to
 the shared checkpoint folder every round, so the lineage stays short and a
 lost executor recomputes one round at most.  The loop ends when no label
@@ -50,28 +51,39 @@ def numeric_order(c: Column | str) -> Column:
 
 
 def related_groups(spark: SparkSession, pairs: DataFrame) -> DataFrame:
-    """Per number on any edge: group_id (numerically smallest number of its family) and group_size."""
-    forward = pairs.select(F.col(NUMBER).alias("src"), F.col("related_number").alias("dst"))
-    edges = forward.unionByName(forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = checkpointed(spark, edges)
+    """Per number on any edge: group_id (numerically smallest number of its family) and group_size.
 
-    labels = checkpointed(
+    Numbers are first given long ids that follow their numeric order: a
+    global sort by `numeric_order` (range-partitioned, no single task) and
+    `monotonically_increasing_id`, which rises with the sort order across
+    partitions.  The ids are checkpointed, so a recomputation cannot renumber
+    them, and every round then joins and aggregates fixed-width longs.
+    """
+    forward = pairs.select(F.col(NUMBER).alias("src"), F.col("related_number").alias("dst"))
+    named = forward.unionByName(forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    ids = checkpointed(
         spark,
-        edges.select(F.col("src").alias("node")).distinct().withColumn("label", numeric_order("node")),
+        named.select(F.col("src").alias("number"))
+        .distinct()
+        .orderBy(numeric_order("number"))
+        .withColumn("id", F.monotonically_increasing_id()),
     )
+    edges = checkpointed(
+        spark,
+        named.join(ids.select(F.col("number").alias("src"), F.col("id").alias("src_id")), "src")
+        .join(ids.select(F.col("number").alias("dst"), F.col("id").alias("dst_id")), "dst")
+        .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")),
+    )
+    labels = ids.select(F.col("id").alias("node"), F.col("id").alias("label"))
     for _ in range(MAX_ROUNDS):
         offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label", F.lit(None).alias("own")
+            F.col("src").alias("node"), "label", F.lit(None).cast("long").alias("own")
         )
         own = labels.select("node", "label", F.col("label").alias("own"))
-        proposed = own.unionByName(offered, allowMissingColumns=True).groupBy("node").agg(
-            F.min("label").alias("label"), F.min("own").alias("own")
-        )
+        proposed = own.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"), F.min("own").alias("own"))
         parent = proposed.select(F.col("node").alias("parent"), F.col("label").alias("grand"))
-        jumped = proposed.join(parent, F.col("label.text") == F.col("parent"), "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"),
-            "own",
+        jumped = proposed.join(parent, F.col("label") == F.col("parent"), "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"), "own"
         )
         jumped = checkpointed(spark, jumped.withColumn("moved", F.col("label") != F.col("own")).drop("own"))
         labels = jumped.select("node", "label")
@@ -79,10 +91,12 @@ def related_groups(spark: SparkSession, pairs: DataFrame) -> DataFrame:
             break
     else:
         raise RuntimeError(f"related groups did not settle within {MAX_ROUNDS} rounds")
-
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias(NUMBER), F.col("label.text").alias("group_id"), "group_size"
+    return (
+        labels.join(sizes, "label")
+        .join(ids.select(F.col("id").alias("node"), F.col("number").alias(NUMBER)), "node")
+        .join(ids.select(F.col("id").alias("label"), F.col("number").alias("group_id")), "label")
+        .select(NUMBER, "group_id", "group_size")
     )
 
 

@@ -417,3 +417,22 @@ def test_snapshot_dedup_tells_null_from_empty(spark):
             ("4", "y", "US", 1, True),
         ]
     )
+
+
+def test_related_groups_order_numbers_by_value(spark):
+    from markreg.operators import related
+
+    chain = [(str(i), str(i + 1)) for i in range(20, 60)]
+    pairs = chain + [
+        ("10", "9"),
+        ("9", "0009"),
+        ("123456789012345678901234", "99999999999999999999"),
+        ("99999999999999999999", "100000000000000000000"),
+    ]
+    df = spark.createDataFrame(pairs, "registration_number string, related_number string")
+    got = {r[0]: (r[1], r[2]) for r in related.related_groups(spark, df).collect()}
+    assert got["59"] == ("20", 41) and got["20"] == ("20", 41)
+    # 9 and 0009 are equal in value; the text breaks the tie.
+    assert got["10"] == got["9"] == got["0009"] == ("0009", 3)
+    assert got["123456789012345678901234"] == ("99999999999999999999", 3)
+    assert len(got) == 41 + 3 + 3
