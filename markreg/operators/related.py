@@ -1,16 +1,9 @@
 """Legally related registrations: number pairs and connected families.
 
 Families are the connected components of the undirected graph of related
-numbers.  They are found by iterated minimum-label propagation with
-pointer jumping: every round each number takes the smallest label among
-itself and its neighbours, then the label of its label.  Labels are long
-ids that follow the numbers' numeric order, so rounds hash-aggregate.  Each round is two
-joins and one aggregation over the edges; the labels are checkpointed to
-the shared checkpoint folder every round, so the lineage stays short and a
-lost executor recomputes one round at most.  The loop ends when no label
-changes; each round's aggregate also tells whether a label moved, so the
-check reads the checkpoint only.  Typical graphs settle in a number of
-rounds logarithmic in their longest path.
+numbers.  The numbers get long ids that follow their numeric order, so the
+smallest id of a component is the family's numerically smallest number and
+every round joins and aggregates fixed-width longs.
 """
 
 from __future__ import annotations
@@ -18,14 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markreg.operators.components import connected_components
 from markreg.session import checkpointed
 
 NUMBER = "registration_number"
 
-# Rounds after which propagation stops even if labels still move; reaching
-# it raises, so a result is never returned unfinished.
-MAX_ROUNDS = 200
-
 
 def related_pairs(df: DataFrame) -> DataFrame:
     """Distinct (registration_number, related_number) from the related-registrations lists.
@@ -59,38 +49,20 @@ def related_groups(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     partitions.  The ids are checkpointed, so a recomputation cannot renumber
     them, and every round then joins and aggregates fixed-width longs.
     """
-    forward = pairs.select(F.col(NUMBER).alias("src"), F.col("related_number").alias("dst"))
-    named = forward.unionByName(forward.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    named = pairs.select(F.col(NUMBER).alias("src"), F.col("related_number").alias("dst"))
     ids = checkpointed(
         spark,
-        named.select(F.col("src").alias("number"))
+        named.select(F.explode(F.array("src", "dst")).alias("number"))
         .distinct()
         .orderBy(numeric_order("number"))
         .withColumn("id", F.monotonically_increasing_id()),
     )
-    edges = checkpointed(
-        spark,
+    edges = (
         named.join(ids.select(F.col("number").alias("src"), F.col("id").alias("src_id")), "src")
         .join(ids.select(F.col("number").alias("dst"), F.col("id").alias("dst_id")), "dst")
-        .select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")),
+        .select("src_id", "dst_id")
     )
-    labels = ids.select(F.col("id").alias("node"), F.col("id").alias("label"))
-    for _ in range(MAX_ROUNDS):
-        offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), "label", F.lit(None).cast("long").alias("own")
-        )
-        own = labels.select("node", "label", F.col("label").alias("own"))
-        proposed = own.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"), F.min("own").alias("own"))
-        parent = proposed.select(F.col("node").alias("parent"), F.col("label").alias("grand"))
-        jumped = proposed.join(parent, F.col("label") == F.col("parent"), "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"), "own"
-        )
-        jumped = checkpointed(spark, jumped.withColumn("moved", F.col("label") != F.col("own")).drop("own"))
-        labels = jumped.select("node", "label")
-        if jumped.filter(F.col("moved")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"related groups did not settle within {MAX_ROUNDS} rounds")
+    labels = checkpointed(spark, connected_components(spark, edges).withColumnRenamed("component", "label"))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (
         labels.join(sizes, "label")
