@@ -31,46 +31,28 @@ END_OF_DOCUMENT = 0
 # Split pattern and special token of the vocabulary.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-REMEMBERED_WORDS = 500_000
 
 
-class WordIds(dict):
-    """Remembers the ids, as little-endian 32-bit numbers, of each word with the space before it."""
+class Vocabulary:
+    """Turns texts into token ids."""
 
     def __init__(self, ranks_file: str) -> None:
-        super().__init__()
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding(
             "corpus", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS
         )
 
-    def __missing__(self, words: str) -> bytes:
-        ids = np.array(self.encoding.encode(words, allowed_special="all"), dtype="<u4").tobytes()
-        if len(words) <= 40:
-            self[words] = ids
-        return ids
-
     def encode(self, text: str | None) -> np.ndarray:
-        """All ids of a text and the end mark.
-
-        No token goes on over a single space, so the words can be looked up
-        one by one; a text with runs of spaces is encoded as a whole.
-        """
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        first, *words = (text or "").split(" ")
-        if not first or "" in words:
-            found = [self[text or ""]]
-        else:
-            found = [self[first], *map(self.__getitem__, [" " + word for word in words])]
-        return np.frombuffer(b"".join([*found, END_OF_DOCUMENT.to_bytes(4, "little")]), dtype="<u4")
+        """All ids of a text, then the end mark."""
+        ids = self.encoding.encode_to_numpy(text or "", allowed_special="all")
+        return np.append(ids, END_OF_DOCUMENT).astype("<u4")
 
 
 @lru_cache(maxsize=2)
-def word_ids(ranks_file: str) -> WordIds:
+def vocabulary(ranks_file: str) -> Vocabulary:
     """One vocabulary per worker process and file."""
-    return WordIds(ranks_file)
+    return Vocabulary(ranks_file)
 
 
 def assign(lengths: list[int], size: int = SEQUENCE_TOKENS) -> list[tuple[int, int, int, int, int]]:
@@ -118,12 +100,12 @@ def pack(docs: DataFrame, ranks_file: str, with_ids: bool = True) -> DataFrame:
         return pa.RecordBatch.from_arrays(arrays, names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = word_ids(ranks_file)
+        encode = vocabulary(ranks_file).encode
         group, tokens = [], 0
         next_sequence = TaskContext.get().partitionId() << 36
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = vocabulary.encode(text.as_py())
+                ids = encode(text.as_py())
                 group.append((doc_id.as_py(), ids))
                 tokens += len(ids)
                 if tokens >= GROUP_TOKENS:
