@@ -2,6 +2,8 @@
 
 JOB is a function of `markreg.jobs`; FOLDER holds the register tables.  The
 result is shown (`--show`, default 20 rows) or written as parquet (`--out`).
+With `--table NAME`, JOB is `load_files`: the CSV extract files in FOLDER are
+appended to that table of the session's catalog.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from markreg import jobs
+from markreg.plans.loads import load_files
 
 
 def available_jobs() -> dict:
@@ -25,12 +28,19 @@ def available_jobs() -> dict:
 def main(argv: list[str] | None = None) -> None:
     known = available_jobs()
     parser = argparse.ArgumentParser(prog="python -m markreg", description=__doc__)
-    parser.add_argument("job", choices=sorted(known))
+    parser.add_argument("job", choices=["load_files", *sorted(known)])
     parser.add_argument("folder")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--out")
+    parser.add_argument("--table")
     args = parser.parse_args(argv)
+    if (args.job == "load_files") != bool(args.table):
+        parser.error("load_files needs --table, and no other job takes it")
     spark = SparkSession.builder.appName(f"markreg-{args.job}").getOrCreate()
+    if args.table:
+        loaded = load_files(spark, args.folder, args.table)
+        print(f"{loaded} records loaded into {args.table}")
+        return
     result = known[args.job](spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)

@@ -77,7 +77,7 @@ def flag_value(c: Column | str) -> Column:
 
 def all_digits(c: Column | str) -> Column:
     """True when the value is one or more ASCII digits; NULL stays NULL."""
-    return _col(c).rlike(r"^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def bounded_text(c: Column | str, width: int) -> Column:

@@ -291,7 +291,7 @@ def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     _, db = workspace(spark, "reconcile_counts")
     table = f"{db}.register_by_country"
     tables.append_partitioned(_trademarks(spark, folder), table)
-    return reconcile.reconcile_counts(_trademarks(spark, folder), spark.table(table))
+    return reconcile.reconcile_counts(_trademarks(spark, folder), tables.read_partitioned(spark, table))
 
 
 def incremental_extract_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,12 +307,13 @@ def incremental_extract_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def register_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """The snapshot merged with the change extracts, written twice to one table and read back."""
+    """The snapshot stored as the current register, the change extracts merged into it twice, read back."""
     _, db = workspace(spark, "register_upsert")
     table = f"{db}.register_current"
+    change_plans.create_register(spark, _trademarks(spark, folder), table)
     for _ in range(2):
-        change_plans.upsert_register(spark, _trademarks(spark, folder), _deltas(spark, folder), table)
-    return spark.table(table)
+        change_plans.upsert_register(spark, _deltas(spark, folder), table)
+    return change_plans.read_register(spark, table)
 
 
 def delta_validate(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,7 +323,9 @@ def delta_validate(spark: SparkSession, folder: str) -> DataFrame:
     passing = change_plans.validate_deltas(
         spark, _deltas(spark, folder), _country_codes(spark, folder), quarantine
     )
-    change_plans.upsert_register(spark, _trademarks(spark, folder), passing, f"{db}.register_current")
+    table = f"{db}.register_current"
+    change_plans.create_register(spark, _trademarks(spark, folder), table)
+    change_plans.upsert_register(spark, passing, table)
     return spark.table(quarantine).select("registration_number", "extract_file", "extracted_at", "reason")
 
 
@@ -415,7 +418,7 @@ def group_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_desc(spark: SparkSession, folder: str) -> DataFrame:
     """Present country codes from most to fewest rows, numbered by position."""
-    return counts.sorted_counts(_trademarks(spark, folder))
+    return counts.sorted_counts(spark, _trademarks(spark, folder))
 
 
 def top_k(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,10 +442,11 @@ def partition_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def partition_file_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Files, bytes and rows per country partition after the snapshot was loaded by country."""
+    """Files, bytes and rows per country partition after the snapshot and the change rows were appended by country."""
     _, db = workspace(spark, "partition_file_report")
     table = f"{db}.register_by_country"
     tables.append_partitioned(_trademarks(spark, folder), table)
+    tables.append_partitioned(_deltas(spark, folder).select(*REGISTER_COLUMNS), table)
     return distribution.partition_file_report(spark.table(table))
 
 
@@ -564,6 +568,13 @@ def snapshot_delta_classify(spark: SparkSession, folder: str) -> DataFrame:
     return change_ops.classify_changes(_trademarks(spark, folder), _deltas(spark, folder))
 
 
+def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations added, removed and changed between this month's snapshot and the next."""
+    return change_ops.snapshot_differences(
+        _trademarks(spark, folder), read_table(spark, folder, "trademarks_next")
+    )
+
+
 def holder_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations whose holder in the latest change differs from the snapshot holder."""
     return change_ops.holder_changes(_trademarks(spark, folder), _deltas(spark, folder))

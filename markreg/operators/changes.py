@@ -116,6 +116,24 @@ def merge_latest(snapshot: DataFrame, deltas: DataFrame, columns: Sequence[str]
     return current.select(*[F.col(NUMBER) if c == NUMBER else F.col(f"v.{c}") for c in columns], "v.source", "v.extracted_at")
 
 
+def snapshot_differences(older: DataFrame, newer: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
+    """Numbers that differ between two snapshots: registration_number and change_kind.
+
+    `added` and `removed` numbers are in one snapshot only; a `changed` one
+    has another set of distinct rows.  Copies of a row count once.  Only
+    numbers and row digests are shuffled, reduced in every task first.
+    """
+    sides = [
+        df.select(NUMBER, row_fingerprint(columns).alias("row"), F.lit(new).alias("new"))
+        for df, new in ((older, False), (newer, True))
+    ]
+    rows = sides[0].unionByName(sides[1]).groupBy(NUMBER, "row").agg(F.min("new").alias("first"), F.max("new").alias("last"))
+    kind = (
+        F.when(F.min("first"), "added").when(~F.max("last"), "removed").when(F.bool_or(F.col("first") == F.col("last")), "changed")
+    )
+    return rows.groupBy(NUMBER).agg(kind.alias("change_kind")).filter(F.col("change_kind").isNotNull())
+
+
 def version_history(snapshot: DataFrame, deltas: DataFrame, instant: Column) -> DataFrame:
     """Validity intervals of every registration's versions.
 
@@ -181,3 +199,15 @@ SELECT b.registration_number, b.old_country, a.new_country
 FROM before b JOIN after a ON b.registration_number = a.registration_number
 WHERE b.old_country <> a.new_country
 """
+
+# Numbers whose sets of distinct rows differ between two snapshots.
+SNAPSHOT_DIFFERENCES_SQL = """
+WITH differing AS (
+  SELECT registration_number FROM (SELECT * FROM trademarks EXCEPT SELECT * FROM trademarks_next)
+  UNION SELECT registration_number FROM (SELECT * FROM trademarks_next EXCEPT SELECT * FROM trademarks))
+SELECT registration_number,
+       CASE WHEN registration_number NOT IN (SELECT registration_number FROM trademarks) THEN 'added'
+            WHEN registration_number NOT IN (SELECT registration_number FROM trademarks_next) THEN 'removed'
+            ELSE 'changed' END AS change_kind
+FROM differing
+"""

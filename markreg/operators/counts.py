@@ -8,11 +8,12 @@ limit (`TakeOrderedAndProject`): each task keeps k rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markreg.layout import COUNTRY_KEY
 from markreg.operators.filters import key_present
+from markreg.operators.numbering import number_in_order
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -35,14 +36,15 @@ def present_counts(df: DataFrame, key: str = COUNTRY_KEY) -> DataFrame:
     return count_per_key(df.filter(key_present(key)), key)
 
 
-def sorted_counts(df: DataFrame, key: str = COUNTRY_KEY) -> DataFrame:
+def sorted_counts(spark: SparkSession, df: DataFrame, key: str = COUNTRY_KEY) -> DataFrame:
     """Counts of present keys from most to fewest rows, numbered by position.
 
-    The ordering runs over the per-key counts only (one row per distinct
-    key), so the single-partition window is bounded by the number of keys.
+    The counts are sorted and numbered by range, never in one task.
     """
-    order = Window.orderBy(F.col("record_count").desc(), F.col(key))
-    return present_counts(df, key).withColumn("position", F.row_number().over(order).cast("int"))
+    order = [F.col("record_count").desc(), F.col(key)]
+    return number_in_order(spark, present_counts(df, key), order, "position").withColumn(
+        "position", F.col("position").cast("int")
+    )
 
 
 def top_keys(df: DataFrame, k: int = 5, key: str = COUNTRY_KEY) -> DataFrame:
@@ -67,10 +69,3 @@ TOP_KEYS_SQL = (
     "WHERE right_holder_country_code IS NOT NULL AND right_holder_country_code <> '' "
     "GROUP BY right_holder_country_code ORDER BY record_count DESC, right_holder_country_code LIMIT 5"
 )
-# Present country codes numbered from most to fewest rows.
-SORTED_COUNTS_SQL = (
-    "SELECT right_holder_country_code, count(*) AS record_count, "
-    "CAST(row_number() OVER (ORDER BY count(*) DESC, right_holder_country_code) AS INTEGER) AS position "
-    "FROM trademarks WHERE right_holder_country_code IS NOT NULL AND right_holder_country_code <> '' "
-    "GROUP BY right_holder_country_code"
-)

@@ -69,11 +69,6 @@ def partition_file_report(stored: DataFrame, key: str = COUNTRY_KEY) -> DataFram
     )
 
 
-def number_of_partitions(df: DataFrame) -> int:
-    """Partition count of a relation's plan, read from its metadata."""
-    return df.rdd.getNumPartitions()
-
-
 # Rows and share of rows per partition value, '' taken as NULL.
 SKEW_REPORT_SQL = (
     "SELECT nullif(right_holder_country_code, '') AS right_holder_country_code, count(*) AS rows, "

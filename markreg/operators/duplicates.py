@@ -32,18 +32,17 @@ def snapshot_dedup(df: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) ->
     Rows compare on all columns with NULL equal to NULL.  Copies collapse in
     the partial aggregate of each task before the shuffle.  The conflict
     flag is computed from the scan, not from the distinct rows: a number has
-    another version exactly when its smallest and largest whole row differ,
-    and both extremes combine map-side, so a hot number sends at most two
-    rows per task through the shuffle.  Deriving the flag from the distinct
+    another version exactly when the smallest and largest digest of its rows
+    differ, and both extremes combine map-side, so a hot number sends at most
+    two digests per task through the shuffle.  Deriving the flag from the distinct
     rows instead would run the all-column aggregation twice, since the two
     branches of the self-join do not share their exchange.  The flag joins
     back on the number; a number with many versions is a skewed join key
     that adaptive execution splits.
     """
     distinct_rows = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
-    whole_row = F.struct(*columns)
-    flags = df.groupBy(NUMBER).agg(F.min(whole_row).alias("_first"), F.max(whole_row).alias("_last"))
-    flags = flags.select(NUMBER, (~F.col("_first").eqNullSafe(F.col("_last"))).alias("conflict"))
+    digests = df.select(NUMBER, row_fingerprint(columns).alias("_digest"))
+    flags = digests.groupBy(NUMBER).agg((F.min("_digest") != F.max("_digest")).alias("conflict"))
     return distinct_rows.join(flags, NUMBER).select(*columns, "copies", "conflict")
 
 

@@ -28,7 +28,7 @@ def related_pairs(df: DataFrame) -> DataFrame:
         F.explode(F.split(F.col("legally_related_registrations"), ",")).alias("item"),
     ).select(NUMBER, F.regexp_replace("item", r"(?U)^\s+|\s+$", "").alias("related_number"))
     return (
-        items.filter(F.col("related_number").rlike(r"^[0-9]+$") & (F.col("related_number") != F.col(NUMBER)))
+        items.filter(F.col("related_number").rlike(r"^[0-9]+\z") & (F.col("related_number") != F.col(NUMBER)))
         .distinct()
     )
 

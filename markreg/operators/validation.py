@@ -81,16 +81,6 @@ def delta_problem(deltas: DataFrame, country_codes: DataFrame) -> DataFrame:
     return with_code.withColumn("reason", reason).drop("_valid_code")
 
 
-def failed_deltas(deltas: DataFrame, country_codes: DataFrame) -> DataFrame:
-    """Distinct failing change rows (exact copies once) with the first failed rule.
-
-    Only failing rows, a small share, are deduplicated, so the shuffle is
-    small.
-    """
-    marked = delta_problem(deltas, country_codes).filter(F.col("reason").isNotNull())
-    return marked.dropDuplicates(deltas.columns).select("registration_number", "extract_file", "extracted_at", "reason")
-
-
 # Header names, byte-order mark and first differing name of every file.
 def header_check_sql() -> str:
     names = ", ".join(f"'{c}'" for c in REGISTER_COLUMNS)

@@ -2,43 +2,72 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markreg.operators.changes import merge_latest
-from markreg.session import checkpointed
+from markreg.layout import REGISTER_COLUMNS
+from markreg.operators.changes import NUMBER, merge_latest
 from markreg.operators.validation import delta_problem, record_problem
+from markreg.session import checkpointed
+from markreg.sinks.tables import append_new, balanced_by, replace_partitions
 from markreg.sources.csv_records import csv_records, register_values
 
+# Buckets of numbers the current register is stored in; many terabytes need thousands.
+REGISTER_BUCKETS = 32
+
 
 def validate_deltas(spark: SparkSession, deltas: DataFrame, country_codes: DataFrame, quarantine: str) -> DataFrame:
-    """Write failing change rows, with the first failed rule, to `quarantine`; return the passing rows.
+    """Add failing change rows, with the first failed rule, to `quarantine` once; return the passing rows.
 
     The rows are marked once and the marked rows materialised in the shared
     checkpoint folder, so the quarantine write and the merge that follows
     read the same marks without validating twice.
     """
     marked = checkpointed(spark, delta_problem(deltas, country_codes))
-    marked.filter(F.col("reason").isNotNull()).dropDuplicates(deltas.columns).write.mode("append").format(
-        "parquet"
-    ).saveAsTable(quarantine)
+    append_new(spark, marked.filter(F.col("reason").isNotNull()), quarantine)
     return marked.filter(F.col("reason").isNull()).drop("reason")
 
 
 def quarantine_lines(spark: SparkSession, lines: DataFrame, quarantine: str) -> DataFrame:
-    """Write malformed CSV records with their raw text to `quarantine`; return the good register rows."""
+    """Add malformed CSV records with their raw text to `quarantine` once; return the good register rows."""
     marked = checkpointed(spark, record_problem(csv_records(lines)))
-    marked.filter(F.col("reason").isNotNull()).select(
+    bad = marked.filter(F.col("reason").isNotNull()).select(
         "file_name", "line_no", F.col("n_fields").cast("int").alias("n_fields"), "reason", "record"
-    ).write.mode("append").format("parquet").saveAsTable(quarantine)
+    )
+    append_new(spark, bad, quarantine)
     return marked.filter(F.col("reason").isNull()).select(*register_values(F.col("fields")))
 
 
-def upsert_register(spark: SparkSession, snapshot: DataFrame, deltas: DataFrame, table: str) -> DataFrame:
-    """Write the register merged with the change rows to `table`, replacing its content.
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64(NUMBER), F.lit(buckets)).cast("int")
+
+
+def create_register(spark: SparkSession, snapshot: DataFrame, table: str, buckets: int = REGISTER_BUCKETS) -> None:
+    """Write a snapshot as the current register: one row per number, stored in buckets of numbers."""
+    no_changes = snapshot.limit(0).withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
+    rows = merge_latest(snapshot, no_changes).withColumn("bucket", _bucket(buckets))
+    balanced_by(rows, "bucket").write.format("parquet").partitionBy("bucket").saveAsTable(table)
 
-    The merge is deterministic, so a rerun with the same inputs writes the
-    same table.
+
+def upsert_register(spark: SparkSession, deltas: DataFrame, table: str, buckets: int = REGISTER_BUCKETS) -> None:
+    """Merge change rows into the current register `table`, made by `create_register` with the same `buckets`.
+
+    Only buckets that receive changes are read and replaced.  Each number
+    keeps the row with the latest `extracted_at` of all merges so far, so a
+    late row of a later month loses to a newer one, and a repeated merge
+    changes nothing.  A stopped run leaves every bucket in its old or its
+    new state, and its repetition completes it.
     """
-    merge_latest(snapshot, deltas).write.mode("overwrite").format("parquet").saveAsTable(table)
-    return spark.table(table)
+    touched = [row[0] for row in deltas.select(_bucket(buckets)).distinct().collect()]  # at most `buckets`
+    current = spark.table(table).filter(F.col("bucket").isin(touched))
+    changes = current.filter("source = 'delta'").select(*REGISTER_COLUMNS, "extracted_at")
+    merged = merge_latest(
+        current.filter("source = 'snapshot'"), changes.unionByName(deltas.select(*REGISTER_COLUMNS, "extracted_at"))
+    )
+    # Written out first, as the table is both read and replaced.
+    replace_partitions(spark, checkpointed(spark, merged.withColumn("bucket", _bucket(buckets))), table, "bucket")
+
+
+def read_register(spark: SparkSession, table: str) -> DataFrame:
+    """The current register: the register columns, `source` and `extracted_at`."""
+    return spark.table(table).drop("bucket")

@@ -7,7 +7,9 @@ load and later steps start from columnar files in the shared folder.
 
 from __future__ import annotations
 
+import contextlib
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,21 +17,20 @@ from pyspark.sql import functions as F
 
 from markreg.layout import COUNTRY_KEY, REGISTER_COLUMNS, TARGET_COLUMNS
 from markreg.operators.counts import present_count, top_keys
-from markreg.operators.distribution import number_of_partitions
 from markreg.operators.joins import small_side
 from markreg.operators.preview import preview
 from markreg.sinks.catalog import create_text_table, quote_name
 from markreg.sinks.tables import (
     append_partitioned,
     append_table,
-    balanced_by,
     insert_limited,
     replace_partitions,
-    with_folder_key,
+    table_files,
 )
-from markreg.session import checkpointed
+from markreg.session import checkpointed, run_name
 from markreg.sources.csv_records import read_csv_lines
 from markreg.sources.delimited import read_delimited_lines
+from markreg.sources.files import read_file_lines
 
 log = logging.getLogger(__name__)
 
@@ -48,6 +49,20 @@ class LoadReport:
     preview: list[tuple] = field(default_factory=list)
 
 
+@contextlib.contextmanager
+def staged(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """`df` written once to a staging table named after `name` and this run; dropped at the end.
+
+    The name is new in every run, so what a killed run left behind does no harm.
+    """
+    table = run_name(name)
+    df.write.mode("errorifexists").format("parquet").saveAsTable(table)
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")
+
+
 def stage_and_insert(
     spark: SparkSession,
     lines: DataFrame,
@@ -58,19 +73,16 @@ def stage_and_insert(
     """Stage delimited extract lines, then load at most `limit` rows by partition replacement.
 
     The target is created if absent, partitioned by the holder country
-    code; the staging table is created, filled from the lines by the
+    code; a staging table is created, filled from the lines by the
     declared layout, read by the insert and dropped.  The source lines are
     only read.  Only partitions that receive rows are replaced.
     """
     create_text_table(spark, target, REGISTER_COLUMNS)
-    read_delimited_lines(lines).write.mode("errorifexists").format("parquet").saveAsTable(staging)
-    try:
-        insert_limited(spark, spark.table(staging), target, limit)
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {quote_name(staging)}")
-    rows = spark.table(target).count()
-    log.info("loaded %s: %d rows", target, rows)
-    return LoadReport(target=target, rows_written=rows)
+    with staged(spark, read_delimited_lines(lines), staging) as rows:
+        insert_limited(spark, rows, target, limit)
+    count = spark.table(target).count()
+    log.info("loaded %s: %d rows", target, count)
+    return LoadReport(target=target, rows_written=count)
 
 
 def publish_two_tables(
@@ -78,40 +90,31 @@ def publish_two_tables(
 ) -> LoadReport:
     """Publish one input as a plain table and as a table partitioned by key, with reports.
 
-    The plain table keeps the file's column order.  The partitioned table
-    is written from the plain one after a rebalance on the key, so each key
-    is one folder of few files.  Reports: records read, records with a
-    present key, the five most frequent present keys, a ten-row preview by
-    registration number and the partition counts before and after the
-    redistribution.
+    This run's records are staged once; both tables are appended from the
+    staged rows, and all reports describe those, so a further run adds its
+    own records to both tables and counts only them.  The plain table keeps
+    the file's column order; in the partitioned one each key is a folder of
+    few files.  Reports: records read, records with a present key, the five
+    most frequent present keys, a ten-row preview by registration number,
+    and the files of the rows before and after they were dealt by key.
     """
-    append_table(records, plain)
-    stored = spark.table(plain)
-    before = number_of_partitions(stored)
-    append_partitioned(stored.select(*TARGET_COLUMNS), partitioned, key)
-    after = number_of_partitions(balanced_by(with_folder_key(stored, key), key))
-    report = LoadReport(
-        target=partitioned,
-        rows_read=stored.count(),
-        present_rows=present_count(stored, key).first()[0],
-        partitions_before=before,
-        partitions_after=after,
-        top_countries=[tuple(r) for r in top_keys(stored, 5, key).collect()],
-        preview=[tuple(r) for r in preview(stored.orderBy("registration_number"), 10).collect()],
-    )
+    with staged(spark, records, f"{plain}_staging") as rows:
+        append_table(rows, plain)
+        files = table_files(spark, partitioned)
+        append_partitioned(rows.select(*TARGET_COLUMNS), partitioned, key)
+        report = LoadReport(
+            target=partitioned,
+            rows_read=rows.count(),
+            present_rows=present_count(rows, key).first()[0],
+            partitions_before=len(rows.inputFiles()),
+            partitions_after=table_files(spark, partitioned) - files,
+            top_countries=[tuple(r) for r in top_keys(rows, 5, key).collect()],
+            preview=[tuple(r) for r in preview(rows.orderBy("registration_number"), 10).collect()],
+        )
     log.info("published %s and %s: %s", plain, partitioned, report)
     return report
 
 
-def extract(spark: SparkSession, lines: DataFrame, staging: str) -> tuple[DataFrame, int]:
-    """Extract: read the extract files as CSV into a staging table and count the records."""
-    read_csv_lines(lines).write.mode("errorifexists").format("parquet").saveAsTable(staging)
-    df = spark.table(staging)
-    count = df.count()
-    log.info("extracted %d records", count)
-    return df, count
-
-
 def transform(df: DataFrame, key: str = COUNTRY_KEY) -> tuple[DataFrame, list[tuple[str, int]]]:
     """Transform: report the five most frequent present keys; every row passes on, unfiltered."""
     top = [tuple(r) for r in top_keys(df, 5, key).collect()]
@@ -119,20 +122,35 @@ def transform(df: DataFrame, key: str = COUNTRY_KEY) -> tuple[DataFrame, list[tu
     return df, top
 
 
-def load(df: DataFrame, table: str, key: str = COUNTRY_KEY) -> int:
-    """Load: append to a table partitioned by key; returns the partition count of the write."""
+def load(spark: SparkSession, df: DataFrame, table: str, key: str = COUNTRY_KEY) -> int:
+    """Load: append to a table partitioned by key; returns the number of files written."""
+    files = table_files(spark, table)
     append_partitioned(df.select(*TARGET_COLUMNS), table, key)
-    partitions = number_of_partitions(balanced_by(with_folder_key(df, key), key))
-    log.info("loaded %s over %d partitions", table, partitions)
-    return partitions
+    written = table_files(spark, table) - files
+    log.info("loaded %s: %d files", table, written)
+    return written
 
 
 def etl_flow(spark: SparkSession, lines: DataFrame, table: str, staging: str) -> LoadReport:
-    """The extract, transform and load steps in order, as one entry point."""
-    df, count = extract(spark, lines, staging)
-    df, top = transform(df)
-    partitions = load(df, table)
-    return LoadReport(target=table, rows_read=count, partitions_after=partitions, top_countries=top)
+    """Extract the lines as CSV into a staging table, report on them, and load them; a further run appends."""
+    with staged(spark, read_csv_lines(lines), staging) as rows:
+        count = rows.count()
+        log.info("extracted %d records", count)
+        rows, top = transform(rows)
+        written = load(spark, rows, table)
+    return LoadReport(target=table, rows_read=count, partitions_after=written, top_countries=top)
+
+
+def load_files(spark: SparkSession, location: str, table: str, key: str = COUNTRY_KEY) -> int:
+    """Append the extract files under `location`, read as CSV, to `table`; returns the records loaded.
+
+    The table is created on the first run, partitioned by key, with the
+    register columns and the `file_name` each record came from.
+    """
+    records = read_csv_lines(read_file_lines(spark, location), keep_file_name=True)
+    with staged(spark, records, f"{table}_staging") as rows:
+        append_partitioned(rows, table, key)
+        return rows.count()
 
 
 def reload(spark: SparkSession, df: DataFrame, table: str, key: str = COUNTRY_KEY) -> None:

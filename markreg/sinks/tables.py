@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markreg.layout import COUNTRY_KEY, REGISTER_COLUMNS, register_schema
-from markreg.session import session_conf
+from markreg.session import checkpointed, session_conf
 from markreg.sinks.catalog import OVERFLOW_SUFFIX
 
 PARTITION_OVERWRITE_KEY = "spark.sql.sources.partitionOverwriteMode"
@@ -93,6 +93,22 @@ def append_partitioned(df: DataFrame, table: str, key: str = COUNTRY_KEY) -> Non
     rows.write.mode("append").format("parquet").partitionBy(key).saveAsTable(table)
 
 
+def table_files(spark: SparkSession, table: str) -> int:
+    """Number of files a table consists of; 0 if there is no such table."""
+    if not spark.catalog.tableExists(table):
+        return 0
+    spark.catalog.refreshTable(table)
+    return len(spark.table(table).inputFiles())
+
+
+def append_new(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Append the distinct rows of `df` that `table` does not hold yet, so a repeated run adds nothing."""
+    rows = df.distinct()
+    if spark.catalog.tableExists(table):
+        rows = checkpointed(spark, rows.exceptAll(spark.table(table).select(*df.columns)))
+    append_table(rows, table)
+
+
 def replace_partitions(spark: SparkSession, df: DataFrame, table: str, key: str = COUNTRY_KEY) -> None:
     """Replace only the partitions of `table` that receive rows from `df`.
 

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from markreg.layout import REGISTER_COLUMNS, TEXT_BOUND
+from markreg.operators.joins import small_side
 from markreg.sources.delimited import delimited_fields
 
 
@@ -77,3 +78,31 @@ def read_delimited_files(
     headers = raw.filter(F.col("_start") == 0).groupBy("_file").agg(F.min("_id").alias("_id"))
     body = raw.join(headers, ["_file", "_id"], "left_anti")
     return body.select(*delimited_fields(F.col("line"), width))
+
+
+def read_file_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Physical lines of the text files under `location`: `file_name`, `line_no` (from 1) and `line`.
+
+    Large files are read in many splits.  A line's number is its place in
+    its split plus the lines of the splits before it, so no text is sorted
+    or shuffled.  In a folder partitioned by `file_name` that value names
+    the file, else its own name does.
+    """
+    text = spark.read.option("lineSep", "\n").text(location)
+    name = F.col("file_name").cast("string") if "file_name" in text.columns else F.col("_metadata.file_name")
+    raw = text.select(
+        name.alias("file_name"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"),
+    )
+    before = Window.partitionBy("path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (
+        raw.groupBy("path", "split")
+        .agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("lines"))
+        .withColumn("earlier", F.coalesce(F.sum("lines").over(before), F.lit(0)))
+        .drop("lines")
+    )
+    number = F.col("earlier") + F.col("id") - F.col("first") + 1
+    return raw.join(small_side(splits), ["path", "split"]).select("file_name", number.alias("line_no"), "line")

@@ -16,7 +16,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("trademarks", "trademark_lines", "trademark_deltas", "extract_manifest", "country_codes")
+TABLES = ("trademarks", "trademarks_next", "trademark_lines", "trademark_deltas", "extract_manifest", "country_codes")
 
 
 def data_dir() -> str:

@@ -140,7 +140,8 @@ def test_partition_file_report_matches_the_files(spark, folder):
     from markreg.sinks import catalog, tables
 
     got = spark_rows(jobs.partition_file_report(spark, folder))
-    snap = Counter(brute.key_last(r)[-1] for r in _snapshot(folder))
+    changes = [brute.register_tuple(r) for r in brute.rows(folder, "trademark_deltas")]
+    snap = Counter(brute.key_last(r)[-1] for r in _snapshot(folder) + changes)
     assert {(k, n) for k, _, _, n in got} == set(snap.items())
 
     location = run_dir(spark, "file_report_test").removeprefix("file:")

@@ -42,6 +42,7 @@ CASES = {
     "typed_register": (jobs.typed_register, typed.TYPED_REGISTER_SQL),
     "classify_changes": (jobs.snapshot_delta_classify, changes.CLASSIFY_CHANGES_SQL),
     "holder_country_moves": (jobs.holder_country_moves, changes.HOLDER_COUNTRY_MOVES_SQL),
+    "snapshot_differences": (jobs.snapshot_diff, changes.SNAPSHOT_DIFFERENCES_SQL),
     "failed_deltas": (jobs.delta_validate, validation.FAILED_DELTAS_SQL),
 }
 
