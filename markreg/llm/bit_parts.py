@@ -77,10 +77,11 @@ def choose_parts(sample: np.ndarray, rows: int, distance: int) -> list[Part]:
     The choice changes only the work: any of them finds every pair within
     `distance` bits.
     """
+    sample, rows = (sample, rows) if len(sample) else (np.zeros(1, dtype=np.uint64), 1)
     bits = (sample[:, None] >> np.arange(BITS, dtype=np.uint64) & np.uint64(1)).astype(np.float64)
     best: tuple[float, list[Part]] | None = None
     for groups in range(1, distance + 2):
-        parts = correlated_groups(bits, groups) if len(bits) else [tuple(range(BITS))]
+        parts = correlated_groups(bits, groups)
         costs = [_costs(bits, part, distance, rows) for part in parts]
 
         @lru_cache(None)

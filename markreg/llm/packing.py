@@ -3,8 +3,8 @@
 A piece of n tokens costs n + n * n / QUADRATIC_AT: the linear layers plus
 attention.  Documents go, longest first, to the sequence that costs least
 so far and has room left; what does not fit goes on to the next such
-sequence.  There are just enough sequences for all tokens, so at most one
-per packed group is not full.
+sequence.  There are just enough sequences for all tokens, so in a packed
+group fewer places stay empty than one sequence has.
 """
 
 from __future__ import annotations
@@ -81,8 +81,8 @@ def pack(docs: DataFrame, ranks_file: str, with_ids: bool = True) -> DataFrame:
     `offset` within the sequence and, if `with_ids`, the token `ids`.  Every
     document ends with one end mark, so an empty or NULL text gives one
     token.  Each task packs its own documents in groups of about
-    `GROUP_TOKENS` tokens as it reads them: no shuffle, and at most one
-    sequence per group is padded.  `ranks_file` must be readable on every
+    `GROUP_TOKENS` tokens as it reads them: no shuffle, and less padding
+    than one sequence per group.  `ranks_file` must be readable on every
     executor.
     """
 
