@@ -20,7 +20,7 @@ from markreg.session import checkpointed
 # Distinct vectors per shard and queries per block, on average; they bound a task's memory.
 SHARD_VECTORS = 10_000
 BLOCK_QUERIES = 2_000
-SEARCH_BEAM = 128
+SEARCH_BEAM = 256
 # Queries that move through a graph together.
 SEARCHED_AT_ONCE = 250
 
