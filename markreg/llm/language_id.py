@@ -25,6 +25,8 @@ NGRAM = 3
 # Letters are folded into this many vectors by their code point; a prime above every Latin letter.
 SYMBOLS = 997
 SEED = 20240501
+# Different n-grams bundled in one step; bounds the memory that a very long text takes.
+NGRAMS_AT_ONCE = 8192
 # Training documents at most.
 TRAINING_DOCUMENTS = 20_000
 UNDETERMINED = "und"
@@ -77,11 +79,18 @@ class Encoder:
         first = np.flatnonzero(np.concatenate(([True], codes[1:] != codes[:-1])))
         counts = np.diff(np.concatenate((first, [size]))).astype(np.float32)
         codes = codes[first]
-        bound = np.ones((codes.size, DIMENSIONS), dtype=np.int8)
+        total = np.zeros(DIMENSIONS)
+        for cut in range(0, codes.size, NGRAMS_AT_ONCE):
+            total += counts[cut : cut + NGRAMS_AT_ONCE] @ self.bound(codes[cut : cut + NGRAMS_AT_ONCE])
+        return total
+
+    def bound(self, codes: np.ndarray) -> np.ndarray:
+        """One row per n-gram: the product of its letters' rotated vectors."""
+        vectors = np.ones((codes.size, DIMENSIONS), dtype=np.int8)
         for k in reversed(range(NGRAM)):
-            bound *= self.rotated[k][codes % SYMBOLS]
+            vectors *= self.rotated[k][codes % SYMBOLS]
             codes = codes // SYMBOLS
-        return counts @ bound.astype(np.float32)
+        return vectors.astype(np.float32)
 
 
 def fit_profiles(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Profiles:

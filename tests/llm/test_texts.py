@@ -42,6 +42,13 @@ def test_languages_are_told_apart_and_odd_texts_are_undetermined(spark):
     assert [r.lang_pred for r in language_id.identify(_docs(spark, rows[:2]), empty).collect()] == ["und", "und"]
 
 
+def test_long_texts_are_bundled_in_steps(monkeypatch):
+    text = "".join(chr(0x4E00 + i * i % 3000) for i in range(5000))
+    whole = language_id.Encoder().profile(text)
+    monkeypatch.setattr(language_id, "NGRAMS_AT_ONCE", 100)
+    assert (language_id.Encoder().profile(text) == whole).all()
+
+
 def test_quality_is_learned_and_every_text_gets_a_score(spark):
     rng = random.Random(2)
     good = [(_prose(rng, ["calm", "river", "stone.", "Over"], rng.randint(5, 60)), "x") for _ in range(60)]
