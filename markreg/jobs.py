@@ -22,7 +22,7 @@ from markreg.operators import preview as previews
 from markreg.operators import profiles, related, typed, validation
 from markreg.operators.joins import small_side
 from markreg.plans import changes as change_plans
-from markreg.plans import loads
+from markreg.plans import loads, monthly
 from markreg.plans import reconcile
 from markreg.session import is_folder, run_dir, run_name
 from markreg.sinks import catalog, tables
@@ -39,6 +39,8 @@ EXISTS_PROBES = ("RU", "ru", "XX", "ZZ", "")
 NAMED_FILES_DATE = "2024-12-01"
 # Period of the expiry report, both days included.
 EXPIRY_PERIOD = ("2025-01-01", "2025-12-31")
+# Instants that the snapshot and the next one stand for.
+AUDIT_PERIOD = ("2024-11-01", "2024-12-01")
 # Rows the limited insert loads.
 INSERT_LIMIT = 1000
 
@@ -338,6 +340,40 @@ def line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(quarantine).select("file_name", "line_no", "n_fields", "reason")
 
 
+def shifted_record_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Records with too many fields: loaded if joining the holder name's parts puts them right, else quarantined."""
+    _, db = workspace(spark, "shifted_record_repair")
+    marked = change_plans.load_repaired(
+        spark, _lines(spark, folder), _country_codes(spark, folder), f"{db}.register_by_country", f"{db}.line_quarantine"
+    )
+    shown = [
+        F.when(F.col("repaired") | F.lit(c == REGISTER_COLUMNS[0]), F.get("fields", F.lit(REGISTER_COLUMNS.index(c)))).alias(c)
+        for c in ("registration_number", "right_holder_name", COUNTRY_KEY)
+    ]
+    return marked.select("file_name", "line_no", "repaired", *shown)
+
+
+def withdraw_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """The fate of each registration when the unhealthy change files are taken out of the merged register."""
+    _, db = workspace(spark, "withdraw_extracts")
+    table = f"{db}.register_current"
+    snapshot, deltas = _trademarks(spark, folder), _deltas(spark, folder)
+    change_plans.create_register(spark, snapshot, table)
+    change_plans.upsert_register(spark, deltas, table)
+    unhealthy = manifest.unhealthy_files(_manifest(spark, folder))
+    return change_plans.withdraw_extracts(spark, snapshot, deltas, unhealthy, table)
+
+
+def monthly_register_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """The register after all months of healthy change files, published by holder country and read by its name."""
+    _, db = workspace(spark, "monthly_register_cycle")
+    table = f"{db}.register_current"
+    change_plans.create_register(spark, _trademarks(spark, folder), table)
+    monthly.apply_months(spark, _deltas(spark, folder), _manifest(spark, folder), _country_codes(spark, folder), table)
+    monthly.publish_register(spark, table, f"{db}.register")
+    return spark.table(f"{db}.register")
+
+
 # --- streams -----------------------------------------------------------------
 
 
@@ -575,6 +611,12 @@ def snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def change_extract_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Differences between this month's snapshot and the next that the month's change rows do not explain."""
+    following = read_table(spark, folder, "trademarks_next")
+    return change_ops.unexplained_changes(_trademarks(spark, folder), following, _deltas(spark, folder), *AUDIT_PERIOD)
+
+
 def holder_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Registrations whose holder in the latest change differs from the snapshot holder."""
     return change_ops.holder_changes(_trademarks(spark, folder), _deltas(spark, folder))

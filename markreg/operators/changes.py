@@ -9,6 +9,7 @@ many rows never gathers in one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -134,6 +135,44 @@ def snapshot_differences(older: DataFrame, newer: DataFrame, columns: Sequence[s
     return rows.groupBy(NUMBER).agg(kind.alias("change_kind")).filter(F.col("change_kind").isNotNull())
 
 
+def unexplained_changes(
+    older: DataFrame, newer: DataFrame, deltas: DataFrame, start: str, end: str, columns: Sequence[str] = REGISTER_COLUMNS
+) -> DataFrame:
+    """Numbers whose difference between two snapshots the change rows do not explain, with a `finding`.
+
+    Change rows count from `start` to before `end`, the instants the
+    snapshots stand for.  'not applied': none of the number's latest change
+    rows is in the newer snapshot; without change rows, 'removed': only the
+    older snapshot has the number, 'unreported': it is new or has another
+    set of distinct rows.  Only numbers, row digests and instants are
+    shuffled, reduced in every task first.
+    """
+    at = F.col("extracted_at")
+    instants = [F.lit(t).cast("timestamp_ntz") for t in (start, end)]
+    extracted = deltas.filter((at >= instants[0]) & (at < instants[1]))
+    no_instant = F.lit(None).cast(deltas.schema["extracted_at"].dataType)
+    sides = [
+        df.select(
+            NUMBER,
+            row_fingerprint(columns).alias("row"),
+            F.lit(df is older).alias("old"),
+            F.lit(df is newer).alias("new"),
+            (at if df is extracted else no_instant).alias("at"),
+        )
+        for df in (older, newer, extracted)
+    ]
+    rows = reduce(DataFrame.unionByName, sides).groupBy(NUMBER, "row").agg(
+        F.max("old").alias("old"), F.max("new").alias("new"), F.max("at").alias("at")
+    )
+    applied = F.max(F.when(F.col("new"), F.col("at")))
+    finding = (
+        F.when(F.max("at").isNotNull(), F.when(~applied.eqNullSafe(F.max("at")), "not applied"))
+        .when(~F.max("new"), "removed")
+        .when(F.bool_or(F.col("old") != F.col("new")), "unreported")
+    )
+    return rows.groupBy(NUMBER).agg(finding.alias("finding")).filter(F.col("finding").isNotNull())
+
+
 def version_history(snapshot: DataFrame, deltas: DataFrame, instant: Column) -> DataFrame:
     """Validity intervals of every registration's versions.
 
@@ -211,3 +250,21 @@ SELECT registration_number,
             ELSE 'changed' END AS change_kind
 FROM differing
 """
+
+# Differences of November 2024 that its change rows do not explain.
+UNEXPLAINED_CHANGES_SQL = f"""
+WITH d AS (SELECT * FROM trademark_deltas WHERE extracted_at >= '2024-11-01' AND extracted_at < '2024-12-01'),
+latest AS (SELECT registration_number, max(extracted_at) AS t FROM d GROUP BY 1),
+applied AS (
+  SELECT DISTINCT d.registration_number FROM d JOIN latest l USING (registration_number)
+  JOIN trademarks_next s ON {_same_row_sql("s", "d")} WHERE d.extracted_at = l.t),
+differing AS (
+  SELECT registration_number FROM (SELECT * FROM trademarks EXCEPT SELECT * FROM trademarks_next)
+  UNION SELECT registration_number FROM (SELECT * FROM trademarks_next EXCEPT SELECT * FROM trademarks))
+SELECT registration_number, 'not applied' AS finding FROM latest
+WHERE registration_number NOT IN (SELECT registration_number FROM applied)
+UNION ALL
+SELECT registration_number,
+       CASE WHEN registration_number IN (SELECT registration_number FROM trademarks_next) THEN 'unreported' ELSE 'removed' END
+FROM differing WHERE registration_number NOT IN (SELECT registration_number FROM latest)
+"""

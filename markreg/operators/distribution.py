@@ -50,6 +50,14 @@ def partition_skew_report(df: DataFrame, key: str = COUNTRY_KEY) -> DataFrame:
     return counts.withColumn("share", F.col("rows") / total)
 
 
+def stored_files(stored: DataFrame, key: str = COUNTRY_KEY) -> DataFrame:
+    """Per partition value and file of a table as scanned (`spark.table`): `file`, `rows` and `size` in bytes."""
+    file, size = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")
+    return stored.select(key, file, size).groupBy(key, "file").agg(
+        F.count(F.lit(1)).alias("rows"), F.max("size").alias("size")
+    )
+
+
 def partition_file_report(stored: DataFrame, key: str = COUNTRY_KEY) -> DataFrame:
     """Per partition value of a stored, key-partitioned table: files, bytes and rows.
 

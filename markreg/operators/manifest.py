@@ -55,6 +55,24 @@ def accepted_files(gate: DataFrame, kind: str) -> DataFrame:
     return gate.filter(F.col("accepted") & (F.col("kind") == kind)).select("file_name")
 
 
+def unhealthy_files(manifest: DataFrame) -> DataFrame:
+    """Distinct names of files with a manifest row whose status is not exactly HEALTHY."""
+    return manifest.filter(~F.col("status").eqNullSafe(F.lit(HEALTHY))).select("file_name").distinct()
+
+
+def change_file_status(manifest: DataFrame, deltas: DataFrame) -> DataFrame:
+    """Per file of the change rows: `file_name`, the `month` it stands for and its `status`.
+
+    A file with several manifest rows shows all their statuses, so it is
+    HEALTHY only if every row is; one without a manifest row has none.
+    """
+    known = manifest.groupBy("file_name").agg(
+        F.substring(F.min("extract_date"), 1, 7).alias("month"),
+        F.array_join(F.array_sort(F.collect_set(F.coalesce("status", F.lit("")))), ", ").alias("status"),
+    )
+    return files_with_deltas(deltas).join(known, "file_name", "left")
+
+
 def count_check(manifest: DataFrame, lines: DataFrame, deltas: DataFrame) -> DataFrame:
     """Declared against actual record counts per manifest row.
 

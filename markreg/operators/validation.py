@@ -37,6 +37,30 @@ def line_quarantine(lines: DataFrame) -> DataFrame:
     )
 
 
+def repair_shifted(records: DataFrame, country_codes: DataFrame) -> DataFrame:
+    """CSV records with too many fields, put right as if the holder name had lost its quotes.
+
+    The surplus fields are joined to the holder name with commas, and
+    `fields` becomes the 58 values that result.  `repaired` says whether
+    they fit: the country code is missing, a null mark or a known code, and
+    the publication is missing or a link.
+    """
+    name_at, surplus = REGISTER_COLUMNS.index("right_holder_name"), F.col("n_fields") - EXPECTED_FIELDS
+    name = F.array_join(F.slice("fields", name_at + 1, surplus + 1), ",", "")
+    fields = F.concat(
+        F.slice("fields", 1, name_at),
+        F.array(F.nullif(name, F.lit(""))),
+        F.slice("fields", surplus + (name_at + 2), EXPECTED_FIELDS - name_at - 1),
+    )
+    shifted = records.filter(F.col("n_fields") > EXPECTED_FIELDS).withColumn("fields", fields)
+    code = F.get("fields", F.lit(REGISTER_COLUMNS.index("right_holder_country_code")))
+    link = F.get("fields", F.lit(REGISTER_COLUMNS.index("publication")))
+    codes = small_side(country_codes.select(F.col("code").alias("_valid_code")).distinct())
+    fits = (code.isNull() | (code == "\\N") | F.col("_valid_code").isNotNull()) & (link.isNull() | link.startswith("http"))
+    joined = shifted.join(codes, normalized_code(code) == F.col("_valid_code"), "left")
+    return joined.withColumn("repaired", F.coalesce(fits, F.lit(False))).drop("_valid_code")
+
+
 def header_check(lines: DataFrame) -> DataFrame:
     """Per file: number of header names, leading byte-order mark, first name that differs.
 

@@ -24,6 +24,7 @@ from markreg.sinks.tables import (
     append_partitioned,
     append_table,
     insert_limited,
+    publish_view,
     replace_partitions,
     table_files,
 )
@@ -144,12 +145,15 @@ def etl_flow(spark: SparkSession, lines: DataFrame, table: str, staging: str) ->
 def load_files(spark: SparkSession, location: str, table: str, key: str = COUNTRY_KEY) -> int:
     """Append the extract files under `location`, read as CSV, to `table`; returns the records loaded.
 
-    The table is created on the first run, partitioned by key, with the
-    register columns and the `file_name` each record came from.
+    The records are stored partitioned by key in a table of that name with
+    `_by_key` added, created on the first run; `table` is a view of it with
+    every key as written, the register columns and the `file_name` each
+    record came from.
     """
     records = read_csv_lines(read_file_lines(spark, location), keep_file_name=True)
     with staged(spark, records, f"{table}_staging") as rows:
-        append_partitioned(rows, table, key)
+        append_partitioned(rows, f"{table}_by_key", key)
+        publish_view(spark, f"{table}_by_key", table, key)
         return rows.count()
 
 

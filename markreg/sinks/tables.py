@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from markreg.layout import COUNTRY_KEY, REGISTER_COLUMNS, register_schema
 from markreg.session import checkpointed, session_conf
-from markreg.sinks.catalog import OVERFLOW_SUFFIX
+from markreg.sinks.catalog import OVERFLOW_SUFFIX, quote_name
 
 PARTITION_OVERWRITE_KEY = "spark.sql.sources.partitionOverwriteMode"
 
@@ -133,6 +133,21 @@ def read_partitioned(spark: SparkSession, table: str, key: str = COUNTRY_KEY) ->
     return restore_key(spark.table(table), key)
 
 
+def publish_view(spark: SparkSession, table: str, view: str, key: str = COUNTRY_KEY) -> None:
+    """Show a partitioned table under the name `view`, with every key value as written.
+
+    Short and over-long keys are read apart, so a filter on the key still
+    picks partitions.
+    """
+    overflow, name = quote_name(overflow_column(key)), quote_name(key)
+    data = ", ".join(quote_name(c) for c in spark.table(table).columns if c not in (key, overflow_column(key)))
+    source = f"FROM {quote_name(table)} WHERE {overflow}"
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {quote_name(view)} AS SELECT {data}, {name} {source} IS NULL "
+        f"UNION ALL SELECT {data}, {overflow} {source} IS NOT NULL AND {name} LIKE '{DIGEST_PREFIX}%'"
+    )
+
+
 def read_partition(spark: SparkSession, table: str, value: str, key: str = COUNTRY_KEY) -> DataFrame:
     """The rows of one exact key value; only its partition folder is listed and read."""
     stored = spark.table(table)
