@@ -64,6 +64,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a pattern with `*`, on whatever file system they live."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of `job`, inside the shared folder."""
     return f"{shared_dir(spark)}/markreg/{job}-{uuid.uuid4().hex[:12]}"

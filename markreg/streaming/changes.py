@@ -6,7 +6,10 @@ files already processed are not read again and counts are not doubled.
 Each micro-batch's updated rows are written to an update log, one folder
 per batch id, replaced if a batch is replayed, so a batch that is retried
 after a failure writes the same folder again instead of adding rows.  The
-current result is the latest logged row per key.
+current result is the latest logged row per key.  The log is cut into
+periods of `PERIOD_BATCHES` batches; each begins with the result of all
+before it, so readers need the newest period only, however long the
+stream has run.
 
 Late rows need no watermark here: the state is kept per registration
 number (or per month and number) for the life of the table, and a late row
@@ -20,8 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from markreg.functions.columns import row_fingerprint
+from markreg.session import matching_paths
 
 NUMBER = "registration_number"
+# Columns that name a logged row, as far as an aggregate has them.
+KEYS = ("month", NUMBER)
+# Batches logged before the result so far is carried into a new period.
+PERIOD_BATCHES = 100
+# Batch id under which a period holds what was carried into it; lower than any real one.
+CARRIED = -1
 LATEST_FIELDS = ("extracted_at", "extract_file", "right_holder_name", "right_holder_country_code", "actual")
 
 
@@ -46,7 +56,12 @@ def monthly_counts(changes: DataFrame) -> DataFrame:
 
 def _log_updates(log_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+        period, place = divmod(batch_id, PERIOD_BATCHES)
+        folder = f"{log_dir}/period={period}"
+        if period and not place:
+            carried = _latest_rows(batch.sparkSession, f"{log_dir}/period={period - 1}")
+            carried.write.mode("overwrite").parquet(f"{folder}/batch_id={CARRIED}")
+        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
     return write
 
@@ -62,27 +77,31 @@ def start_update_log(aggregate: DataFrame, log_dir: str, checkpoint: str, availa
     return writer.start()
 
 
-def current_rows(spark: SparkSession, log_dir: str, keys: list[str]) -> DataFrame:
-    """Latest logged row per key: the aggregate's current value.
-
-    A reduction per key (`max_by` over the batch id), with a partial
-    aggregate in every task.
-    """
-    logged = spark.read.parquet(log_dir)
+def _latest_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest logged row per key of one period, by a reduction with a partial aggregate in every task."""
+    logged = spark.read.parquet(folder)
+    keys = [c for c in logged.columns if c in KEYS]
     values = [c for c in logged.columns if c not in (*keys, "batch_id")]
     latest = logged.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def current_rows(spark: SparkSession, log_dir: str) -> DataFrame:
+    """The aggregate's current value, from the newest period that everything before was carried into."""
+    begun = matching_paths(spark, f"{log_dir}/period=*/batch_id={CARRIED}/_SUCCESS")
+    newest = max((int(path.split("/period=")[-1].split("/")[0]) for path in begun), default=0)
+    return _latest_rows(spark, f"{log_dir}/period={newest}")
+
+
 def current_latest_versions(spark: SparkSession, log_dir: str) -> DataFrame:
     """Current latest version per number, flattened."""
-    rows = current_rows(spark, log_dir, [NUMBER])
+    rows = current_rows(spark, log_dir)
     return rows.select(NUMBER, *[F.col(f"latest.{c}").alias(c) for c in LATEST_FIELDS], "versions")
 
 
 def current_monthly_counts(spark: SparkSession, log_dir: str) -> DataFrame:
     """Per month: rows (repeats counted) and distinct registration numbers."""
-    per_number = current_rows(spark, log_dir, ["month", NUMBER])
+    per_number = current_rows(spark, log_dir)
     return per_number.groupBy("month").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("registrations")
     )

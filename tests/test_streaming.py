@@ -5,14 +5,24 @@ from __future__ import annotations
 import tempfile
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from markreg.streaming import changes as streams
 from tests import brute
 
 
-def _land_and_run(spark, folder, aggregate_of):
-    """Write the change rows as several files, run the stream over half, restart, run over the rest."""
+@pytest.fixture(autouse=True, params=[2, 100])
+def period(request, monkeypatch):
+    """The update log in short periods, so that results are carried over, and in a single one."""
+    monkeypatch.setattr(streams, "PERIOD_BATCHES", request.param)
+
+
+def _land_and_run(spark, folder, aggregate_of, again=()):
+    """Write the change rows as several files, run the stream over half, restart, run over the rest.
+
+    The files numbered in `again` arrive once more at the end, as exact copies in a later batch.
+    """
     deltas = spark.read.parquet(f"{folder}/trademark_deltas.parquet")
     run = tempfile.mkdtemp(prefix="stream-test-")
     landing, log_dir, checkpoint = f"{run}/landing", f"{run}/updates", f"{run}/checkpoint"
@@ -22,7 +32,7 @@ def _land_and_run(spark, folder, aggregate_of):
         part.write.parquet(f"{landing}/batch{i}")
     source = lambda: spark.readStream.schema(deltas.schema).option("maxFilesPerTrigger", 1).parquet(f"{landing}/*")
     streams.start_update_log(aggregate_of(source()), log_dir, checkpoint).awaitTermination()
-    for i, part in enumerate(batches[2:], start=2):
+    for i, part in enumerate([*batches[2:], *(batches[i] for i in again)], start=2):
         part.write.parquet(f"{landing}/batch{i}")
     streams.start_update_log(aggregate_of(source()), log_dir, checkpoint).awaitTermination()
     streams.start_update_log(aggregate_of(source()), log_dir, checkpoint).awaitTermination()
@@ -30,7 +40,7 @@ def _land_and_run(spark, folder, aggregate_of):
 
 
 def test_latest_versions_stream(spark, folder):
-    log_dir = _land_and_run(spark, folder, streams.latest_versions)
+    log_dir = _land_and_run(spark, folder, streams.latest_versions, again=(0, 3))
     got = [tuple(r) for r in streams.current_latest_versions(spark, log_dir).collect()]
     deltas = brute.rows(folder, "trademark_deltas")
     latest = brute.latest_per_number(deltas)
