@@ -78,7 +78,9 @@ def test_staging_and_catalog_reads(spark, folder):
     lines = brute.rows(folder, "trademark_lines")
     staged = jobs.load_staging(spark, folder)
     assert staged.columns[:2] == ["file_name", "line_no"]
-    assert Counter(tuple(r)[2:] for r in staged.collect()) == Counter(brute.delimited_rows(lines))
+    origins = [(r["file_name"], r["line_no"]) for r in lines if r["line_no"] != 1]
+    want = Counter((*origin, *row) for origin, row in zip(origins, brute.delimited_rows(lines), strict=True))
+    assert Counter(map(tuple, staged.collect())) == want
 
 
 def test_reconcile_counts_balances(spark, folder):
