@@ -7,17 +7,22 @@ variable TOKENIZER_DIR names, on the executors too.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from markreg.llm import decontamination, language_id, neighbours, packing, quality, shards, simhash, token_counts
+from markreg.llm import decontamination, language_id, lexical_search, mixture, neighbours, packing, prefix_trie
+from markreg.llm import quality, shards, simhash, token_counts
 from markreg.sources.tables import read_table
 
 HELD_OUT_REMAINDER = 2
 NEIGHBOURS = 10
 SHARDS = 16
+# Weights of the sources of a mix, in the order of their names and from the first again.
+SOURCE_WEIGHTS = (5, 2, 1)
+RANKED_DOCUMENTS = 10
 
 
 def vocabulary(name: str) -> str:
@@ -81,3 +86,30 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash fingerprint of every document and the group of near copies it belongs to."""
     return simhash.near_duplicates(spark, read_table(spark, folder, "documents"))
+
+
+def prefix_report(spark: SparkSession, turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every shared beginning of conversations, with what caching it would save; `ends_sha256` names those that end there."""
+    trie = prefix_trie.prefix_trie(spark, turns, conversations)
+    none = F.lit(hashlib.sha256().hexdigest())
+    return trie.nodes.join(prefix_trie.end_digests(trie), "node", "left").select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"),
+        F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", none).alias("ends_sha256"),
+    )
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document a mix takes in which few sources dominate less than in the corpus."""
+    docs = read_table(spark, folder, "documents")
+    number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weight = F.array(*map(F.lit, SOURCE_WEIGHTS))[number % len(SOURCE_WEIGHTS)]
+    weights = docs.select("source").distinct().select("source", weight.alias("weight"))
+    taken = F.aggregate("draws.words", F.lit(0).cast("long"), lambda total, words: total + words)
+    return mixture.mix(spark, docs, weights, SHARDS).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    index = lexical_search.build_index(spark, read_table(spark, folder, "documents"))
+    return lexical_search.search(index, read_table(spark, folder, "benchmark"), RANKED_DOCUMENTS)
