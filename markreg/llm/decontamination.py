@@ -3,6 +3,9 @@
 Rare word n-grams of an item are the seeds: a document that shares one is
 aligned with the item by Smith-Waterman over words.  Rare means unlikely to
 occur by chance, given how frequent each word is in all documents.
+
+Items too short for a seed would occur by chance in many texts; they count
+where a line of a document holds nothing else.
 """
 
 from __future__ import annotations
@@ -20,7 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-WORD = re.compile(r"\w+")
+# Scripts written without spaces: Thai to Myanmar, Khmer, kana, and Chinese characters.  Each character is a word.
+UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
 SEED_WORDS = 3
 # A seed occurs by chance at fewer than one in so many places.
 RARE_PLACES = 10_000_000
@@ -37,10 +42,11 @@ def words(text: str | None) -> list[str]:
 
 @dataclass(frozen=True)
 class Seeds:
-    """The items' words, and for each rare n-gram the items that hold it."""
+    """The items' words, for each rare n-gram the items that hold it, and the ids of items too short for one."""
 
     items: list[tuple[object, list[str]]]
     places: dict[tuple[str, ...], list[int]]
+    short: dict[tuple[str, ...], list[object]]
 
 
 def _word_counts(docs: DataFrame, known: frozenset[str]) -> tuple[dict[str, int], int]:
@@ -64,7 +70,13 @@ def _word_counts(docs: DataFrame, known: frozenset[str]) -> tuple[dict[str, int]
 
 def choose_seeds(docs: DataFrame, items: list[tuple[object, str | None]]) -> Seeds:
     """The rare n-grams of each item; all its n-grams, if it has no rare one."""
-    split = [(item_id, found) for item_id, text in items if len(found := words(text)) >= SEED_WORDS]
+    split, short = [], defaultdict(list)
+    for item_id, text in items:
+        found = words(text)
+        if len(found) >= SEED_WORDS:
+            split.append((item_id, found))
+        elif found:
+            short[tuple(found)].append(item_id)
     counts, total = _word_counts(docs, frozenset(word for _, found in split for word in found))
     places: dict[tuple[str, ...], list[int]] = defaultdict(list)
     for number, (_, found) in enumerate(split):
@@ -73,7 +85,7 @@ def choose_seeds(docs: DataFrame, items: list[tuple[object, str | None]]) -> See
         rare = [gram for gram in grams if chance[gram] * RARE_PLACES < 1]
         for gram in rare or grams:
             places[gram].append(number)
-    return Seeds(split, dict(places))
+    return Seeds(split, dict(places), dict(short))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
@@ -117,6 +129,18 @@ class LeakFinder:
             if score >= self.least * MATCH * len(item):
                 _, _, length = align(a[:item_end][::-1], b[:end][::-1])
                 yield item_id, score / (MATCH * len(item)), start + end - length, start + end - 1
+        if self.seeds.short:
+            yield from self._short_lines(text or "")
+
+    def _short_lines(self, text: str) -> Iterator[tuple[object, float, int, int]]:
+        """The short items that are lines of a text, each at its first place."""
+        at, seen = 0, set()
+        for line in text.splitlines():
+            found = tuple(words(line))
+            if found in self.seeds.short and found not in seen:
+                seen.add(found)
+                yield from ((item_id, 1.0, at, at + len(found) - 1) for item_id in self.seeds.short[found])
+            at += len(found)
 
 
 def _finders(docs: DataFrame, items: DataFrame, least: float) -> Iterator[LeakFinder]:
@@ -134,9 +158,10 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = LEAK_SCORE) ->
 
     `score` is the alignment's share of the score of a whole exact copy; rows
     from `least` on are returned, with the place of the passage counted in
-    words from 0.  Case and punctuation are ignored.  NULL texts and items
-    of fewer than `SEED_WORDS` words match nothing; repeated items count
-    once, repeated documents each.  Two passes over the documents and no
+    words from 0.  Case and punctuation are ignored.  An item of fewer than
+    `SEED_WORDS` words is found as a line of its own.  NULL texts and items
+    without a word match nothing; repeated items count once, repeated
+    documents each.  Two passes over the documents and no
     shuffle of their texts; further passes only for items beyond
     `ITEM_BYTES`.
     """

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markreg.llm.bit_parts import BITS, Part, choose_parts
@@ -184,19 +184,35 @@ def near_duplicates(
 def keep_one_of_each(
     spark: SparkSession, docs: DataFrame, shingle_words: int = SHINGLE_WORDS, distance: int = DISTANCE
 ) -> DataFrame:
-    """`docs` with only the document of the smallest `doc_id` of each group of near duplicates.
+    """`docs` with only one row of each group of near duplicates: that of the smallest `doc_id`, NULL last.
 
-    Rows that share a `doc_id` count as one document, of which one row stays.
+    Groups are formed by texts alone, so different texts stay even if they
+    share a `doc_id` or have none.  All columns pass through.
     """
-    own = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    # Tells rows of one id apart; rows that agree in both are copies.
+    digest = F.xxhash64(docs["text"])
+    marked = checkpointed(spark, fingerprints(docs.select(F.struct("doc_id", digest.alias("digest")).alias("doc_id"), "text")))
+    known = marked.select("bits").distinct()
+    groups = connected_components(spark, find_links(spark, known.select("bits", F.col("bits").alias("least")), distance))
+    order = F.struct(F.col("doc_id.doc_id").isNull(), "doc_id")
+    members = marked.join(groups, F.col("bits") == F.col("node"), "left").select(
+        F.coalesce("component", "bits").alias("group"), order.alias("member")
+    )
+    repeated = checkpointed(
+        spark,
+        members.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.min("member").alias("first")).filter("n > 1"),
+    )
     touched = checkpointed(
         spark,
-        near_duplicates(spark, docs, shingle_words, distance)
-        .groupBy(F.col("doc_id").alias("id"))
-        .agg(F.count(F.lit(1)).alias("n"), F.max(own).alias("stays"))
-        .filter((F.col("n") > 1) | ~F.col("stays")),
+        members.join(small_side(repeated), "group")
+        .select("member.doc_id.*", (F.col("member") == F.col("first")).alias("stays"))
+        .distinct(),
     )
-    same = F.col("doc_id").eqNullSafe(F.col("id"))
-    alone = docs.join(small_side(touched.select("id")), same, "left_anti")
-    repeated = docs.join(small_side(touched.filter("stays").select("id")), same, "left_semi")
-    return alone.unionByName(repeated.dropDuplicates(["doc_id"]))
+    first = touched.filter("stays")
+
+    def same(some: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(some["doc_id"]) & (digest == some["digest"])
+
+    alone = docs.join(small_side(touched), same(touched), "left_anti")
+    chosen = docs.join(small_side(first), same(first), "left_semi")
+    return alone.unionByName(chosen.dropDuplicates(["doc_id", "text"]))

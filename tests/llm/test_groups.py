@@ -77,6 +77,17 @@ def test_one_document_of_each_group_stays(spark):
     assert simhash.keep_one_of_each(spark, docs.limit(0)).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids_and_columns(spark):
+    texts = ["a river runs", "stones lie still here", "birds", None, "A RIVER runs", "birds"]
+    rows = [(None, t, 1, 2, 3, 4, 5) for t in texts] + [(7, t, 1, 2, 3, 4, 5) for t in ("one more", "and another", "one more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, id int, bits int, digest int, group int, stays int")
+    kept = simhash.keep_one_of_each(spark, docs)
+    assert kept.columns == docs.columns
+    found = [(r.doc_id, (r.text or "").lower()) for r in kept.collect()]
+    want = [(None, (t or "").lower()) for t in texts[:4]] + [(7, "one more"), (7, "and another")]
+    assert sorted(found, key=str) == sorted(want, key=str)
+
+
 def test_neighbours_reach_the_exact_ones(spark):
     rng = np.random.default_rng(7)
     vectors = [v.tolist() for v in rng.normal(size=(1500, 16)).astype(np.float32)]

@@ -121,6 +121,33 @@ def test_edited_copies_of_test_items_are_found(spark):
     assert decontamination.find_leaks(docs, table.limit(0)).count() == 0
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    items = [(1, "Capital: Paris"), (2, "Paris"), (3, "法国的首都是哪座城市"), (4, "one two three"), (5, "!?")]
+    texts = ["What follows?\ncapital -- PARIS\n", "paris", "The capital, Paris, is old.", "问题：法国的首都是哪座城市？", "法国", None, "one two three"]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_leaks(_docs(spark, [(t, None) for t in texts]), table).collect()
+    places = {(r.doc_id, r.item_id): (r.score, r.first_word, r.last_word) for r in found}
+    assert places == {(0, 1): (1.0, 2, 3), (1, 2): (1.0, 0, 0), (3, 3): (1.0, 2, 11), (6, 4): (1.0, 0, 2)}
+
+
+def test_leaks_equal_those_of_aligning_every_pair(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(30)]
+    items = [_prose(rng, words, rng.randint(3, 12)) for _ in range(12)]
+    texts = [_prose(rng, words, rng.randint(0, 40)) for _ in range(60)] + [f"{a} {b}" for a, b in zip(items, items[1:])]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(_docs(spark, [(t, None) for t in texts]), table, least=0.9).collect()
+    number = {word: n for n, word in enumerate(words)}
+    coded = lambda text: np.array([number[word] for word in text.split()], dtype=int)
+    want = {
+        (d, i)
+        for d, text in enumerate(texts)
+        for i, item in enumerate(items)
+        if decontamination.align(coded(item), coded(text))[0] >= 0.9 * 2 * len(item.split())
+    }
+    assert {(r.doc_id, r.item_id) for r in found} == want and len(want) >= 22
+
+
 def test_alignment_equals_a_full_table():
     rng = np.random.default_rng(4)
     for _ in range(50):
