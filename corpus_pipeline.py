@@ -7,7 +7,9 @@ checkpoint folder, so a lost executor repeats one stage's tasks at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markreg.llm import decontamination, language_id, packing, quality, simhash
@@ -16,17 +18,39 @@ from markreg.session import run_dir
 from markreg.sources.tables import read_table
 
 
+def _judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], wanted: str, lang: Column | None = None) -> DataFrame:
+    """The rows of `docs` that `judge` finds `wanted`, with their own columns, whatever columns `judge` adds."""
+    names = {c: c if c == "text" else f"column_{n}" for n, c in enumerate(docs.columns)}
+    kept = judge(docs.toDF(*names.values())).filter(wanted)
+    columns = {c: F.col(name) for c, name in names.items()}
+    if lang is not None:
+        columns["lang"] = F.coalesce(columns["lang"], lang)
+    return kept.select(*(column.alias(c) for c, column in columns.items()))
+
+
 def in_a_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a letter, which are in no language."""
+    """Drop documents in no language, which have no letter; note the language of those that don't name theirs.
+
+    If no document names its language, none can be told apart and all stay.
+    """
     profiles = language_id.fit_profiles(docs.filter(~held_out()))
-    found = language_id.identify(docs, profiles)
-    return found.filter(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
+    if not profiles.languages:
+        return docs
+    wanted = f"lang_pred != '{language_id.UNDETERMINED}'"
+    return _judged(docs, lambda own: language_id.identify(own, profiles), wanted, F.col("lang_pred"))
 
 
 def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality model, learned from the labels, rates below its threshold."""
-    model = quality.fit_quality(docs, read_table(spark, folder, "labels").filter(~held_out()))
-    return quality.score_quality(docs, model).filter("predicted = 1").select(*docs.columns)
+    """Drop documents that the quality model, learned from the labels, rates below its threshold.
+
+    Without labels of both kinds for these documents there is nothing to learn, and all stay.
+    """
+    labels = read_table(spark, folder, "labels").filter(~held_out())
+    kinds = labels.filter(F.col("quality").isin(0, 1)).join(docs.select("doc_id"), "doc_id", "left_semi")
+    if kinds.select("quality").distinct().count() < 2:
+        return docs
+    model = quality.fit_quality(docs, labels)
+    return _judged(docs, lambda own: quality.score_quality(own, model), "predicted = 1")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,8 +64,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the documents' tokens into training sequences."""
-    return packing.pack(docs, vocabulary("byte_bpe_50k.tiktoken"))
+    """Cut the documents' tokens into training sequences; every piece names its document's language."""
+    named = docs.select(F.struct("doc_id", "lang").alias("doc_id"), "text")
+    pieces = packing.pack(named, vocabulary("byte_bpe_50k.tiktoken"))
+    return pieces.select("doc_id.doc_id", *pieces.columns[1:], "doc_id.lang")
 
 
 STAGES = [
