@@ -20,10 +20,11 @@ distributed prefix scan:
 * a small window over the chunk summaries gives each chunk its real entry
   state and the start of the record open at its beginning;
 * the state scan runs over narrow rows (file, line number, three flags)
-  and its result is checkpointed once to the shared folder, so the
+  and leaves a list of exceptions: the lines of records that span several
+  lines.  The list is checkpointed once to the shared folder, so the
   regular expressions and windows run once however many consumers the
-  records have; the text is then joined to the states, and only lines of
-  multi-line records are grouped, by file and first line.
+  records have.  Only the text of listed lines moves, grouped by file and
+  first line; all other text is read where it lies.
 
 Fields are then cut with one regular expression and unquoted with
 built-in functions.
@@ -35,10 +36,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markreg.layout import REGISTER_COLUMNS
+from markreg.operators.joins import small_side
 from markreg.session import checkpointed
 
 # Lines per scan chunk: bounds the rows one window task sorts.
 CHUNK_LINES = 1 << 13
+# Lines of multi-line records that are known to every task, at most; a longer list is joined by a shuffle.
+LISTED_LINES = 1_000_000
 
 # One field when the state is outside quotes: a closed quoted field (text
 # after its closing quote is literal), an unquoted field, or nothing.
@@ -69,7 +73,7 @@ def _prefix_state(flip_before: Column, const_before: Column, entry: Column) -> C
 
 
 def line_flags(lines: DataFrame) -> DataFrame:
-    """Per data line: its chunk, the quote state at its end for both start states, and blankness.
+    """Per data line: its chunk, and the quote state at its end for both start states.
 
     Narrow rows: the text is read and matched in the scan stage and does
     not travel through the shuffles of the state scan.
@@ -81,7 +85,6 @@ def line_flags(lines: DataFrame) -> DataFrame:
         ((F.col("line_no") - 2) / F.lit(CHUNK_LINES)).cast("long").alias("chunk"),
         text.rlike(_OPEN_AFTER_OUTSIDE).alias("end_out"),
         text.rlike(_OPEN_AFTER_INSIDE).alias("end_in"),
-        (text == "").alias("blank"),
     )
 
 
@@ -147,7 +150,6 @@ def line_states(lines: DataFrame) -> DataFrame:
     return joined.select(
         "file_name",
         "line_no",
-        "blank",
         F.when(entry, F.col("in1")).otherwise(F.col("in0")).alias("starts_inside"),
         F.when(entry, F.col("after1")).otherwise(F.col("after0")).alias("ends_inside"),
         F.coalesce(F.when(entry, F.col("start1")).otherwise(F.col("start0")), F.col("carry_start")).alias(
@@ -172,15 +174,20 @@ def csv_records(lines: DataFrame) -> DataFrame:
     One row per record: file_name, line_no (its first line), record (raw
     text, lines joined by line feeds), n_fields and fields (array of
     unquoted values, empty ones NULL).  Runs the state scan eagerly and
-    checkpoints it; everything after it stays lazy.
+    checkpoints its list of exceptions; everything after it stays lazy.
     """
     texts = lines.filter(F.col("line_no") > 1).select("file_name", "line_no", _text(F.col("line")).alias("text"))
-    states = texts.join(checkpointed(lines.sparkSession, line_states(lines)), ["file_name", "line_no"])
-    single = states.filter(~F.col("starts_inside") & ~F.col("ends_inside") & ~F.col("blank")).select(
-        "file_name", "line_no", F.col("text").alias("record")
+    spanning = line_states(lines).filter(F.col("starts_inside") | F.col("ends_inside"))
+    listed = small_side(
+        checkpointed(lines.sparkSession, spanning.select("file_name", "line_no", "first_line")), LISTED_LINES
+    )
+    single = (
+        texts.filter(F.col("text") != "")
+        .join(listed, ["file_name", "line_no"], "left_anti")
+        .select("file_name", "line_no", F.col("text").alias("record"))
     )
     multi = (
-        states.filter(F.col("starts_inside") | F.col("ends_inside"))
+        texts.join(listed, ["file_name", "line_no"])
         .groupBy("file_name", F.col("first_line").alias("line_no"))
         .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
         .select("file_name", "line_no", F.array_join(F.col("parts.text"), "\n").alias("record"))

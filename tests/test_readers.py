@@ -76,6 +76,13 @@ def test_csv_records_match_python_csv(spark, chunk, monkeypatch):
     assert ("a.csv", 3) in starts and ("a.csv", 10) in starts and ("a.csv", 4) not in starts
 
 
+def test_text_of_ordinary_lines_is_not_shuffled(spark):
+    plan = csv_records(_lines_df(spark, {"a.csv": FILE_A}))._jdf.queryExecution().executedPlan().toString()
+    ordinary, spanning = plan.split("Union", 1)[1].split("ObjectHashAggregate", 1)
+    assert "BroadcastHashJoin" in ordinary and "hashpartitioning" not in ordinary
+    assert "hashpartitioning(file_name" in spanning
+
+
 def test_csv_register_columns(spark):
     df = read_csv_lines(_lines_df(spark, {"a.csv": FILE_A}))
     assert df.columns == list(REGISTER_COLUMNS)
