@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"markreg-{args.job}").getOrCreate()
     if args.table:
         loaded = load_files(spark, args.folder, args.table)
-        print(f"{loaded} records loaded into {args.table}")
+        print(f"{args.table} now has {loaded} rows")
         return
     result = known[args.job](spark, args.folder)
     if args.out:

@@ -24,6 +24,7 @@ from markreg.operators.joins import small_side
 from markreg.plans import changes as change_plans
 from markreg.plans import loads, monthly
 from markreg.plans import reconcile
+from markreg.plans import register as registers
 from markreg.session import is_folder, run_dir, run_name
 from markreg.sinks import catalog, tables
 from markreg.sources.csv_records import read_csv_lines
@@ -312,10 +313,10 @@ def register_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshot stored as the current register, the change extracts merged into it twice, read back."""
     _, db = workspace(spark, "register_upsert")
     table = f"{db}.register_current"
-    change_plans.create_register(spark, _trademarks(spark, folder), table)
+    registers.create_register(spark, _trademarks(spark, folder), table)
     for _ in range(2):
-        change_plans.upsert_register(spark, _deltas(spark, folder), table)
-    return change_plans.read_register(spark, table)
+        registers.upsert_register(spark, _deltas(spark, folder), table)
+    return registers.read_register(spark, table)
 
 
 def delta_validate(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,8 +327,8 @@ def delta_validate(spark: SparkSession, folder: str) -> DataFrame:
         spark, _deltas(spark, folder), _country_codes(spark, folder), quarantine
     )
     table = f"{db}.register_current"
-    change_plans.create_register(spark, _trademarks(spark, folder), table)
-    change_plans.upsert_register(spark, passing, table)
+    registers.create_register(spark, _trademarks(spark, folder), table)
+    registers.upsert_register(spark, passing, table)
     return spark.table(quarantine).select("registration_number", "extract_file", "extracted_at", "reason")
 
 
@@ -357,18 +358,28 @@ def withdraw_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """The fate of each registration when the unhealthy change files are taken out of the merged register."""
     _, db = workspace(spark, "withdraw_extracts")
     table = f"{db}.register_current"
-    snapshot, deltas = _trademarks(spark, folder), _deltas(spark, folder)
-    change_plans.create_register(spark, snapshot, table)
-    change_plans.upsert_register(spark, deltas, table)
-    unhealthy = manifest.unhealthy_files(_manifest(spark, folder))
-    return change_plans.withdraw_extracts(spark, snapshot, deltas, unhealthy, table)
+    registers.create_register(spark, _trademarks(spark, folder), table)
+    registers.upsert_register(spark, _deltas(spark, folder), table)
+    return registers.withdraw_extracts(spark, manifest.unhealthy_files(_manifest(spark, folder)), table)
+
+
+def rebase_register(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged register moved onto the next full snapshot, with later changes kept, as it is published."""
+    _, db = workspace(spark, "rebase_register")
+    table = f"{db}.register_current"
+    registers.create_register(spark, _trademarks(spark, folder), table)
+    registers.upsert_register(spark, _deltas(spark, folder), table)
+    left = registers.rebase_register(spark, read_table(spark, folder, "trademarks_next"), AUDIT_PERIOD[1], table)
+    tables.append_table(left, f"{db}.left_register")
+    monthly.publish_register(spark, table, f"{db}.register")
+    return spark.table(f"{db}.register")
 
 
 def monthly_register_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """The register after all months of healthy change files, published by holder country and read by its name."""
     _, db = workspace(spark, "monthly_register_cycle")
     table = f"{db}.register_current"
-    change_plans.create_register(spark, _trademarks(spark, folder), table)
+    registers.create_register(spark, _trademarks(spark, folder), table)
     monthly.apply_months(spark, _deltas(spark, folder), _manifest(spark, folder), _country_codes(spark, folder), table)
     monthly.publish_register(spark, table, f"{db}.register")
     return spark.table(f"{db}.register")

@@ -1,23 +1,15 @@
-"""Jobs over extracts: validation with quarantine, repair, and merges into the register and out of it."""
+"""Jobs over extracts that set bad rows aside: validation with quarantine, and repair."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markreg.layout import REGISTER_COLUMNS
-from markreg.operators.changes import NUMBER, merge_latest
-from markreg.operators.joins import small_side
 from markreg.operators.validation import delta_problem, record_problem, repair_shifted
 from markreg.session import checkpointed
-from markreg.sinks.tables import append_new, append_partitioned, balanced_by, replace_partitions
+from markreg.sinks.tables import append_new, append_partitioned
 from markreg.sources.csv_records import csv_records, register_values
 
-# Buckets of numbers the current register is stored in; many terabytes need thousands.
-REGISTER_BUCKETS = 32
-# Source of the row that marks a number without any version left.
-REMOVED = "removed"
-
 
 def validate_deltas(spark: SparkSession, deltas: DataFrame, country_codes: DataFrame, quarantine: str) -> DataFrame:
     """Add failing change rows, with the first failed rule, to `quarantine` once; return the passing rows.
@@ -37,7 +29,9 @@ def set_aside(spark: SparkSession, marked: DataFrame, quarantine: str) -> DataFr
 
 def quarantine_lines(spark: SparkSession, lines: DataFrame, quarantine: str) -> DataFrame:
     """Add malformed CSV records with their raw text to `quarantine` once; return the good register rows."""
-    marked = checkpointed(spark, record_problem(csv_records(lines)))
+    checked = record_problem(csv_records(lines))
+    # Good records go on as fields; their raw text is not stored.
+    marked = checkpointed(spark, checked.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record"))))
     bad = marked.filter(F.col("reason").isNotNull()).select(
         "file_name", "line_no", F.col("n_fields").cast("int").alias("n_fields"), "reason", "record"
     )
@@ -57,103 +51,3 @@ def load_repaired(
     append_partitioned(marked.filter("repaired").select(*register_values(F.col("fields"))), table)
     append_new(spark, marked.filter("NOT repaired").select("file_name", "line_no", "record"), quarantine)
     return marked
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64(NUMBER), F.lit(buckets)).cast("int")
-
-
-def create_register(spark: SparkSession, snapshot: DataFrame, table: str, buckets: int = REGISTER_BUCKETS) -> None:
-    """Write a snapshot as the current register: one row per number, stored in buckets of numbers."""
-    no_changes = snapshot.limit(0).withColumn("extracted_at", F.lit(None).cast("timestamp_ntz"))
-    rows = merge_latest(snapshot, no_changes).withColumn("bucket", _bucket(buckets))
-    balanced_by(rows, "bucket").write.format("parquet").partitionBy("bucket").saveAsTable(table)
-
-
-def upsert_register(spark: SparkSession, deltas: DataFrame, table: str, buckets: int = REGISTER_BUCKETS) -> None:
-    """Merge change rows into the current register `table`, made by `create_register` with the same `buckets`.
-
-    Only buckets that receive changes are read and replaced.  Each number
-    keeps the row with the latest `extracted_at` of all merges so far, so a
-    late row of a later month loses to a newer one, and a repeated merge
-    changes nothing.  A stopped run leaves every bucket in its old or its
-    new state, and its repetition completes it.
-    """
-    touched = [row[0] for row in deltas.select(_bucket(buckets)).distinct().collect()]  # at most `buckets`
-    current = spark.table(table).filter(F.col("bucket").isin(touched))
-    changes = current.filter("source = 'delta'").select(*REGISTER_COLUMNS, "extracted_at")
-    merged = merge_latest(
-        current.filter("source = 'snapshot'"), changes.unionByName(deltas.select(*REGISTER_COLUMNS, "extracted_at"))
-    )
-    # Written out first, as the table is both read and replaced.
-    replace_partitions(spark, checkpointed(spark, merged.withColumn("bucket", _bucket(buckets))), table, "bucket")
-
-
-def withdraw_extracts(
-    spark: SparkSession,
-    snapshot: DataFrame,
-    deltas: DataFrame,
-    files: DataFrame,
-    table: str,
-    buckets: int = REGISTER_BUCKETS,
-) -> DataFrame:
-    """Take the change rows of `files` (column `file_name`) out of the register `table` again.
-
-    `snapshot` and `deltas` are what the register was made from.  Numbers
-    that the files carry are merged anew from the rows that remain; other
-    numbers keep their rows, and buckets without such numbers their files.
-    Returns, per number that the files carry, its `outcome` and the
-    `extracted_at` of its row: 'kept' if a remaining change row is as late
-    as any, 'restored' if an older version took over, 'removed' if none is
-    left.  A repetition changes nothing, and `upsert_register` can merge a
-    withdrawn file again.
-    """
-    withdrawn = files.select(F.col("file_name").alias("extract_file"), F.lit(True).alias("withdrawn")).distinct()
-    marked = deltas.join(small_side(withdrawn), "extract_file", "left")
-    affected = checkpointed(
-        spark,
-        marked.groupBy(NUMBER)
-        .agg(F.max("extracted_at").alias("latest"), F.max("withdrawn").alias("withdrawn"))
-        .filter("withdrawn"),
-    )
-    numbers = affected.select(NUMBER)
-    remaining = merge_latest(
-        snapshot.join(numbers, NUMBER, "left_semi"),
-        marked.filter("withdrawn IS NULL").join(numbers, NUMBER, "left_semi"),
-    )
-    # A removed number keeps a row that says so, since a bucket without rows would not be replaced.
-    merged = numbers.join(remaining, NUMBER, "left").withColumn("source", F.coalesce("source", F.lit(REMOVED)))
-    merged = checkpointed(spark, merged.withColumn("bucket", _bucket(buckets)))
-    touched = [row[0] for row in merged.select("bucket").distinct().collect()]  # at most `buckets`
-    others = spark.table(table).filter(F.col("bucket").isin(touched)).join(numbers, NUMBER, "left_anti")
-    replace_partitions(spark, checkpointed(spark, others.unionByName(merged)), table, "bucket")
-    outcome = (
-        F.when(F.col("source") == REMOVED, REMOVED)
-        .when(F.col("extracted_at") == F.col("latest"), "kept")
-        .otherwise("restored")
-    )
-    return merged.join(affected, NUMBER).select(NUMBER, outcome.alias("outcome"), "extracted_at")
-
-
-def read_register(spark: SparkSession, table: str) -> DataFrame:
-    """The current register: the register columns, `source` and `extracted_at`."""
-    return spark.table(table).filter(F.col("source") != REMOVED).drop("bucket")
-
-
-# What becomes of each number that an unhealthy change file carries.
-WITHDRAWN_NUMBERS_SQL = """
-WITH d AS (
-  SELECT registration_number, extracted_at,
-         extract_file IN (SELECT file_name FROM extract_manifest WHERE status <> 'HEALTHY') AS gone
-  FROM trademark_deltas),
-n AS (
-  SELECT registration_number, max(extracted_at) AS latest, max(extracted_at) FILTER (WHERE NOT gone) AS remaining
-  FROM d GROUP BY 1 HAVING bool_or(gone))
-SELECT registration_number,
-       CASE WHEN remaining = latest THEN 'kept'
-            WHEN remaining IS NOT NULL OR registration_number IN (SELECT registration_number FROM trademarks)
-              THEN 'restored'
-            ELSE 'removed' END AS outcome,
-       remaining AS extracted_at
-FROM n
-"""

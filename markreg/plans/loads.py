@@ -23,10 +23,13 @@ from markreg.sinks.catalog import create_text_table, quote_name
 from markreg.sinks.tables import (
     append_partitioned,
     append_table,
+    balanced_by,
     insert_limited,
+    overflow_column,
     publish_view,
     replace_partitions,
     table_files,
+    with_folder_key,
 )
 from markreg.session import checkpointed, run_name
 from markreg.sources.csv_records import read_csv_lines
@@ -66,18 +69,20 @@ def staged(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]
 
 def stage_and_insert(
     spark: SparkSession,
-    lines: DataFrame,
+    source: DataFrame | str,
     target: str,
     staging: str,
     limit: int = 1000,
 ) -> LoadReport:
     """Stage delimited extract lines, then load at most `limit` rows by partition replacement.
 
+    `source` is a table of lines, or the path of an extract file or folder.
     The target is created if absent, partitioned by the holder country
     code; a staging table is created, filled from the lines by the
     declared layout, read by the insert and dropped.  The source lines are
     only read.  Only partitions that receive rows are replaced.
     """
+    lines = read_file_lines(spark, source) if isinstance(source, str) else source
     create_text_table(spark, target, REGISTER_COLUMNS)
     with staged(spark, read_delimited_lines(lines), staging) as rows:
         insert_limited(spark, rows, target, limit)
@@ -143,18 +148,27 @@ def etl_flow(spark: SparkSession, lines: DataFrame, table: str, staging: str) ->
 
 
 def load_files(spark: SparkSession, location: str, table: str, key: str = COUNTRY_KEY) -> int:
-    """Append the extract files under `location`, read as CSV, to `table`; returns the records loaded.
-
-    The records are stored partitioned by key in a table of that name with
-    `_by_key` added, created on the first run; `table` is a view of it with
-    every key as written, the register columns and the `file_name` each
-    record came from.
+    """Append the extract files under `location`, read as CSV, to `table`; returns the rows that it then has.
+
+    A table of that name is appended to if it has no columns but the
+    register's and `file_name`, and refused before anything is written if it
+    has others.  Otherwise the records are stored partitioned by key in a table of that
+    name with `_by_key` added, created on the first run; `table` is a view of
+    it with every key as written, the register columns and the `file_name`
+    each record came from.
     """
+    own = spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "VIEW"
+    columns = spark.table(table).columns if own else []
+    if unknown := set(columns) - {*REGISTER_COLUMNS, "file_name", overflow_column(key)}:
+        raise ValueError(f"{table} has columns that extract files lack: {', '.join(sorted(unknown))}")
     records = read_csv_lines(read_file_lines(spark, location), keep_file_name=True)
-    with staged(spark, records, f"{table}_staging") as rows:
-        append_partitioned(rows, f"{table}_by_key", key)
+    if own:
+        rows = with_folder_key(records, key) if overflow_column(key) in columns else records
+        balanced_by(rows, key).select(*columns).write.insertInto(table)
+    else:
+        append_partitioned(records, f"{table}_by_key", key)
         publish_view(spark, f"{table}_by_key", table, key)
-        return rows.count()
+    return spark.table(table).count()
 
 
 def reload(spark: SparkSession, df: DataFrame, table: str, key: str = COUNTRY_KEY) -> None:

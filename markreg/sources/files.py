@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from markreg.layout import REGISTER_COLUMNS, TEXT_BOUND
 from markreg.operators.joins import small_side
+from markreg.session import session_conf
 from markreg.sources.delimited import delimited_fields
 
 
@@ -88,8 +89,9 @@ def read_file_lines(spark: SparkSession, location: str) -> DataFrame:
     or shuffled.  In a folder partitioned by `file_name` that value names
     the file, else its own name does.
     """
-    text = spark.read.option("lineSep", "\n").text(location)
-    name = F.col("file_name").cast("string") if "file_name" in text.columns else F.col("_metadata.file_name")
+    with session_conf(spark, "spark.sql.sources.partitionColumnTypeInference.enabled", "false"):
+        text = spark.read.option("lineSep", "\n").text(location)
+    name = F.col("file_name") if "file_name" in text.columns else F.col("_metadata.file_name")
     raw = text.select(
         name.alias("file_name"),
         F.col("_metadata.file_path").alias("path"),

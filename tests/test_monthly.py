@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from markreg import jobs
 from markreg.layout import COUNTRY_KEY, REGISTER_COLUMNS
-from markreg.plans import changes, monthly
+from markreg.plans import monthly, register
 from markreg.sinks import compaction, tables
 from tests import brute
 from tests.conftest import spark_rows
@@ -26,7 +29,7 @@ def _change_rows(spark, *rows):
 
 
 def _state(spark, table):
-    rows = changes.read_register(spark, table).collect()
+    rows = register.read_register(spark, table).collect()
     return {(r.registration_number, r[COUNTRY_KEY], r.source, r.extracted_at) for r in rows}
 
 
@@ -66,7 +69,7 @@ def test_months_are_applied_once_and_published_anew(spark):
     )
     codes = spark.createDataFrame([("RU",), ("DE",)], "code string")
     rows = _change_rows(spark, ("1", "DE", 9, "a"), ("2", "XX", 9, "b"), ("3", "DE", 8, "b"), ("4", "DE", 8, "c"), ("5", "DE", 7, "d"))
-    changes.create_register(spark, _rows(spark, [("1", "RU"), ("2", "RU")]), table)
+    register.create_register(spark, _rows(spark, [("1", "RU"), ("2", "RU")]), table)
     for _ in range(2):
         applied = monthly.apply_months(spark, rows, manifest, codes, table)
         monthly.publish_register(spark, table, view)
@@ -86,17 +89,83 @@ def test_withdrawn_files_leave_no_trace_and_can_return(spark):
     bad = spark.createDataFrame([("bad",)], "file_name string")
     merged, clean = f"{db}.merged", f"{db}.clean"
     for table, deltas in ((merged, rows), (clean, rows.filter("extract_file = 'good'"))):
-        changes.create_register(spark, snapshot, table)
-        changes.upsert_register(spark, deltas, table)
+        register.create_register(spark, snapshot, table)
+        register.upsert_register(spark, deltas, table)
     before = _state(spark, merged)
     for _ in range(2):
-        report = changes.withdraw_extracts(spark, snapshot, rows, bad, merged).collect()
+        report = register.withdraw_extracts(spark, bad, merged).collect()
         assert {r.registration_number: r.outcome for r in report} == {"1": "restored", "2": "restored", "3": "kept", "4": "removed"}
         assert _state(spark, merged) == _state(spark, clean)
-    changes.upsert_register(spark, rows.filter("extract_file = 'bad'"), merged)
+    register.upsert_register(spark, rows.filter("extract_file = 'bad'"), merged)
     assert _state(spark, merged) == before
 
 
+def test_withdrawn_file_returns_with_its_good_rows_once_it_is_healthy(spark):
+    table = f"{_database(spark)}.current"
+    register.create_register(spark, _rows(spark, [("1", "RU")]), table)
+    rows = _change_rows(spark, ("1", "DE", 9, "a"), ("2", "XX", 9, "a"), ("3", "DE", 8, "b"), ("4", "DE", 8, "no date"))
+    codes = spark.createDataFrame([("RU",), ("DE",)], "code string")
+    dates = {"a": "2024-01-01", "b": "2024-02-01", "no date": None}
+
+    def run(status):
+        files = [(name, date, status if name == "a" else "HEALTHY") for name, date in dates.items()]
+        manifest = spark.createDataFrame(files, "file_name string, extract_date string, status string")
+        applied = monthly.apply_months(spark, rows, manifest, codes, table).collect()
+        return {r.file_name for r in applied}, {(n, code) for n, code, _, _ in _state(spark, table)}
+
+    whole = ({"a", "b", "no date"}, {("1", "DE"), ("3", "DE"), ("4", "DE")})
+    assert run("HEALTHY") == whole
+    register.withdraw_extracts(spark, spark.createDataFrame([("a",)], "file_name string"), table)
+    assert run("CORRUPT") == ({"b", "no date"}, {("1", "RU"), ("3", "DE"), ("4", "DE")})
+    assert run("HEALTHY") == run("HEALTHY") == whole
+
+
+def test_old_months_are_folded_into_the_base(spark):
+    table = f"{_database(spark)}.current"
+    register.create_register(spark, _rows(spark, [("1", "RU"), ("9", "RU")]), table)
+    rows = _change_rows(spark, *((str(m), "DE", 20 - m, f"m{m}") for m in range(1, 7)))
+    files = [(f"m{m}", f"2024-0{m}-01", "HEALTHY") for m in range(1, 7)]
+    manifest = spark.createDataFrame(files, "file_name string, extract_date string, status string")
+    codes = spark.createDataFrame([("DE",)], "code string")
+    for _ in range(2):
+        assert monthly.apply_months(spark, rows, manifest, codes, table).count() == 6
+        state = register.register_state(spark, table)
+        assert set(state.merged) == {"m4", "m5", "m6"} and state.folded == {"m1", "m2", "m3"} and state.base != table
+        got = {(n, code, source) for n, code, source, _ in _state(spark, table)}
+        assert got == {("9", "RU", "snapshot"), *((str(m), "DE", "delta") for m in range(1, 7))}
+    with pytest.raises(ValueError, match="m1"):
+        register.withdraw_extracts(spark, spark.createDataFrame([("m1",)], "file_name string"), table)
+
+
+def test_a_merge_writes_little_and_moves_nothing_of_the_base(spark):
+    table = f"{_database(spark)}.current"
+    register.create_register(spark, _rows(spark, [(str(i), "RU") for i in range(2000)]), table)
+    before = set(spark.table(table).inputFiles())
+    register.upsert_register(spark, _change_rows(spark, *((str(i), "DE", 9, "a") for i in range(20))), table)
+    assert set(spark.table(table).inputFiles()) == before and spark.table(f"{table}_changes").count() == 20
+    merged = register.read_register(spark, table)
+    assert merged.filter(f"{COUNTRY_KEY} = 'DE'").count() == 20 and merged.count() == 2000
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    base = plan[: plan.index(f"{table.split('.')[1]}[")].rsplit("Join", 1)[-1]
+    assert "Bucketed: true" in plan and "Exchange" not in base
+    # A stopped merge leaves rows without a log entry, which nobody sees.
+    more = _change_rows(spark, ("1", "FR", 10, "b")).drop(COUNTRY_KEY).withColumn(COUNTRY_KEY, F.lit("FR"))
+    more.withColumn("load", F.lit("stopped")).select(spark.table(f"{table}_changes").columns).write.insertInto(f"{table}_changes")
+    assert register.read_register(spark, table).filter(f"{COUNTRY_KEY} = 'FR'").count() == 0
+
+
+def test_a_new_snapshot_becomes_the_base(spark):
+    table = f"{_database(spark)}.current"
+    register.create_register(spark, _rows(spark, [("1", "RU"), ("2", "RU")]), table)
+    rows = _change_rows(spark, ("1", "DE", 5, "a"), ("2", "DE", 9, "a"), ("3", "DE", 5, "a"), ("4", "DE", 9, "a"))
+    register.upsert_register(spark, rows, table)
+    left = register.rebase_register(spark, _rows(spark, [("1", "FR"), ("5", "FR")]), "2024-01-08", table)
+    assert {r[0] for r in left.collect()} == {"3"}
+    register.upsert_register(spark, _change_rows(spark, ("5", "DE", 7, "late"), ("1", "US", 8, "new")), table)
+    got = {(n, code) for n, code, _, _ in _state(spark, table)}
+    assert got == {("1", "US"), ("2", "DE"), ("4", "DE"), ("5", "FR")}
+
+
 def test_shifted_records_match_python_csv(spark, folder):
     codes = {r["code"] for r in brute.rows(folder, "country_codes")}
     name_at, code_at = REGISTER_COLUMNS.index("right_holder_name"), REGISTER_COLUMNS.index(COUNTRY_KEY)

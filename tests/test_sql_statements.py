@@ -8,7 +8,7 @@ from markreg import jobs
 from markreg.operators import changes, counts, countries, duplicates, filters, holders, manifest, preview, related
 from markreg.operators import typed, validation
 from markreg.operators.distribution import SKEW_REPORT_SQL
-from markreg.plans.changes import WITHDRAWN_NUMBERS_SQL
+from markreg.plans.register import WITHDRAWN_NUMBERS_SQL
 from markreg.sinks.catalog import TABLE_NAME_SQL
 from markreg.sources.delimited import DELIMITED_ROWS_SQL
 from tests.conftest import as_bag, duck_rows, spark_rows
