@@ -22,11 +22,12 @@ from markreg.operators import preview as previews
 from markreg.operators import profiles, related, typed, validation
 from markreg.operators.joins import small_side
 from markreg.plans import changes as change_plans
-from markreg.plans import loads, monthly
+from markreg.plans import country_counts, loads, monthly
 from markreg.plans import reconcile
 from markreg.plans import register as registers
 from markreg.session import is_folder, run_dir, run_name
 from markreg.sinks import catalog, tables
+from markreg.sources import headers
 from markreg.sources.csv_records import read_csv_lines
 from markreg.sources.delimited import read_delimited_lines
 from markreg.sources.tables import read_table, table_path
@@ -297,6 +298,22 @@ def reconcile_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.reconcile_counts(_trademarks(spark, folder), tables.read_partitioned(spark, table))
 
 
+def content_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-country differences in content between the snapshot and the next one, each a named table."""
+    _, db = workspace(spark, "content_reconciliation")
+    names = {name: f"{db}.{name}" for name in ("trademarks", "trademarks_next")}
+    for name, table in names.items():
+        catalog.register_path_table(spark, table, table_path(folder, name))
+    return reconcile.reconcile_contents(spark, *names.values(), f"{db}.differing_rows")
+
+
+def load_by_header(spark: SparkSession, folder: str) -> DataFrame:
+    """The extract files whose header fits the register, loaded by the names in it."""
+    _, db = workspace(spark, "load_by_header")
+    headers.load_by_header(spark, _lines(spark, folder), f"{db}.register", f"{db}.refused_files")
+    return spark.table(f"{db}.register")
+
+
 def incremental_extract_load(spark: SparkSession, folder: str) -> DataFrame:
     """Healthy extract files loaded once each, over repeated runs, with a ledger of loaded files."""
     _, db = workspace(spark, "incremental_extract_load")
@@ -385,6 +402,16 @@ def monthly_register_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(f"{db}.register")
 
 
+def country_counts_upkeep(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations per holder country after each change file, carried on from file to file."""
+    _, db = workspace(spark, "country_counts_upkeep")
+    name, deltas = f"{db}.country_counts", _deltas(spark, folder)
+    country_counts.start_counts(spark, _trademarks(spark, folder), name)
+    for (file,) in deltas.select("extract_file").distinct().orderBy("extract_file").collect():
+        country_counts.count_file(spark, deltas, file, name)
+    return country_counts.counts_per_file(spark, name)
+
+
 # --- streams -----------------------------------------------------------------
 
 

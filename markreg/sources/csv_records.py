@@ -158,23 +158,32 @@ def line_states(lines: DataFrame) -> DataFrame:
     )
 
 
-def _unquote(field: Column) -> Column:
-    """Value of one CSV field: quotes removed, doubled quotes made single, '' as NULL."""
+def _unquote(field: Column, keep_quotes: bool) -> Column:
+    """Value of one CSV field: quotes removed, doubled quotes made single, '' as NULL.
+
+    With `keep_quotes`, a field with text after its closing quote stays as it is.
+    """
     inner = F.regexp_extract(field, r'(?s)^"((?:[^"]|"")*+)', 1)
     after = F.regexp_extract(field, r'(?s)^"(?:[^"]|"")*+"(.*)\z', 1)
-    value = F.when(field.startswith('"'), F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(
-        field
-    )
+    quoted = field.startswith('"') & (after == "") if keep_quotes else field.startswith('"')
+    value = F.when(quoted, F.concat(F.replace(inner, F.lit('""'), F.lit('"')), after)).otherwise(field)
     return F.nullif(value, F.lit(""))
 
 
-def csv_records(lines: DataFrame) -> DataFrame:
+def csv_fields(record: Column, keep_quotes: bool = False) -> Column:
+    """The unquoted values of a whole record, empty ones NULL."""
+    return F.transform(F.regexp_extract_all(record, F.lit(_RECORD_FIELD), 1), lambda field: _unquote(field, keep_quotes))
+
+
+def csv_records(lines: DataFrame, keep_quotes: bool = False) -> DataFrame:
     """CSV records of extract files given as lines (file_name, line_no, line).
 
     One row per record: file_name, line_no (its first line), record (raw
     text, lines joined by line feeds), n_fields and fields (array of
     unquoted values, empty ones NULL).  Runs the state scan eagerly and
     checkpoints its list of exceptions; everything after it stays lazy.
+    With `keep_quotes`, a field with text after its closing quote keeps its
+    quotes.
     """
     texts = lines.filter(F.col("line_no") > 1).select("file_name", "line_no", _text(F.col("line")).alias("text"))
     spanning = line_states(lines).filter(F.col("starts_inside") | F.col("ends_inside"))
@@ -193,12 +202,11 @@ def csv_records(lines: DataFrame) -> DataFrame:
         .select("file_name", "line_no", F.array_join(F.col("parts.text"), "\n").alias("record"))
     )
     records = single.unionByName(multi)
-    raw_fields = F.regexp_extract_all(F.col("record"), F.lit(_RECORD_FIELD), 1)
     return records.select(
         "file_name",
         F.col("line_no").cast("int").alias("line_no"),
         "record",
-        F.transform(raw_fields, _unquote).alias("fields"),
+        csv_fields(F.col("record"), keep_quotes).alias("fields"),
     ).withColumn("n_fields", F.size("fields"))
 
 

@@ -70,6 +70,34 @@ def csv_register_rows(lines: list[dict]) -> list[tuple]:
     return out
 
 
+def records_keeping_quotes(lines: list[dict]) -> list[tuple[str, list[str]]]:
+    """(file_name, fields) of every record, header included, read character by character.
+
+    A field with text after its closing quote keeps its quotes.
+    """
+    out = []
+    for name, own in files(lines).items():
+        text, fields, at = "\n".join(own) + "\n", [], 0
+        while at < len(text):
+            start, end = at, at
+            if text[at] == '"':
+                end += 1
+                while text[end] != '"' or text[end : end + 2] == '""':
+                    end += 2 if text[end] == '"' else 1
+                end += 1
+            closed = end
+            while text[end] not in ",\n":
+                end += 1
+            whole = closed > start and closed == end
+            fields.append(text[start + 1 : end - 1].replace('""', '"') if whole else text[start:end])
+            if text[end] == "\n":
+                if text[start:end] or len(fields) > 1:
+                    out.append((name, fields))
+                fields = []
+            at = end + 1
+    return out
+
+
 def delimited_rows(lines: list[dict], width: int = 1000) -> list[tuple]:
     out = []
     for r in lines:

@@ -8,7 +8,9 @@ from markreg import jobs
 from markreg.operators import changes, counts, countries, duplicates, filters, holders, manifest, preview, related
 from markreg.operators import typed, validation
 from markreg.operators.distribution import SKEW_REPORT_SQL
-from markreg.plans.register import WITHDRAWN_NUMBERS_SQL
+from markreg.plans.country_counts import COUNTS_PER_FILE_SQL
+from markreg.plans.reconcile import CONTENT_DIFFERENCES_SQL
+from markreg.plans.register import REBASED_NUMBERS_SQL, WITHDRAWN_NUMBERS_SQL
 from markreg.sinks.catalog import TABLE_NAME_SQL
 from markreg.sources.delimited import DELIMITED_ROWS_SQL
 from tests.conftest import as_bag, duck_rows, spark_rows
@@ -46,6 +48,9 @@ CASES = {
     "snapshot_differences": (jobs.snapshot_diff, changes.SNAPSHOT_DIFFERENCES_SQL),
     "unexplained_changes": (jobs.change_extract_audit, changes.UNEXPLAINED_CHANGES_SQL),
     "withdrawn_numbers": (jobs.withdraw_extracts, WITHDRAWN_NUMBERS_SQL),
+    "content_differences": (jobs.content_reconciliation, CONTENT_DIFFERENCES_SQL),
+    "counts_per_file": (jobs.country_counts_upkeep, COUNTS_PER_FILE_SQL),
+    "rebased_numbers": (lambda *a: jobs.rebase_register(*a).select("registration_number", "extracted_at"), REBASED_NUMBERS_SQL),
     "failed_deltas": (jobs.delta_validate, validation.FAILED_DELTAS_SQL),
 }
 
