@@ -42,18 +42,19 @@ def format_chats(turns: DataFrame) -> DataFrame:
     )
     ordered = whole.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
 
-    def merged(blocks: Column, turn: Column) -> Column:
-        last = F.try_element_at(blocks, F.lit(-1))
-        text = F.array(turn["text"])
-        longer = F.struct(turn["role"].alias("role"), F.concat(last["texts"], text).alias("texts"))
-        own = F.struct(turn["role"].alias("role"), text.alias("texts"))
-        return F.when(
-            last["role"] == turn["role"],
-            F.concat(F.slice(blocks, 1, F.size(blocks) - 1), F.array(longer)),
-        ).otherwise(F.concat(blocks, F.array(own)))
-
-    no_blocks = F.array().cast("array<struct<role:string,texts:array<string>>>")
-    blocks = F.aggregate("turns", no_blocks, merged)
+    # Where the role changes a block starts; it takes all turns up to the next one.
+    firsts = F.filter(
+        F.sequence(F.lit(0), F.size("turns") - 1),
+        lambda at: (at == 0) | (F.get("turns", at)["role"] != F.get("turns", at - 1)["role"]),
+    )
+    marked = ordered.withColumn("firsts", firsts)
+
+    def block(first: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("firsts", number + 1), F.size("turns"))
+        texts = F.slice("turns", first + 1, end - first)["text"]
+        return F.struct(F.get("turns", first)["role"].alias("role"), texts.alias("texts"))
+
+    blocks = F.transform("firsts", block)
 
     def segment(text: Column, loss: Column) -> Column:
         return F.struct(text.alias("text"), loss.alias("loss"))
@@ -70,7 +71,7 @@ def format_chats(turns: DataFrame) -> DataFrame:
         )
         return F.concat(F.flatten(texts), F.array(segment(F.lit(END + "\n"), never)))
 
-    cut = ordered.select("conv_id", F.flatten(F.transform(blocks, segments)).alias("segments"))
+    cut = marked.select("conv_id", F.flatten(F.transform(blocks, segments)).alias("segments"))
     return cut.select("conv_id", F.array_join("segments.text", "").alias("formatted"), "segments")
 
 

@@ -31,6 +31,12 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def scaled(vectors: np.ndarray, like: np.ndarray | None = None) -> np.ndarray:
+    """`vectors` divided by a power of two that brings those of `like` near 1, so that no square overflows."""
+    largest = np.abs(vectors if like is None else like).max()
+    return np.ldexp(vectors, -int(np.frexp(largest)[1]))
+
+
 def build_index(spark: SparkSession, vectors: DataFrame, copies: int) -> DataFrame:
     """One row per shard of `vectors` (`vec_id`, `embedding`): its vectors, their ids and their graph.
 
@@ -55,7 +61,7 @@ def build_index(spark: SparkSession, vectors: DataFrame, copies: int) -> DataFra
 
     def build(table: pa.Table) -> pa.Table:
         whole = np.array(table["embedding"].combine_chunks().flatten()).reshape(table.num_rows, -1)
-        graph, start = build_graph(whole.astype(np.float32))
+        graph, start = build_graph(scaled(whole))
         return pa.table(
             {
                 "width": table["width"][:1],
@@ -117,20 +123,23 @@ def search(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
 def _nearest_of_shard(shard: dict, block: pa.Table, k: int) -> Iterator[tuple[int, int, float]]:
     """The best `k` finds of one shard for each query of a block."""
     whole = np.frombuffer(shard["vectors"]).reshape(-1, shard["width"])
-    vectors = whole.astype(np.float32)
+    vectors = scaled(whole)
     graph = np.frombuffer(shard["graph"], dtype=np.int32).reshape(len(whole), -1)
     targets = np.array(block["embedding"].combine_chunks().flatten()).reshape(block.num_rows, -1)
     query_ids = block["query_id"].to_pylist()
     width = min(max(SEARCH_BEAM, 2 * k), len(whole))
     for cut in range(0, len(targets), SEARCHED_AT_ONCE):
         some = targets[cut : cut + SEARCHED_AT_ONCE]
-        ids, _ = beam_search(vectors, graph, shard["start"], some.astype(np.float32), width)
+        ids, _ = beam_search(vectors, graph, shard["start"], scaled(some, whole), width)
         for query_id, target, near in zip(query_ids[cut:], some, ids):
             near = near[near >= 0]
-            exact = np.sqrt(((whole[near] - target) ** 2).sum(axis=1))
+            size = np.abs(whole[near] - target).max() or 1.0
+            exact = size * np.sqrt((((whole[near] - target) / size) ** 2).sum(axis=1))
+            # All that are as near as the last one wanted, so that ids decide between them.
+            enough = np.partition(exact, k)[k] if len(exact) > k else np.inf
             finds = [
                 (score, vec_id)
-                for at in np.argsort(exact, kind="stable")[: k + 1]
+                for at in np.flatnonzero(exact <= enough)
                 for score, vec_id in ((float(exact[at]), vec_id) for vec_id in shard["vec_ids"][near[at]])
                 if vec_id != query_id
             ]

@@ -20,6 +20,8 @@ from markreg.session import checkpointed
 HISTOGRAM_ROWS = 65_536
 # Share of a shard's bytes by which a cut may miss its median.
 TOLERANCE = 0.001
+# Share of a shard's bytes up to which a group of equal texts stays whole.
+WHOLE_GROUP = 0.02
 
 
 @dataclass(frozen=True)
@@ -122,7 +124,8 @@ def _medians(spark: SparkSession, rows: DataFrame, cuts: list[Cut], tolerance: f
             if size <= tolerance:
                 settled.append(replace(cut, share=float(left > size / 2)))
             elif low == high:
-                settled.append(replace(cut, share=left / size))
+                whole = size <= tolerance / TOLERANCE * WHOLE_GROUP
+                settled.append(replace(cut, share=float(left > size / 2) if whole else left / size))
             else:
                 still.append(cut)
         cuts = still

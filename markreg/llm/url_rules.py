@@ -95,9 +95,10 @@ def _open_rules(ranged: DataFrame, known: DataFrame) -> dict[int, list[tuple[str
     many as rules nest, for each range.
     """
     heads = ranged.groupBy("range").agg(F.min("key").alias("head"))
-    prefixes = heads.select(
-        "range", F.explode(F.transform(F.sequence(F.lit(1), F.length("head")), lambda n: F.left("head", n))).alias("key")
-    )
+    # Only lengths that rules have, however long the address is.
+    lengths = F.lit(known.agg(F.collect_set(F.length("key"))).first()[0]).cast("array<int>")
+    own = F.filter(lengths, lambda n: n <= F.length("head"))
+    prefixes = heads.select("range", F.explode(F.transform(own, lambda n: F.left("head", n))).alias("key"))
     stacks: dict[int, list[tuple[str, str, str]]] = {}
     for row in prefixes.join(known, "key").collect():
         stacks.setdefault(row["range"], []).append((row["key"], row["rule"], row["verdict"]))

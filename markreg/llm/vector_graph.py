@@ -3,7 +3,9 @@
 Vectors are added in batches.  A beam search over the graph so far proposes
 neighbours for each new vector; pruning keeps a proposed neighbour only if
 no nearer kept one is much closer to it, so edges point in different
-directions.  Every kept edge is offered to its other end too.
+directions.  Every kept edge is offered to its other end too.  Two more edges
+lead to the vertices before and after it along one random direction, so every
+vertex can be reached, and so can all members of a group that lies far away.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ def beam_search(
     """
     count = len(targets)
     ids = np.full((count, width), -1)
-    far = np.full((count, width), np.inf, dtype=np.float32)
+    far = np.full((count, width), np.inf)
     followed = np.ones((count, width), dtype=bool)
     ids[:, 0], followed[:, 0] = start, False
     far[:, 0] = squared_distances(vectors, ids[:, :1], targets)[:, 0]
@@ -68,15 +70,16 @@ def beam_search(
     return ids, far
 
 
-def pruned(vectors: np.ndarray, ids: np.ndarray, far: np.ndarray) -> np.ndarray:
-    """At most `DEGREE` diverse neighbours per row of candidates; -1 fills the rest.
+def pruned(vectors: np.ndarray, own: np.ndarray, ids: np.ndarray, far: np.ndarray) -> np.ndarray:
+    """At most `DEGREE` diverse neighbours for each vertex of `own`; -1 fills the rest.
 
-    `ids` and `far` hold the candidates and their squared distances, infinite
-    where there is none.
+    `ids` and `far` hold each vertex's candidates and their squared distances
+    from it, infinite where there is none.
     """
     order = np.argsort(far, axis=1, kind="stable")
     ids, far = np.take_along_axis(ids, order, 1), np.take_along_axis(far, order, 1)
-    points = vectors[ids]
+    # Seen from the vertex itself, so that tiny distances are not lost in large coordinates.
+    points = vectors[ids] - vectors[own][:, None]
     norms = np.einsum("bnd,bnd->bn", points, points)
     between = norms[:, :, None] + norms[:, None] - 2 * points @ points.transpose(0, 2, 1)
     between *= RELAXATION**2
@@ -95,9 +98,9 @@ def pruned(vectors: np.ndarray, ids: np.ndarray, far: np.ndarray) -> np.ndarray:
 
 
 def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, int]:
-    """Edges (one row of `DEGREE` vertices each, unused places hold the vertex itself) and the start vertex.
+    """Edges (one row of `DEGREE` + 2 vertices each, unused places hold the vertex itself) and the start vertex.
 
-    `vectors` are distinct float32 rows.
+    `vectors` are distinct rows.
     """
     count = len(vectors)
     start = int(((vectors - vectors.mean(axis=0)) ** 2).sum(axis=1).argmin())
@@ -109,10 +112,13 @@ def build_graph(vectors: np.ndarray) -> tuple[np.ndarray, int]:
         batch = order[done : done + min(BATCH, done // 4 + 1)]
         done += len(batch)
         ids, far = beam_search(vectors, graph, start, vectors[batch], min(BUILD_BEAM, count))
-        edges = pruned(vectors, ids, far)
+        edges = pruned(vectors, batch, ids, far)
         graph[batch] = np.where(edges < 0, batch[:, None], edges)
         _offer_back(vectors, graph, batch, edges)
-    return graph.astype(np.int32), start
+    line = np.argsort(vectors @ np.random.default_rng(1).normal(size=vectors.shape[1]), kind="stable")
+    beside = np.empty((count, 2), dtype=graph.dtype)
+    beside[line] = np.stack((np.roll(line, 1), np.roll(line, -1)), axis=1)
+    return np.concatenate((graph, beside), axis=1).astype(np.int32), start
 
 
 def _offer_back(vectors: np.ndarray, graph: np.ndarray, batch: np.ndarray, edges: np.ndarray) -> None:
@@ -132,5 +138,5 @@ def _offer_back(vectors: np.ndarray, graph: np.ndarray, batch: np.ndarray, edges
         candidates = np.concatenate((graph[some], offered[cut : cut + PRUNED_AT_ONCE]), axis=1)
         far = squared_distances(vectors, candidates, vectors[some])
         far[candidates == some[:, None]] = np.inf
-        kept = pruned(vectors, candidates, far)
+        kept = pruned(vectors, some, candidates, far)
         graph[some] = np.where(kept < 0, some[:, None], kept)

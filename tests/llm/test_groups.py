@@ -108,6 +108,46 @@ def test_neighbours_reach_the_exact_ones(spark):
     assert set(found) == set(range(0, 1540, 20))
 
 
+def _nearest(spark, vectors, k, asked):
+    table = spark.createDataFrame(list(enumerate(v.tolist() for v in vectors)), "vec_id long, embedding array<double>")
+    found = defaultdict(list)
+    index = neighbours.build_index(spark, table, copies=k + 1)
+    for r in neighbours.search(index, table.filter(F.col("vec_id").isin(asked)), k).orderBy("rank").collect():
+        found[r.query_id].append(r.vec_id)
+    return found
+
+
+def _recall(vectors, found, k):
+    hits = 0
+    for q, ids in found.items():
+        distance = np.sqrt(((vectors - vectors[q]) ** 2).sum(axis=1))
+        distance[q] = np.inf
+        hits += (distance[ids] <= np.sort(distance)[k - 1]).sum()
+    return hits / (k * len(found))
+
+
+def test_neighbours_among_near_identical_vectors_over_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VECTORS", 1000)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 20)
+    rng = np.random.default_rng(9)
+    centres = np.repeat(rng.normal(size=(8, 24)), [100, 500, 300, 200, 400, 500, 100, 400], axis=0)
+    vectors = centres + 1e-4 * rng.normal(size=centres.shape)
+    asked = list(range(0, len(vectors), 40))
+    for scale in (1.0, 1e20, 1e-25):
+        found = _nearest(spark, vectors * scale, 10, asked)
+        assert set(found) == set(asked) and _recall(vectors, found, 10) >= 0.9
+
+
+def test_neighbours_of_few_and_of_equally_distant_vectors(spark):
+    rng = np.random.default_rng(10)
+    for count in range(2, 12):
+        vectors = rng.normal(size=(count, 3)) ** 5
+        found = _nearest(spark, vectors, 10, [0, 1])
+        assert all(sorted(found[q]) == [i for i in range(count) if i != q] for q in (0, 1))
+    corners = np.concatenate((np.full((1, 64), 1e-9), np.eye(64)))
+    assert _nearest(spark, corners, 10, [0])[0] == list(range(1, 11))
+
+
 def test_shards_are_even_and_keep_small_groups_together(spark):
     rng = random.Random(8)
     texts = [None, "", *("é" * rng.randint(1, 300) + str(i) for i in range(2000)), *["copy"] * 3, *["hot" * 60] * 900]
@@ -125,6 +165,32 @@ def test_shards_are_even_and_keep_small_groups_together(spark):
     assert shards.split_evenly(spark, docs.limit(0), [F.col("doc_id")], 4).count() == 0
 
 
+def test_small_groups_of_copies_stay_whole(spark):
+    rng = random.Random(11)
+    texts = ["x" * rng.randint(50, 400) + str(i % 1500) for i in range(1500)] * 4
+    placed = shards.split_evenly(spark, _docs(spark, texts), [F.octet_length("text"), F.crc32("text")], 16)
+    groups = placed.groupBy(F.col("doc_id") % 1500).agg(F.count_distinct("shard").alias("n")).filter("n > 1")
+    sizes = [r[1] for r in placed.groupBy("shard").agg(F.sum("size")).collect()]
+    assert groups.count() == 0 and max(sizes) < 1.05 * min(sizes)
+
+
+def test_rules_match_trying_each_one(spark):
+    rng = random.Random(12)
+    hosts = [".".join(rng.choices(["a", "b", "org", "x-y"], k=n)) for n in (1, 2, 2, 3, 3, 4)]
+    paths = ["".join(rng.choices(["/", "a", "b/"], k=n)) for n in range(1, 8)]
+    rules = {(rng.choice(hosts), "/" + rng.choice(paths)): rng.choice(["allow", "block"]) for _ in range(25)}
+    urls = [f"x://{rng.choice(hosts)}/{rng.choice(paths)}{rng.choice(paths)}" for _ in range(300)] + ["x://org/" + "a" * 60_000]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string").repartition(7)
+    table = spark.createDataFrame([(*rule, verdict) for rule, verdict in rules.items()], "host string, path string, verdict string")
+    for row in judge_urls(spark, pages, table).collect():
+        fit = [
+            (len(h + p), h.count("."), h + p, v)
+            for (h, p), v in rules.items()
+            if f".{row.host}".endswith(f".{h}") and row.path.startswith(p)
+        ]
+        assert (row.rule, row.verdict) == (max(fit)[2:] if fit else (None, "allow"))
+
+
 def test_the_longest_rule_decides(spark):
     urls = {
         "http://A.Example.org/es/1?q": ("a.example.org", "/es/1", "example.org/es/", "block"),
@@ -158,3 +224,7 @@ def test_formatted_chats_read_back_exactly(spark):
         assert got[conv].turns_sha256 == hashlib.sha256(whole.encode()).hexdigest()
         assert got[conv].loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
     assert chat.chat_digests(chat.format_chats(table.limit(0))).count() == 0
+    # Made-up turns again: one very long conversation, in time that grows with its length only.
+    turn = F.col("id").cast("int")
+    long = spark.range(20_000).select(F.lit(1).alias("conv_id"), turn.alias("turn"), F.when(turn % 3 == 0, "user").otherwise("assistant").alias("role"), F.lit("hi").alias("text"))
+    assert chat.chat_digests(chat.format_chats(long)).first().n_turns == 20_000
