@@ -28,7 +28,6 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from markreg.session import checkpointed
 
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # ASCII letters in lower case, digits and all bytes of other characters; blanks for the rest.
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 # Bytes of a text that are split at a time.
@@ -48,17 +47,38 @@ SHARD_SCHEMA = (
 )
 
 
-def term_counts(text: bytes | None) -> Counter[bytes]:
-    """How often each term occurs in a whole text."""
-    data, counts, at = (text or b"").translate(TERM_BYTES), Counter(), 0
+def _terms(text: bytes | None) -> Iterator[list[bytes]]:
+    """All terms of a whole text, in lists of bounded size."""
+    data, at = (text or b"").translate(TERM_BYTES), 0
     while at < len(data):
         end = data.find(b" ", at + TEXT_BYTES)
         end = len(data) if end < 0 else end
-        counts.update(data[at:end].split())
+        yield data[at:end].split()
         at = end
+
+
+def term_counts(text: bytes | None) -> Counter[bytes]:
+    """How often each term occurs in a whole text."""
+    counts = Counter()
+    for terms in _terms(text):
+        counts.update(terms)
     return counts
 
 
+def _totals(texts: DataFrame) -> tuple[int, int]:
+    """The number of documents with a term, and of all terms with repeats."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = [sum(map(len, _terms(text.as_py()))) for text in batch["text"]]
+            found = {"documents": [sum(map(bool, lengths))], "length": [sum(lengths)]}
+            yield pa.RecordBatch.from_pydict(found)
+
+    counted = texts.select("text").mapInArrow(run, "documents long, length long")
+    documents, length = counted.agg(F.sum("documents"), F.sum("length")).first()
+    return documents or 0, length or 0
+
+
 @dataclass(frozen=True)
 class Index:
     """`shards` as a table, the number of documents with a term, and of all terms with repeats."""
@@ -102,11 +122,11 @@ def build_index(spark: SparkSession, docs: DataFrame) -> Index:
 
     Terms are runs of letters and digits, with A-Z in lower case; other
     characters beyond ASCII count as letters.  NULL and termless texts are
-    left out.  A row without an id counts in the statistics but can't be
-    found; repeated rows are documents of their own.
+    left out, and so are rows without an id; repeated rows are documents of
+    their own.
     """
-    length = F.regexp_count("text", F.lit(TERM))
-    documents, total = docs.select(length.alias("n")).filter("n > 0").agg(F.count(F.lit(1)), F.sum("n")).first()
+    texts = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+    documents, total = _totals(texts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, norms, counts, pairs = [], [], [], 0
@@ -124,8 +144,7 @@ def build_index(spark: SparkSession, docs: DataFrame) -> Index:
         if ids:
             yield _shard(ids, norms, counts)
 
-    texts = docs.filter(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    return Index(checkpointed(spark, texts.mapInArrow(run, SHARD_SCHEMA)), documents, total or 0)
+    return Index(checkpointed(spark, texts.mapInArrow(run, SHARD_SCHEMA)), documents, total)
 
 
 class Shard:
