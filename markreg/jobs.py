@@ -19,10 +19,11 @@ from markreg.layout import COUNTRY_KEY, REGISTER_COLUMNS, TARGET_COLUMNS, TEXT_B
 from markreg.operators import changes as change_ops
 from markreg.operators import counts, countries, distribution, duplicates, filters, holders, manifest
 from markreg.operators import preview as previews
-from markreg.operators import profiles, related, typed, validation
+from markreg.operators import profiles, related, samples, typed, validation
 from markreg.operators.joins import small_side
 from markreg.plans import changes as change_plans
 from markreg.plans import country_counts, loads, monthly
+from markreg.plans import frequent_holders as holder_summaries
 from markreg.plans import reconcile
 from markreg.plans import register as registers
 from markreg.session import is_folder, run_dir, run_name
@@ -43,6 +44,10 @@ NAMED_FILES_DATE = "2024-12-01"
 EXPIRY_PERIOD = ("2025-01-01", "2025-12-31")
 # Instants that the snapshot and the next one stand for.
 AUDIT_PERIOD = ("2024-11-01", "2024-12-01")
+# First and last month of the frequent holders' report.
+SUMMARY_MONTHS = ("2024-12", "2025-02")
+# Registrations per country that are drawn for review.
+REVIEWED_PER_COUNTRY = 10
 # Rows the limited insert loads.
 INSERT_LIMIT = 1000
 
@@ -412,6 +417,13 @@ def country_counts_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     return country_counts.counts_per_file(spark, name)
 
 
+def frequent_holders(spark: SparkSession, folder: str) -> DataFrame:
+    """The holders with the most change rows over three months, from a summary kept per change file."""
+    _, db = workspace(spark, "frequent_holders")
+    holder_summaries.summarize_files(spark, _deltas(spark, folder), f"{db}.holder_summaries")
+    return holder_summaries.frequent_holders(spark, f"{db}.holder_summaries", _manifest(spark, folder), *SUMMARY_MONTHS)
+
+
 # --- streams -----------------------------------------------------------------
 
 
@@ -445,6 +457,16 @@ def delta_stream_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- reports over the snapshot -----------------------------------------------
 
 
+def country_review_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten registrations per holder country to review by hand, the same ones on every run."""
+    return samples.sample_per_country(_trademarks(spark, folder), REVIEWED_PER_COUNTRY)
+
+
+def dangling_references(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations of the next snapshot that refer to registrations it no longer holds."""
+    return related.dangling_references(read_table(spark, folder, "trademarks_next"), _trademarks(spark, folder))
+
+
 def project_for_insert(spark: SparkSession, folder: str) -> DataFrame:
     """Every snapshot row with the country code moved last, as a positional insert needs it."""
     return tables.in_target_order(_trademarks(spark, folder))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markreg.functions.columns import all_digits, without_edge_space
 from markreg.operators.components import connected_components
 from markreg.session import checkpointed
 
@@ -81,3 +82,35 @@ SELECT DISTINCT registration_number, related_number FROM (
   FROM trademarks)
 WHERE regexp_full_match(related_number, '[0-9]+') AND related_number <> registration_number
 """
+
+
+def dangling_references(current: DataFrame, before: DataFrame) -> DataFrame:
+    """References of `current` to numbers that it doesn't hold, and whether the snapshot `before` held them.
+
+    'initial' references come from the initial registration's number,
+    'related' ones from the list of related registrations.  Items that are
+    no plain number are left out; repeated references count once.
+    """
+    columns = {"initial": "initial_registration_number", "related": "legally_related_registrations"}
+    named = F.array(*(F.struct(F.lit(kind).alias("reference"), F.col(c).alias("value")) for kind, c in columns.items()))
+    listed = current.select(NUMBER, F.explode(named).alias("r")).select(NUMBER, "r.*").filter("value IS NOT NULL")
+    item = F.explode(F.transform(F.split("value", ","), without_edge_space)).alias("missing_number")
+    found = listed.select(NUMBER, "reference", item).filter(all_digits("missing_number")).distinct()
+    held = current.select(F.col(NUMBER).alias("missing_number")).distinct()
+    known = before.select(F.col(NUMBER).alias("missing_number")).distinct().withColumn("known", F.lit(True))
+    was = F.coalesce("known", F.lit(False)).alias("was_registered")
+    missing = found.join(held, "missing_number", "left_anti").join(known, "missing_number", "left")
+    return missing.select(NUMBER, "reference", "missing_number", was)
+
+
+# References to numbers that the newer snapshot lacks.
+DANGLING_REFERENCES_SQL = """
+WITH r AS (
+  SELECT registration_number, 'initial' AS reference, unnest(string_split(initial_registration_number, ',')) AS item
+  FROM trademarks_next
+  UNION ALL
+  SELECT registration_number, 'related', unnest(string_split(legally_related_registrations, ',')) FROM trademarks_next),
+m AS (SELECT DISTINCT registration_number, reference, trim(item) AS missing_number FROM r)
+SELECT *, missing_number IN (SELECT registration_number FROM trademarks) AS was_registered FROM m
+WHERE regexp_full_match(missing_number, '[0-9]+') AND missing_number NOT IN (SELECT registration_number FROM trademarks_next)
+"""

@@ -5,10 +5,14 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
 from markreg import jobs
 from markreg.layout import COUNTRY_KEY, DATE_COLUMNS, FLAG_COLUMNS, PREVIEW_COLUMNS, REGISTER_COLUMNS, TARGET_COLUMNS
+from markreg.plans import frequent_holders as summaries
 from tests import brute
 from tests.conftest import spark_rows
+from tests.test_sinks import _database
 
 
 def test_csv_scan_matches_python_csv(spark, folder):
@@ -436,3 +440,26 @@ def test_related_groups_order_numbers_by_value(spark):
     assert got["10"] == got["9"] == got["0009"] == ("0009", 3)
     assert got["123456789012345678901234"] == ("99999999999999999999", 3)
     assert len(got) == 41 + 3 + 3
+
+
+def test_frequent_holders_stay_within_their_bounds(spark, folder):
+    months = {m["file_name"] for m in brute.rows(folder, "extract_manifest") if "2024-12" <= m["extract_date"][:7] <= "2025-02"}
+    rows = [r for r in brute.rows(folder, "trademark_deltas") if r["extract_file"] in months]
+    counts = Counter(k for r in rows if (k := brute.holder_key(r["right_holder_name"])))
+    total = sum(counts.values())
+    got = dict(spark_rows(jobs.frequent_holders(spark, folder)))
+    assert {k for k, n in counts.items() if n >= 0.005 * total} <= set(got)
+    assert all(counts[k] >= 0.004 * total and abs(n - counts[k]) <= 0.001 * total for k, n in got.items())
+
+
+def test_summaries_of_many_rows_are_small_and_kept(spark):
+    db = _database(spark)
+    rows = spark.range(60_000).select(
+        F.concat(F.lit("f"), F.col("id") % 3).alias("extract_file"),
+        F.when(F.col("id") % 100 < 2, " Big  one").otherwise(F.concat(F.lit("h"), F.col("id") % 29_989)).alias("right_holder_name"),
+    )
+    for _ in range(2):
+        summaries.summarize_files(spark, rows, f"{db}.s")
+    assert spark.table(f"{db}.s").count() == 6
+    manifest = spark.createDataFrame([("f0", "2024-01-31"), ("f1", "2024-02-01"), ("f2", "2024-05-01")], "file_name string, extract_date string")
+    assert spark_rows(summaries.frequent_holders(spark, f"{db}.s", manifest, "2024-01", "2024-02")) == [("big one", 800)]

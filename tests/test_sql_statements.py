@@ -6,7 +6,7 @@ import pytest
 
 from markreg import jobs
 from markreg.operators import changes, counts, countries, duplicates, filters, holders, manifest, preview, related
-from markreg.operators import typed, validation
+from markreg.operators import samples, typed, validation
 from markreg.operators.distribution import SKEW_REPORT_SQL
 from markreg.plans.country_counts import COUNTS_PER_FILE_SQL
 from markreg.plans.reconcile import CONTENT_DIFFERENCES_SQL
@@ -51,6 +51,11 @@ CASES = {
     "content_differences": (jobs.content_reconciliation, CONTENT_DIFFERENCES_SQL),
     "counts_per_file": (jobs.country_counts_upkeep, COUNTS_PER_FILE_SQL),
     "rebased_numbers": (lambda *a: jobs.rebase_register(*a).select("registration_number", "extracted_at"), REBASED_NUMBERS_SQL),
+    "dangling_references": (jobs.dangling_references, related.DANGLING_REFERENCES_SQL),
+    "country_sample": (
+        lambda *a: jobs.country_review_sample(*a).select("registration_number", "right_holder_country_code"),
+        samples.COUNTRY_SAMPLE_SQL,
+    ),
     "failed_deltas": (jobs.delta_validate, validation.FAILED_DELTAS_SQL),
 }
 
