@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markreg.functions.columns import bounded_text
-from markreg.layout import COUNTRY_KEY, REGISTER_COLUMNS, TARGET_COLUMNS, TEXT_BOUND
+from markreg.layout import COUNTRY_KEY, REGISTER_COLUMNS, TEXT_BOUND
 from markreg.operators import changes as change_ops
 from markreg.operators import counts, countries, distribution, duplicates, filters, holders, manifest
 from markreg.operators import preview as previews
