@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markreg.functions.columns import bounded_text
-from markreg.layout import COUNTRY_KEY, REGISTER_COLUMNS, TEXT_BOUND
+from markreg.layout import COUNTRY_KEY, PREVIEW_COLUMNS, REGISTER_COLUMNS, TEXT_BOUND
 from markreg.operators import changes as change_ops
 from markreg.operators import counts, countries, distribution, duplicates, filters, holders, manifest
 from markreg.operators import preview as previews
 from markreg.operators import profiles, related, samples, typed, validation
+from markreg.operators.holder_groups import holder_groups as groups_of_holders
 from markreg.operators.joins import small_side
 from markreg.plans import changes as change_plans
 from markreg.plans import country_counts, loads, monthly
@@ -27,7 +28,7 @@ from markreg.plans import frequent_holders as holder_summaries
 from markreg.plans import reconcile
 from markreg.plans import register as registers
 from markreg.session import is_folder, run_dir, run_name
-from markreg.sinks import catalog, tables
+from markreg.sinks import catalog, clustered, csv_export as exports, tables
 from markreg.sources import headers
 from markreg.sources.csv_records import read_csv_lines
 from markreg.sources.delimited import read_delimited_lines
@@ -48,6 +49,8 @@ AUDIT_PERIOD = ("2024-11-01", "2024-12-01")
 SUMMARY_MONTHS = ("2024-12", "2025-02")
 # Registrations per country that are drawn for review.
 REVIEWED_PER_COUNTRY = 10
+# Registration period of the lookup of the largest holder, both days included.
+LOOKUP_PERIOD = ("2010-01-01", "2019-12-31")
 # Rows the limited insert loads.
 INSERT_LIMIT = 1000
 
@@ -262,6 +265,22 @@ def read_country_partition(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_partition(spark, table, PARTITION_PROBE)
 
 
+def csv_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The snapshot published as CSV files per country: each file's country and each record's text, read back."""
+    run, _ = workspace(spark, "csv_export")
+    exports.export_csv(spark, _trademarks(spark, folder), f"{run}/export")
+    return exports.read_export(spark, f"{run}/export").select(COUNTRY_KEY, exports.csv_record().alias("record"))
+
+
+def register_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The registrations of the holder with the most rows in one period, from a table laid out for such lookups."""
+    _, db = workspace(spark, "register_lookup")
+    register = _trademarks(spark, folder)
+    clustered.write_clustered(spark, register, f"{db}.register")
+    largest = holders.largest_holder(register)
+    return clustered.look_up(spark, f"{db}.register", largest, *LOOKUP_PERIOD).rows.select(*PREVIEW_COLUMNS)
+
+
 # --- whole loads -------------------------------------------------------------
 
 
@@ -606,6 +625,11 @@ def holder_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     return holders.holder_portfolio(_trademarks(spark, folder))
 
 
+def holder_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per registration: its right holder's smallest number and how many registrations that holder has."""
+    return groups_of_holders(spark, _trademarks(spark, folder))
+
+
 def holder_id_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Tax ids that appear with more than one holder."""
     return holders.holder_id_conflicts(_trademarks(spark, folder))

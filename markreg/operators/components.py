@@ -5,7 +5,7 @@ smallest node.  The large-star step links every larger neighbour of a node
 to the smallest node it knows; the small-star step does the same with the
 smaller neighbours.  Both are a minimum per node and a join back, so no
 neighbour list is ever gathered in one place and a node with very many
-links is split by adaptive execution.  The number of rounds grows with the
+links is split by adaptive execution (see `joins.with_group_values`).  The number of rounds grows with the
 square of the logarithm of the component size at most, long paths included,
 so there is no limit on it.
 """
@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from markreg.session import checkpointed
+from markreg.operators.joins import with_group_values
+from markreg.session import stored
 
 
 def _smallest_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.join(edges.groupBy("node").agg(F.min("other").alias("least")), "node")
+    return with_group_values(edges, ["node"], F.min("other").alias("least"))
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -38,10 +39,8 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     empty table gives an empty result.
     """
     a, b = (F.col(c) for c in edges.columns[:2])
-    stars = checkpointed(
-        spark,
-        edges.filter(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).distinct(),
-    )
+    links = edges.filter(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other"))
+    stars = stored(spark, links.distinct(), "components")
     state = _state(stars)
     while state[0]:
         both = stars.unionByName(stars.select(F.col("other").alias("node"), F.col("node").alias("other")))
@@ -58,7 +57,7 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
                 )
             ).alias("edge")
         ).select("edge.*")
-        stars = checkpointed(spark, small.filter(F.col("node") != F.col("other")).distinct())
+        stars = stored(spark, small.filter(F.col("node") != F.col("other")).distinct(), "components")
         before, state = state, _state(stars)
         if state == before:
             break

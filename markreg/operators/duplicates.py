@@ -37,12 +37,15 @@ def snapshot_dedup(df: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) ->
     two digests per task through the shuffle.  Deriving the flag from the distinct
     rows instead would run the all-column aggregation twice, since the two
     branches of the self-join do not share their exchange.  The flag joins
-    back on the number; a number with many versions is a skewed join key
-    that adaptive execution splits.
+    back on the number; it is grouped by the number's hash as well, so that
+    both sides are shuffled for the join and adaptive execution can split a
+    number with very many versions.
     """
     distinct_rows = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
     digests = df.select(NUMBER, row_fingerprint(columns).alias("_digest"))
-    flags = digests.groupBy(NUMBER).agg((F.min("_digest") != F.max("_digest")).alias("conflict"))
+    flags = digests.groupBy(NUMBER, F.xxhash64(NUMBER).alias("_hash")).agg(
+        (F.min("_digest") != F.max("_digest")).alias("conflict")
+    )
     return distinct_rows.join(flags, NUMBER).select(*columns, "copies", "conflict")
 
 

@@ -47,6 +47,13 @@ def top_holders(df: DataFrame, k: int = 10) -> DataFrame:
     return holder_marks(df).orderBy(F.col("marks").desc(), F.col("holder_key")).limit(k)
 
 
+def largest_holder(df: DataFrame) -> str:
+    """The holder key with the most rows, the smallest of equals; '' if no row has a holder."""
+    rows = with_holder_key(df.select(NAME)).groupBy("holder_key").count()
+    first = rows.orderBy(F.col("count").desc(), "holder_key").first()
+    return first.holder_key if first else ""
+
+
 def holder_portfolio(df: DataFrame) -> DataFrame:
     """Per holder: marks and the first and last registration date."""
     dated = with_holder_key(df.select(NAME, NUMBER, "registration_date")).withColumn(

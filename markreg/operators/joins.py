@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Most rows a side may have to be broadcast to every task.
@@ -17,3 +19,15 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def with_group_values(df: DataFrame, keys: Sequence[str], *values: Column) -> DataFrame:
+    """`df` with aggregates over all rows that share their `keys`; rows with a NULL key are left out.
+
+    Adaptive execution splits a hot key of a join only if both sides come
+    straight from a shuffle by the join keys.  An aggregate by the same keys
+    wouldn't, so it is grouped by their hash as well: the groups stay the same, and
+    its one row per group is shuffled once more.
+    """
+    groups = df.groupBy(*keys, F.xxhash64(*keys).alias("_hash")).agg(*values).drop("_hash")
+    return df.join(groups, list(keys))

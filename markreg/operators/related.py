@@ -8,11 +8,14 @@ every round joins and aggregates fixed-width longs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markreg.functions.columns import all_digits, without_edge_space
 from markreg.operators.components import connected_components
+from markreg.operators.joins import with_group_values
 from markreg.session import checkpointed
 
 NUMBER = "registration_number"
@@ -41,11 +44,13 @@ def numeric_order(c: Column | str) -> Column:
     return F.struct(F.length(stripped).alias("n"), stripped.alias("digits"), c.alias("text"))
 
 
-def related_groups(spark: SparkSession, pairs: DataFrame) -> DataFrame:
-    """Per number on any edge: group_id (numerically smallest number of its family) and group_size.
+def related_groups(
+    spark: SparkSession, pairs: DataFrame, order: Callable[[str], Column] = numeric_order
+) -> DataFrame:
+    """Per number on any edge: group_id (the first number of its family by `order`) and group_size.
 
-    Numbers are first given long ids that follow their numeric order: a
-    global sort by `numeric_order` (range-partitioned, no single task) and
+    Numbers are first given long ids that follow their order: a
+    global sort by `order` (range-partitioned, no single task) and
     `monotonically_increasing_id`, which rises with the sort order across
     partitions.  The ids are checkpointed, so a recomputation cannot renumber
     them, and every round then joins and aggregates fixed-width longs.
@@ -55,7 +60,7 @@ def related_groups(spark: SparkSession, pairs: DataFrame) -> DataFrame:
         spark,
         named.select(F.explode(F.array("src", "dst")).alias("number"))
         .distinct()
-        .orderBy(numeric_order("number"))
+        .orderBy(order("number"))
         .withColumn("id", F.monotonically_increasing_id()),
     )
     edges = (
@@ -64,9 +69,8 @@ def related_groups(spark: SparkSession, pairs: DataFrame) -> DataFrame:
         .select("src_id", "dst_id")
     )
     labels = checkpointed(spark, connected_components(spark, edges).withColumnRenamed("component", "label"))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (
-        labels.join(sizes, "label")
+        with_group_values(labels, ["label"], F.count(F.lit(1)).alias("group_size"))
         .join(ids.select(F.col("id").alias("node"), F.col("number").alias(NUMBER)), "node")
         .join(ids.select(F.col("id").alias("label"), F.col("number").alias("group_id")), "label")
         .select(NUMBER, "group_id", "group_size")

@@ -103,3 +103,15 @@ def checkpointed(spark: SparkSession, df):
     """
     shared_dir(spark)
     return df.checkpoint(eager=True)
+
+
+def stored(spark: SparkSession, df, job: str):
+    """`df` written to a new shared folder and read back, for steps that repeat.
+
+    Like a checkpoint, but Spark knows its real size.  A checkpoint keeps the
+    estimate of the plan before it, and joins multiply estimates, so over many
+    rounds the figure alone fills the memory.
+    """
+    folder = run_dir(spark, job)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -47,6 +47,11 @@ def _folder_value(value: Column) -> Column:
     return F.concat(F.lit(DIGEST_PREFIX), F.sha2(value, 256))
 
 
+def folder_value(value: Column) -> Column:
+    """The value as a folder name can hold it: itself, or a digest if it is too long."""
+    return F.when(_too_long(value), _folder_value(value)).otherwise(value)
+
+
 def with_folder_key(df: DataFrame, key: str = COUNTRY_KEY) -> DataFrame:
     """Rows with the key made safe as a folder name: data columns, overflow column, key last."""
     value = F.col(key)

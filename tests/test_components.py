@@ -1,12 +1,16 @@
 """Connected components and gapless numbers against plain Python."""
 
+import contextlib
 import random
 
 import pytest
 
 from markreg.operators.components import connected_components
+from markreg.operators.duplicates import snapshot_dedup
+from markreg.operators.joins import with_group_values
 from markreg.operators.numbering import number_in_groups, number_in_order
 from markreg.operators.related import related_groups
+from markreg.session import session_conf
 from pyspark.sql import functions as F
 
 
@@ -63,3 +67,29 @@ def test_numbers_in_order_over_several_ranges(spark):
     df = spark.range(5000).select((F.col("id") * 7919 % 5000).alias("v"))
     rows = number_in_order(spark, df, [F.col("v").desc()], "position").collect()
     assert all(r.position == 5000 - r.v for r in rows)
+
+
+def test_hot_keys_are_split_over_tasks(spark):
+    """A node with most of the edges, and a number with most of the rows, are each read by several tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    n = 200_000
+    key = F.when(F.col("id") % 10 > 0, 7).otherwise(F.col("id"))
+    edges = spark.range(0, n, 1, 20).select(key.alias("node"), F.col("id").alias("other"))
+    rows = edges.select(F.col("node").cast("string").alias("registration_number"), F.col("other").cast("string"))
+    joined = {
+        "components": with_group_values(edges, ["node"], F.min("other").alias("least")),
+        "duplicates": snapshot_dedup(rows, rows.columns),
+    }
+    with contextlib.ExitStack() as stack:
+        for name, value in settings.items():
+            stack.enter_context(session_conf(spark, name, value))
+        for name, df in joined.items():
+            assert len(df.collect()) == n
+            assert "skew=true" in df._jdf.queryExecution().executedPlan().toString(), name

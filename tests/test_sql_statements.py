@@ -12,6 +12,8 @@ from markreg.plans.country_counts import COUNTS_PER_FILE_SQL
 from markreg.plans.reconcile import CONTENT_DIFFERENCES_SQL
 from markreg.plans.register import REBASED_NUMBERS_SQL, WITHDRAWN_NUMBERS_SQL
 from markreg.sinks.catalog import TABLE_NAME_SQL
+from markreg.sinks.clustered import LARGEST_HOLDER_SQL
+from markreg.sinks.csv_export import CSV_RECORDS_SQL
 from markreg.sources.delimited import DELIMITED_ROWS_SQL
 from tests.conftest import as_bag, duck_rows, spark_rows
 
@@ -56,6 +58,8 @@ CASES = {
         lambda *a: jobs.country_review_sample(*a).select("registration_number", "right_holder_country_code"),
         samples.COUNTRY_SAMPLE_SQL,
     ),
+    "largest_holder": (jobs.register_lookup, LARGEST_HOLDER_SQL),
+    "csv_records": (jobs.csv_export, CSV_RECORDS_SQL),
     "failed_deltas": (jobs.delta_validate, validation.FAILED_DELTAS_SQL),
 }
 
