@@ -28,7 +28,7 @@ from markreg.plans import frequent_holders as holder_summaries
 from markreg.plans import reconcile
 from markreg.plans import register as registers
 from markreg.session import is_folder, run_dir, run_name
-from markreg.sinks import catalog, clustered, csv_export as exports, tables
+from markreg.sinks import bucketed, catalog, clustered, csv_export as exports, tables
 from markreg.sources import headers
 from markreg.sources.csv_records import read_csv_lines
 from markreg.sources.delimited import read_delimited_lines
@@ -281,6 +281,16 @@ def register_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return clustered.look_up(spark, f"{db}.register", largest, *LOOKUP_PERIOD).rows.select(*PREVIEW_COLUMNS)
 
 
+def expiry_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Registrations whose protection ends on another day in the next snapshot, from snapshots stored by number."""
+    _, db = workspace(spark, "expiry_moves")
+    snapshots = {name: read_table(spark, folder, name) for name in ("trademarks", "trademarks_next")}
+    buckets = bucketed.fitting_buckets(max(snapshot.count() for snapshot in snapshots.values()))
+    for name, snapshot in snapshots.items():
+        bucketed.write_bucketed(snapshot, f"{db}.{name}", buckets)
+    return holders.expiry_moves(*(spark.table(f"{db}.{name}") for name in snapshots))
+
+
 # --- whole loads -------------------------------------------------------------
 
 

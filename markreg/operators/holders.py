@@ -116,6 +116,18 @@ def expiring_marks(df: DataFrame, first_day: str, last_day: str) -> DataFrame:
     )
 
 
+def expiry_moves(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Registrations in two snapshots whose protection ends on another day in the later one.
+
+    Per number: `old_expiry` and `new_expiry`, the latest real date among its
+    rows in each snapshot, NULL if none has one.  A later date is a renewal.
+    """
+    expiry = F.max(register_date("expiration_date"))
+    old = before.groupBy(NUMBER).agg(expiry.alias("old_expiry"))
+    new = after.groupBy(NUMBER).agg(expiry.alias("new_expiry"))
+    return old.join(new, NUMBER).filter(~F.col("old_expiry").eqNullSafe(F.col("new_expiry")))
+
+
 # Both date spellings of a text column, real dates only, as DuckDB reads them.
 def _date_sql(c: str) -> str:
     return (
@@ -138,3 +150,12 @@ EXPIRING_2025_SQL = (
     f"WHERE {_date_sql('expiration_date')} BETWEEN DATE '2025-01-01' AND DATE '2025-12-31' "
     "GROUP BY registration_number"
 )
+
+# Registrations whose latest expiry differs between the snapshot and the next one.
+EXPIRY_MOVES_SQL = f"""
+SELECT registration_number, old_expiry, new_expiry
+FROM (SELECT registration_number, max({_date_sql('expiration_date')}) AS old_expiry FROM trademarks GROUP BY 1)
+JOIN (SELECT registration_number, max({_date_sql('expiration_date')}) AS new_expiry FROM trademarks_next GROUP BY 1)
+USING (registration_number)
+WHERE old_expiry IS DISTINCT FROM new_expiry
+"""

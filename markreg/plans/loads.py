@@ -1,8 +1,9 @@
 """Whole loads: staging, publishing, the extract-transform-load flow and reloads.
 
-Every load reads its source lazily, writes once, and reads its reports
-from what it wrote, so the expensive parse of the source runs once per
-load and later steps start from columnar files in the shared folder.
+Every load reads its source lazily and writes it once to a staging table, so
+the expensive parse of the source runs once per load and later steps start
+from columnar files in the shared folder.  Rows are counted while they are
+staged, without a second scan.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from markreg.layout import COUNTRY_KEY, REGISTER_COLUMNS, TARGET_COLUMNS
-from markreg.operators.counts import present_count, top_keys
+from markreg.operators.counts import top_keys
+from markreg.operators.filters import key_present
 from markreg.operators.joins import small_side
 from markreg.operators.preview import preview
 from markreg.sinks.catalog import create_text_table, quote_name
@@ -53,16 +55,27 @@ class LoadReport:
     preview: list[tuple] = field(default_factory=list)
 
 
+@dataclass
+class Staged:
+    """Staged rows, and the counts taken while they were written: all rows, and those with a present key."""
+
+    rows: DataFrame
+    count: int
+    present: int
+
+
 @contextlib.contextmanager
-def staged(spark: SparkSession, df: DataFrame, name: str) -> Iterator[DataFrame]:
+def staged(spark: SparkSession, df: DataFrame, name: str, key: str = COUNTRY_KEY) -> Iterator[Staged]:
     """`df` written once to a staging table named after `name` and this run; dropped at the end.
 
     The name is new in every run, so what a killed run left behind does no harm.
     """
-    table = run_name(name)
-    df.write.mode("errorifexists").format("parquet").saveAsTable(table)
+    table, counts = run_name(name), Observation()
+    # Nothing is shuffled between the count and the write, so a task that runs twice counts once.
+    counted = df.observe(counts, F.count(F.lit(1)).alias("rows"), F.count_if(key_present(key)).alias("present"))
+    counted.write.mode("errorifexists").format("parquet").saveAsTable(table)
     try:
-        yield spark.table(table)
+        yield Staged(spark.table(table), counts.get["rows"], counts.get["present"])
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {quote_name(table)}")
 
@@ -84,8 +97,8 @@ def stage_and_insert(
     """
     lines = read_file_lines(spark, source) if isinstance(source, str) else source
     create_text_table(spark, target, REGISTER_COLUMNS)
-    with staged(spark, read_delimited_lines(lines), staging) as rows:
-        insert_limited(spark, rows, target, limit)
+    with staged(spark, read_delimited_lines(lines), staging) as extract:
+        insert_limited(spark, extract.rows, target, limit)
     count = spark.table(target).count()
     log.info("loaded %s: %d rows", target, count)
     return LoadReport(target=target, rows_written=count)
@@ -104,14 +117,15 @@ def publish_two_tables(
     most frequent present keys, a ten-row preview by registration number,
     and the files of the rows before and after they were dealt by key.
     """
-    with staged(spark, records, f"{plain}_staging") as rows:
+    with staged(spark, records, f"{plain}_staging", key) as extract:
+        rows = extract.rows
         append_table(rows, plain)
         files = table_files(spark, partitioned)
         append_partitioned(rows.select(*TARGET_COLUMNS), partitioned, key)
         report = LoadReport(
             target=partitioned,
-            rows_read=rows.count(),
-            present_rows=present_count(rows, key).first()[0],
+            rows_read=extract.count,
+            present_rows=extract.present,
             partitions_before=len(rows.inputFiles()),
             partitions_after=table_files(spark, partitioned) - files,
             top_countries=[tuple(r) for r in top_keys(rows, 5, key).collect()],
@@ -139,12 +153,11 @@ def load(spark: SparkSession, df: DataFrame, table: str, key: str = COUNTRY_KEY)
 
 def etl_flow(spark: SparkSession, lines: DataFrame, table: str, staging: str) -> LoadReport:
     """Extract the lines as CSV into a staging table, report on them, and load them; a further run appends."""
-    with staged(spark, read_csv_lines(lines), staging) as rows:
-        count = rows.count()
-        log.info("extracted %d records", count)
-        rows, top = transform(rows)
+    with staged(spark, read_csv_lines(lines), staging) as extract:
+        log.info("extracted %d records", extract.count)
+        rows, top = transform(extract.rows)
         written = load(spark, rows, table)
-    return LoadReport(target=table, rows_read=count, partitions_after=written, top_countries=top)
+    return LoadReport(target=table, rows_read=extract.count, partitions_after=written, top_countries=top)
 
 
 def load_files(spark: SparkSession, location: str, table: str, key: str = COUNTRY_KEY) -> int:

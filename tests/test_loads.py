@@ -102,6 +102,21 @@ def test_publish_and_flow_load_every_record(spark, folder):
     assert Counter(spark_rows(jobs.etl_flow(spark, folder))) == want
 
 
+def test_loads_count_rows_while_staging(spark, folder):
+    from markreg.plans import loads
+    from markreg.sources.csv_records import read_csv_lines
+
+    lines = spark.read.parquet(f"{folder}/trademark_lines.parquet")
+    records = brute.csv_register_rows(brute.rows(folder, "trademark_lines"))
+    present = sum(bool(r[REGISTER_COLUMNS.index(COUNTRY_KEY)]) for r in records)
+    for some, want in ((lines, (len(records), present)), (lines.limit(0), (0, 0))):
+        _, db = jobs.workspace(spark, "counted_load")
+        report = loads.publish_two_tables(spark, read_csv_lines(some), f"{db}.plain", f"{db}.by_country")
+        assert (report.rows_read, report.present_rows) == want
+        assert spark.table(f"{db}.plain").count() == want[0]
+        assert loads.etl_flow(spark, some, f"{db}.flow", f"{db}.flow_staging").rows_read == want[0]
+
+
 def test_incremental_load_takes_healthy_files_once(spark, folder):
     lines = brute.rows(folder, "trademark_lines")
     present = {r["file_name"] for r in lines}

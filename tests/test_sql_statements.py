@@ -44,6 +44,7 @@ CASES = {
     "exists_check": (jobs.exists_check, jobs.EXISTS_CHECK_SQL),
     "registrations_per_year": (jobs.registrations_per_year, holders.REGISTRATIONS_PER_YEAR_SQL),
     "expiring_2025": (jobs.expiring_marks, holders.EXPIRING_2025_SQL),
+    "expiry_moves": (jobs.expiry_moves, holders.EXPIRY_MOVES_SQL),
     "typed_register": (jobs.typed_register, typed.TYPED_REGISTER_SQL),
     "classify_changes": (jobs.snapshot_delta_classify, changes.CLASSIFY_CHANGES_SQL),
     "holder_country_moves": (jobs.holder_country_moves, changes.HOLDER_COUNTRY_MOVES_SQL),
