@@ -282,9 +282,10 @@ def register_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def expiry_moves(spark: SparkSession, folder: str) -> DataFrame:
-    """Registrations whose protection ends on another day in the next snapshot, from snapshots stored by number."""
+    """Registrations whose protection ends on another day in the next snapshot, from their dates stored by number."""
     _, db = workspace(spark, "expiry_moves")
-    snapshots = {name: read_table(spark, folder, name) for name in ("trademarks", "trademarks_next")}
+    dates = ("registration_number", "expiration_date")
+    snapshots = {name: read_table(spark, folder, name).select(*dates) for name in ("trademarks", "trademarks_next")}
     buckets = bucketed.fitting_buckets(max(snapshot.count() for snapshot in snapshots.values()))
     for name, snapshot in snapshots.items():
         bucketed.write_bucketed(snapshot, f"{db}.{name}", buckets)
