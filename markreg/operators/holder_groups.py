@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from markreg.functions.columns import holder_key
 from markreg.operators.joins import with_group_values
 from markreg.operators.related import NUMBER, related_groups
+from markreg.session import stored
 
 # Columns that name a holder on their own or, where there are several, together.
 EVIDENCE = (("right_holder_inn",), ("right_holder_ogrn",), ("right_holder_name", "right_holder_address"))
@@ -38,7 +39,8 @@ def holder_groups(spark: SparkSession, df: DataFrame) -> DataFrame:
     so a holder of very many registrations gives as many links, not pairs.  A
     number without a holder, or that matches no other, is a group of its own.
     """
-    least = with_group_values(holder_evidence(df), ["evidence"], F.min(NUMBER).alias("related_number"))
+    evidence = stored(spark, holder_evidence(df), "holder_evidence")
+    least = with_group_values(evidence, ["evidence"], F.min(NUMBER).alias("related_number"))
     links = least.filter(F.col(NUMBER) != F.col("related_number")).select(NUMBER, "related_number").distinct()
     groups = related_groups(spark, links, order=F.col)
     return (

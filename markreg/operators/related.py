@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from markreg.functions.columns import all_digits, without_edge_space
 from markreg.operators.components import connected_components
 from markreg.operators.joins import with_group_values
-from markreg.session import checkpointed
+from markreg.session import checkpointed, stored
 
 NUMBER = "registration_number"
 
@@ -55,7 +55,8 @@ def related_groups(
     partitions.  The ids are checkpointed, so a recomputation cannot renumber
     them, and every round then joins and aggregates fixed-width longs.
     """
-    named = pairs.select(F.col(NUMBER).alias("src"), F.col("related_number").alias("dst"))
+    # Read by the numbering and by the edges; finding the pairs may have taken a scan of the register.
+    named = stored(spark, pairs.select(F.col(NUMBER).alias("src"), F.col("related_number").alias("dst")), "related")
     ids = checkpointed(
         spark,
         named.select(F.explode(F.array("src", "dst")).alias("number"))
