@@ -442,8 +442,8 @@ def country_counts_upkeep(spark: SparkSession, folder: str) -> DataFrame:
     _, db = workspace(spark, "country_counts_upkeep")
     name, deltas = f"{db}.country_counts", _deltas(spark, folder)
     country_counts.start_counts(spark, _trademarks(spark, folder), name)
-    for (file,) in deltas.select("extract_file").distinct().orderBy("extract_file").collect():
-        country_counts.count_file(spark, deltas, file, name)
+    files = [file for (file,) in deltas.select("extract_file").distinct().collect()]
+    country_counts.count_files(spark, deltas, files, name)
     return country_counts.counts_per_file(spark, name)
 
 
