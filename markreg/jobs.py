@@ -37,6 +37,8 @@ from markreg.streaming import changes as streams
 
 # Country code whose partition the partition read returns.
 PARTITION_PROBE = "RU"
+# Bytes of the files that one batch of a stream takes together; each batch has fixed costs, however small.
+STREAM_BATCH = 256 << 20
 # Country codes whose presence the existence check tests.
 EXISTS_PROBES = ("RU", "ru", "XX", "ZZ", "")
 # Extract date of the files the named-file scan reads.
@@ -460,7 +462,7 @@ def frequent_holders(spark: SparkSession, folder: str) -> DataFrame:
 def _change_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The change rows as a file stream, whether the table is one file or a folder of files."""
     path = table_path(folder, "trademark_deltas")
-    reader = spark.readStream.schema(_deltas(spark, folder).schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(_deltas(spark, folder).schema).option("maxBytesPerTrigger", STREAM_BATCH)
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", "trademark_deltas.parquet").parquet(folder)
