@@ -80,3 +80,13 @@ def test_stream_job_reads_a_table_stored_as_a_folder(spark, folder):
     )
     got = {tuple(r) for r in jobs.delta_stream_monthly_counts(spark, copy).collect()}
     assert got == {tuple(r) for r in jobs.delta_stream_monthly_counts(spark, folder).collect()}
+
+
+def test_small_files_share_a_batch(spark, folder):
+    from markreg import jobs
+    from markreg.session import matching_paths, run_dir
+
+    copy = run_dir(spark, "small_files_test")
+    spark.read.parquet(f"{folder}/trademark_deltas.parquet").repartition(6).write.parquet(f"{copy}/trademark_deltas.parquet")
+    log_dir = jobs._run_twice(spark, streams.monthly_counts, copy, "small_files_test")
+    assert len(matching_paths(spark, f"{log_dir}/period=*/batch_id=[0-9]*")) == 1
