@@ -11,16 +11,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end of a value, and inner runs of it.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-_INNER_SPACE = r"(?U)\s+"
+# A run of Unicode white space.
+_SPACE = r"(?U)\s+"
 
 # Every Unicode white-space character, for trimming without a regular expression.
 WHITESPACE = "".join(chr(i) for i in range(0x110000) if chr(i).isspace())
 
 # Accepted date spellings: ISO year-month-day and day-first dotted.
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_DOTTED_DATE = r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}$"
+_ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_DOTTED_DATE = r"^[0-9]{2}\.[0-9]{2}\.(?!0000)[0-9]{4}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,7 +37,7 @@ def holder_key(c: Column | str) -> Column:
     White space is trimmed at both ends, inner runs become one space and the
     result is lower-cased; NULL and empty names give NULL.
     """
-    squeezed = F.regexp_replace(F.regexp_replace(_col(c), _EDGE_SPACE, ""), _INNER_SPACE, " ")
+    squeezed = F.trim(F.regexp_replace(_col(c), _SPACE, " "))
     return F.nullif(F.lower(squeezed), F.lit(""))
 
 
@@ -55,13 +54,14 @@ def normalized_code(c: Column | str) -> Column:
 def iso_date(c: Column | str) -> Column:
     """Date from `YYYY-MM-DD` text, NULL unless it is a real calendar date."""
     c = _col(c)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(_ISO_DATE), c.try_cast("date"))
 
 
 def dotted_date(c: Column | str) -> Column:
     """Date from `DD.MM.YYYY` text, NULL unless it is a real calendar date."""
     c = _col(c)
-    return F.when(c.rlike(_DOTTED_DATE), F.try_to_date(c, "dd.MM.yyyy"))
+    year, month, day = (F.substring(c, start, length) for start, length in ((7, 4), (4, 2), (1, 2)))
+    return F.when(c.rlike(_DOTTED_DATE), F.concat_ws("-", year, month, day).try_cast("date"))
 
 
 def register_date(c: Column | str) -> Column:

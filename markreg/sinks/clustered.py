@@ -46,13 +46,13 @@ def _holder_place(key: Column) -> Column:
 
 
 def _interleaved(a: Column, b: Column) -> Column:
-    """The bits of two whole numbers of `CURVE_BITS` bits, taken in turn."""
-    bits = [
-        F.shiftleft(F.shiftright(axis, bit).bitwiseAND(F.lit(1)), 2 * bit + offset)
-        for bit in range(CURVE_BITS)
-        for axis, offset in ((a, 1), (b, 0))
-    ]
-    return sum(bits[1:], bits[0])
+    """The bits of two whole numbers of `CURVE_BITS` bits, taken in turn.
+
+    A number's binary digits read in base 4 stand two bits apart.  Each
+    number is named once here, so its value is also worked out once per row.
+    """
+    spread_a, spread_b = (F.conv(F.bin(axis), 4, 10).cast("long") for axis in (a, b))
+    return spread_a * 2 + spread_b
 
 
 def _curve_place(df: DataFrame) -> Column:

@@ -62,6 +62,17 @@ def test_lookups_open_few_files_and_find_every_row(spark):
     assert clustered.look_up(spark, table, "nobody", "1900-01-01", "1900-12-31").rows.count() == 0
 
 
+def test_a_place_on_the_curve_reads_each_value_once(spark):
+    pairs = [(0, 0), (1, 0), (0, 1), (65535, 65535), (40961, 12345), (3, 65535)]
+    place = clustered._interleaved(F.col("a"), F.col("b"))
+    got = [tuple(r) for r in spark.createDataFrame(pairs, "a long, b long").select("a", "b", place).collect()]
+    turns = [(a, b, sum((a >> i & 1) << 2 * i + 1 | (b >> i & 1) << 2 * i for i in range(16))) for a, b in pairs]
+    assert got == turns
+    # Dates and names are costly to read, so neither may be read per bit.
+    dated = clustered._interleaved(F.length("a"), F.ascii("b"))
+    assert (str(dated).count("length"), str(dated).count("ascii")) == (1, 1)
+
+
 def test_an_unfinished_layout_is_refused_and_an_empty_one_works(spark):
     table = _table(spark)
     _register(spark, []).write.saveAsTable(table)
