@@ -30,8 +30,11 @@ from markreg.operators.changes import NUMBER, merge_latest
 from markreg.operators.joins import small_side
 from markreg.session import checkpointed, run_name
 
-# Buckets of a base table; many terabytes need thousands.
+# Fewest buckets of a base table, and the most rows of one, about: a task sorts a bucket in memory.
 REGISTER_BUCKETS = 32
+BUCKET_ROWS = 250_000
+# Share of a snapshot's rows from which the copies of one number are reduced before they are dealt.
+FREQUENT_SHARE = 0.01
 VALUES = (*(c for c in REGISTER_COLUMNS if c != NUMBER), "source")
 LOG_SCHEMA = "step long, entry string, name string, place string, since timestamp_ntz"
 
@@ -72,17 +75,47 @@ def _log(spark: SparkSession, table: str, step: int, entries: Iterable[tuple]) -
 
 
 def _write_base(rows: DataFrame, table: str, buckets: int) -> None:
-    bucketed = rows.repartition(buckets, NUMBER).write.format("parquet")
-    bucketed.bucketBy(buckets, NUMBER).sortBy(NUMBER).saveAsTable(table)
+    """Write rows that were dealt by number over as many partitions as there are `buckets`."""
+    rows.write.format("parquet").bucketBy(buckets, NUMBER).sortBy(NUMBER).saveAsTable(table)
+
+
+def _fitting_buckets(rows: int) -> int:
+    return max(REGISTER_BUCKETS, 1 << (rows // BUCKET_ROWS).bit_length())
+
+
+def _buckets(spark: SparkSession, base: str) -> int:
+    return int(spark.sql(f"DESCRIBE TABLE EXTENDED {base}").filter("col_name = 'Num Buckets'").first()[1])
 
 
 def _one_per_number(snapshot: DataFrame) -> DataFrame:
     return merge_latest(snapshot, snapshot.limit(0).withColumn("extracted_at", F.lit(None).cast("timestamp_ntz")))
 
 
-def create_register(spark: SparkSession, snapshot: DataFrame, table: str, buckets: int = REGISTER_BUCKETS) -> None:
-    """Write a snapshot as the base of a new register."""
-    _write_base(_one_per_number(snapshot), table, buckets)
+def _frequent_numbers(snapshot: DataFrame, rows: int) -> list[str]:
+    """The numbers, a hundred at most, that have more than `FREQUENT_SHARE` of a large snapshot's rows."""
+    if rows * FREQUENT_SHARE < BUCKET_ROWS / 10:
+        return []
+    likely = snapshot.stat.freqItems([NUMBER], FREQUENT_SHARE).first()[0]
+    counted = snapshot.filter(F.col(NUMBER).isin(likely)).groupBy(NUMBER).count()
+    return [row[0] for row in counted.filter(F.col("count") > rows * FREQUENT_SHARE).collect()]
+
+
+def _write_snapshot(snapshot: DataFrame, table: str, buckets: int | None) -> None:
+    """Write one row per number of a snapshot as a base; whole rows are shuffled once, and sorted by bucket only."""
+    rows = snapshot.count()
+    buckets = buckets or _fitting_buckets(rows)
+    snapshot = snapshot.select(*REGISTER_COLUMNS)
+    frequent = _frequent_numbers(snapshot, rows)
+    if frequent:
+        often = F.col(NUMBER).isin(frequent)
+        reduced = _one_per_number(snapshot.filter(often)).select(*REGISTER_COLUMNS)
+        snapshot = snapshot.filter(~often).unionByName(reduced)
+    _write_base(_one_per_number(snapshot.repartition(buckets, NUMBER)), table, buckets)
+
+
+def create_register(spark: SparkSession, snapshot: DataFrame, table: str, buckets: int | None = None) -> None:
+    """Write a snapshot as the base of a new register, in as many buckets as its rows need unless `buckets` says."""
+    _write_snapshot(snapshot, table, buckets)
     _log(spark, table, 1, [("base", None, table, None)])
 
 
@@ -126,7 +159,9 @@ def _merged(spark: SparkSession, table: str, state: State, files: dict[str, str]
     values = F.struct("extracted_at", *VALUES)
     base = spark.table(state.base).select(NUMBER, values.alias("old"))
     changes = _changes(spark, table, state, files).withColumn("source", F.lit("delta"))
-    newest = changes.groupBy(NUMBER).agg(F.max(values).alias("new"))
+    # Dealt like the base; other numbers of partitions would make Spark shuffle the whole base as well.
+    dealt = changes.repartition(_buckets(spark, state.base), NUMBER)
+    newest = dealt.groupBy(NUMBER).agg(F.max(values).alias("new"))
     stays = F.col("new").isNull() | F.coalesce(F.col("old.extracted_at") > F.col("new.extracted_at"), F.lit(False))
     row = F.when(stays, F.col("old")).otherwise(F.col("new"))
     both = base.join(newest, NUMBER, "full").select(NUMBER, row.alias("row"))
@@ -139,18 +174,19 @@ def read_register(spark: SparkSession, table: str) -> DataFrame:
     return _merged(spark, table, state, state.merged)
 
 
-def fold_register(spark: SparkSession, table: str, files: Iterable[str], buckets: int = REGISTER_BUCKETS) -> None:
+def fold_register(spark: SparkSession, table: str, files: Iterable[str], buckets: int | None = None) -> None:
     """Write a new base that holds the changes of some merged `files`, which can't be withdrawn after that."""
     state = register_state(spark, table)
     folded = {name: state.merged[name] for name in files}
     base = run_name(f"{table}_base")
-    _write_base(_merged(spark, table, state, folded), base, buckets)
+    buckets = buckets or _fitting_buckets(spark.table(state.base).count())
+    _write_base(_merged(spark, table, state, folded).repartition(buckets, NUMBER), base, buckets)
     kept = [("merged", name, load, None) for name, load in state.merged.items() if name not in folded]
     _log(spark, table, state.step + 1, [("base", None, base, state.since), *kept])
 
 
 def rebase_register(
-    spark: SparkSession, snapshot: DataFrame, instant: str, table: str, buckets: int = REGISTER_BUCKETS
+    spark: SparkSession, snapshot: DataFrame, instant: str, table: str, buckets: int | None = None
 ) -> DataFrame:
     """Make a full `snapshot`, which shows the register at `instant`, the new base.
 
@@ -160,7 +196,7 @@ def rebase_register(
     before = checkpointed(spark, read_register(spark, table).select(NUMBER))
     state = register_state(spark, table)
     base = run_name(f"{table}_base")
-    _write_base(_one_per_number(snapshot), base, buckets)
+    _write_snapshot(snapshot, base, buckets)
     kept = [("merged", name, load, None) for name, load in state.merged.items()]
     _log(spark, table, state.step + 1, [("base", None, base, datetime.fromisoformat(instant)), *kept])
     return before.join(read_register(spark, table).select(NUMBER), NUMBER, "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from markreg import jobs
 from markreg.layout import COUNTRY_KEY, REGISTER_COLUMNS
+from markreg.session import session_conf
 from markreg.plans import monthly, register
 from markreg.sinks import compaction, tables
 from tests import brute
@@ -137,6 +138,34 @@ def test_old_months_are_folded_into_the_base(spark):
         register.withdraw_extracts(spark, spark.createDataFrame([("m1",)], "file_name string"), table)
 
 
+def test_a_base_is_written_and_read_with_few_shuffles(spark):
+    table = f"{_database(spark)}.current"
+    rows = [*((str(i), "RU") for i in range(500)), *(("7", "DE") for _ in range(200))]
+    dealt = _rows(spark, rows).repartition(4, "registration_number")
+    assert register._one_per_number(dealt)._jdf.queryExecution().executedPlan().toString().count("Exchange hash") == 1
+    register.create_register(spark, _rows(spark, rows), table)
+    assert spark.table(table).count() == 500 and len(spark.table(table).inputFiles()) <= register.REGISTER_BUCKETS
+    register.upsert_register(spark, _change_rows(spark, ("1", "DE", 9, "a")), table)
+    # More partitions than buckets must not make the base move.
+    with session_conf(spark, "spark.sql.shuffle.partitions", "100"), session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        merged = register.read_register(spark, table)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+        assert merged.filter(f"{COUNTRY_KEY} = 'DE'").count() == 1
+    base = plan[: plan.index(f"{table.split('.')[1]}[")].rsplit("Join", 1)[-1]
+    assert "Bucketed: true" in plan and "Exchange" not in base
+
+
+def test_frequent_numbers_are_reduced_before_they_are_dealt(spark, monkeypatch):
+    monkeypatch.setattr(register, "BUCKET_ROWS", 10)
+    rows = _rows(spark, [*((str(i), "RU") for i in range(300)), *(("7", "US") for _ in range(200))])
+    assert register._frequent_numbers(rows, 500) == ["7"]
+    table = f"{_database(spark)}.current"
+    register.create_register(spark, rows, table)
+    assert {(n, c) for n, c in spark.table(table).select("registration_number", COUNTRY_KEY).collect()} == {
+        (str(i), "US" if i == 7 else "RU") for i in range(300)
+    }
+
+
 def test_a_merge_writes_little_and_moves_nothing_of_the_base(spark):
     table = f"{_database(spark)}.current"
     register.create_register(spark, _rows(spark, [(str(i), "RU") for i in range(2000)]), table)
