@@ -90,5 +90,7 @@ def row_fingerprint(columns: Iterable[str]) -> Column:
 
     Used to count distinct versions without keeping the rows themselves.
     """
-    parts = [F.coalesce(F.concat(F.lit("v"), F.col(c).cast("string")), F.lit("n")) for c in columns]
-    return F.sha2(F.to_json(F.array(*parts)), 256)
+    texts = [F.col(c).cast("string") for c in columns]
+    # Each value follows its length, so no two rows give the same text.
+    parts = [F.coalesce(F.concat(F.octet_length(t).cast("string"), F.lit(":"), t), F.lit("n")) for t in texts]
+    return F.sha2(F.concat(*parts), 256)
