@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markreg.functions.columns import row_fingerprint
 from markreg.layout import REGISTER_COLUMNS
+from markreg.operators.joins import frequent_values
 
 NUMBER = "registration_number"
+# Share of the rows from which a number's rows are spread over several tasks.
+FREQUENT_SHARE = 0.01
 
 
 def distinct_versions(df: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
@@ -29,14 +32,26 @@ def distinct_versions(df: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS)
 def snapshot_dedup(df: DataFrame, columns: Sequence[str] = REGISTER_COLUMNS) -> DataFrame:
     """One row per distinct row: its columns, copies, and whether the number has other versions.
 
-    Rows compare on all columns with NULL equal to NULL.  Copies collapse in
-    the partial aggregate of each task before the shuffle.  The conflict
-    flag is computed from the scan, not from the distinct rows: a number has
-    another version exactly when the smallest and largest digest of its rows
-    differ, and both extremes combine map-side, so a hot number sends at most
-    two digests per task through the shuffle.  Deriving the flag from the distinct
-    rows instead would run the all-column aggregation twice, since the two
-    branches of the self-join do not share their exchange.  The flag joins
+    Rows compare on all columns with NULL equal to NULL.  Whole rows are
+    shuffled once, by number: copies and versions of a number then lie
+    together, so they are counted where they are.  Numbers with more than
+    `FREQUENT_SHARE` of the rows would fill one task and are counted apart.
+    """
+    frequent = frequent_values(df, NUMBER, FREQUENT_SHARE)
+    often = F.coalesce(F.col(NUMBER).isin(frequent), F.lit(False))
+    dealt = df.filter(~often) if frequent else df
+    distinct_rows = dealt.repartition(NUMBER).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    versions = F.count(F.lit(1)).over(Window.partitionBy(NUMBER))
+    marked = distinct_rows.select(*columns, "copies", (versions > 1).alias("conflict"))
+    return marked.unionByName(_frequent_dedup(df.filter(often), columns)) if frequent else marked
+
+
+def _frequent_dedup(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """`snapshot_dedup` for numbers with very many rows, which are spread over many tasks.
+
+    Copies collapse in the partial aggregate of each task before the shuffle.
+    A number has another version exactly when the smallest and largest digest
+    of its rows differ, and both extremes combine map-side.  The flag joins
     back on the number; it is grouped by the number's hash as well, so that
     both sides are shuffled for the join and adaptive execution can split a
     number with very many versions.

@@ -31,3 +31,11 @@ def with_group_values(df: DataFrame, keys: Sequence[str], *values: Column) -> Da
     """
     groups = df.groupBy(*keys, F.xxhash64(*keys).alias("_hash")).agg(*values).drop("_hash")
     return df.join(groups, list(keys))
+
+
+def frequent_values(df: DataFrame, key: str, share: float, rows: int | None = None) -> list:
+    """The values of `key`, `1 / share` at most, that more than `share` of the rows have; `rows` is their count, if known."""
+    rows = df.count() if rows is None else rows
+    likely = df.stat.freqItems([key], share).first()[0]
+    counted = df.filter(F.col(key).isin(likely)).groupBy(key).count()
+    return [value for value, count in counted.collect() if count > rows * share]

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from markreg.layout import REGISTER_COLUMNS
 from markreg.operators.changes import NUMBER, merge_latest
-from markreg.operators.joins import small_side
+from markreg.operators.joins import frequent_values, small_side
 from markreg.session import checkpointed, run_name
 
 # Fewest buckets of a base table, and the most rows of one, about: a task sorts a bucket in memory.
@@ -95,9 +95,7 @@ def _frequent_numbers(snapshot: DataFrame, rows: int) -> list[str]:
     """The numbers, a hundred at most, that have more than `FREQUENT_SHARE` of a large snapshot's rows."""
     if rows * FREQUENT_SHARE < BUCKET_ROWS / 10:
         return []
-    likely = snapshot.stat.freqItems([NUMBER], FREQUENT_SHARE).first()[0]
-    counted = snapshot.filter(F.col(NUMBER).isin(likely)).groupBy(NUMBER).count()
-    return [row[0] for row in counted.filter(F.col("count") > rows * FREQUENT_SHARE).collect()]
+    return frequent_values(snapshot, NUMBER, FREQUENT_SHARE, rows)
 
 
 def _write_snapshot(snapshot: DataFrame, table: str, buckets: int | None) -> None:

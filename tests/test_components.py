@@ -93,3 +93,12 @@ def test_hot_keys_are_split_over_tasks(spark):
         for name, df in joined.items():
             assert len(df.collect()) == n
             assert "skew=true" in df._jdf.queryExecution().executedPlan().toString(), name
+
+
+def test_whole_rows_are_shuffled_once_to_find_copies(spark):
+    rows = spark.range(2000).select((F.col("id") % 1500).cast("string").alias("registration_number"), (F.col("id") % 1600).alias("other"))
+    with session_conf(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        found = snapshot_dedup(rows, rows.columns)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1
+    assert found.count() == 2000 and found.filter("conflict").count() == 1000
