@@ -17,6 +17,8 @@ from markreg.sinks.catalog import quote_name
 FILE_BYTES = 256 << 20
 # Two files below this share of it call for a merge; merged files stay well above.
 SMALL_SHARE = 0.25
+# Shares of it that a task writes of a large partition, and of several small ones: rows take much more room on the way.
+TASK_SHARE, TOGETHER_SHARE = 0.5, 0.0625
 
 
 def _literal(value: str | None) -> str:
@@ -51,30 +53,44 @@ def compact_partitions(
     small = file_bytes * SMALL_SHARE
     before = checkpointed(spark, _files(spark, table, key, small))
     # The catalog holds as many partitions on the driver.
-    chosen = [row[0] for row in before.filter("small_files > 1").select(key).collect()]
+    chosen = {value: size for value, size in before.filter("small_files > 1").select(key, "bytes").collect()}
     if chosen:
-        _rewrite(spark, table, key, before, chosen, file_bytes)
+        _rewrite(spark, table, key, chosen, file_bytes)
     after = _files(spark, table, key, small).select(
         F.col(key).alias("_key"), *(F.col(c).alias(f"{c}_after") for c in ("files", "bytes", "rows"))
     )
     return before.join(after, F.col(key).eqNullSafe(F.col("_key"))).drop("_key", "small_files")
 
 
-def _rewrite(
-    spark: SparkSession, table: str, key: str, sizes: DataFrame, chosen: list[str | None], file_bytes: int
-) -> None:
+def _places(sizes: dict[str | None, int], file_bytes: int) -> tuple[list[tuple], int]:
+    """Per partition its first task and the number of tasks it is dealt over, and the number of all tasks.
+
+    A share of a large partition has a task of its own, small partitions have one together.
+    """
+    places, task, filled = [], 0, 0
+    for value, size in sizes.items():
+        shares = max(1, round(size / (file_bytes * TASK_SHARE)))
+        if filled and filled + size > file_bytes * TOGETHER_SHARE:
+            task, filled = task + 1, 0
+        places.append((value, task, shares))
+        task, filled = task + shares - 1, filled + size
+    return places, task + 1
+
+
+def _rewrite(spark: SparkSession, table: str, key: str, sizes: dict[str | None, int], file_bytes: int) -> None:
     location = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(table)}").filter("col_name = 'Location'").first()[1]
     folder = f"{location}/{run_name('_merged')}"
     stored = spark.table(table)
-    picked = F.col(key).isin([k for k in chosen if k is not None])
-    if None in chosen:
+    picked = F.col(key).isin([k for k in sizes if k is not None])
+    if None in sizes:
         picked = F.col(key).isNull() | picked
-    # Large partitions are dealt over as many files as they need.
-    shares = sizes.select(F.col(key).alias("_key"), F.ceil(F.col("bytes") / file_bytes).alias("_shares"))
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    rows = stored.filter(picked).withColumn("_place", place)
-    dealt = rows.join(small_side(shares), F.col(key).eqNullSafe(F.col("_key"))).withColumn("_share", F.pmod("_place", "_shares"))
-    dealt.repartition(key, "_share").select(*stored.columns).write.partitionBy(key).parquet(folder)
+    places, tasks = _places(sizes, file_bytes)
+    kind = stored.schema[key].dataType.simpleString()
+    places = spark.createDataFrame(places, f"_key {kind}, _first int, _shares int")
+    share = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), "_shares")
+    rows = stored.filter(picked).join(small_side(places), F.col(key).eqNullSafe(F.col("_key")))
+    dealt = rows.withColumn("_task", (F.col("_first") + share).cast("int")).repartitionById(tasks, "_task")
+    dealt.select(*stored.columns).write.partitionBy(key).parquet(folder)
     written = spark.read.schema(stored.schema).parquet(folder)
     for value, file in written.groupBy(key).agg(F.min("_metadata.file_path")).collect():
         path = unquote(file).rsplit("/", 1)[0]

@@ -231,6 +231,22 @@ def test_small_files_are_merged_and_rows_stay(spark):
     assert _keys(tables.read_partitioned(spark, table)) == rows - Counter([("3", None), ("6", None)]) + Counter([("9", "RU"), ("10", None)])
 
 
+def test_a_task_merges_one_share_of_a_large_partition():
+    sizes = {"RU": 1000, "US": 3, None: 2, "DE": 130, "FR": 4}
+    places, tasks = compaction._places(sizes, 100)
+    assert places == [("RU", 0, 20), ("US", 20, 1), (None, 20, 1), ("DE", 21, 3), ("FR", 24, 1)] and tasks == 25
+
+
+def test_shares_of_a_large_partition_are_files_of_like_size(spark):
+    table = f"{_database(spark)}.t"
+    for start in (0, 3000):
+        tables.append_partitioned(_rows(spark, [(str(i), "RU") for i in range(start, start + 3000)]), table)
+    size = compaction._files(spark, table, COUNTRY_KEY, 0).first()["bytes"]
+    (report,) = compaction.compact_partitions(spark, table, file_bytes=size // 2).collect() or [None]
+    files = spark.table(table).groupBy("_metadata.file_path").count().collect()
+    assert report.rows_after == 6000 and len(files) == report.files_after
+
+
 def test_view_shows_long_keys_and_picks_partitions(spark):
     db = _database(spark)
     tables.append_partitioned(_rows(spark, [("1", "RU"), ("2", "x" * 99), ("3", None), ("4", "~a")]), f"{db}.t")
