@@ -21,15 +21,17 @@ EVIDENCE = (("right_holder_inn",), ("right_holder_ogrn",), ("right_holder_name",
 
 
 def holder_evidence(df: DataFrame) -> DataFrame:
-    """Distinct (number, digest of a value that names its holder); values compare without case and extra white space."""
+    """Per row and value that names its holder: the number and 16 bytes of the value's digest.
+
+    Values compare without case and extra white space.
+    """
     digests = []
     for columns in EVIDENCE:
         values = [holder_key(c) for c in columns]
         # No value holds a line feed: white space is one space by now.
         text = F.concat(*(F.concat(F.lit(f"{c}\n"), v, F.lit("\n")) for c, v in zip(columns, values)))
-        digests.append(F.sha2(text, 256))
-    found = df.select(NUMBER, F.explode(F.array_compact(F.array(*digests))).alias("evidence"))
-    return found.distinct()
+        digests.append(F.substring(F.unhex(F.sha2(text, 256)), 1, 16))
+    return df.select(NUMBER, F.explode(F.array_compact(F.array(*digests))).alias("evidence"))
 
 
 def holder_groups(spark: SparkSession, df: DataFrame) -> DataFrame:

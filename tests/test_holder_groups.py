@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from markreg import jobs
-from markreg.operators.holder_groups import EVIDENCE, holder_groups
+from markreg.operators.holder_groups import EVIDENCE, holder_evidence, holder_groups
 
 COLUMNS = ("registration_number", *(c for columns in EVIDENCE for c in columns))
 SCHEMA = ", ".join(f"{c} string" for c in COLUMNS)
@@ -65,3 +65,8 @@ def test_one_holder_of_most_registrations_is_one_group(spark):
     rest = [F.when(F.col("registration_number") % 10 > 0, "7").alias(c) for c in COLUMNS[1:2]]
     df = numbers.select("*", *rest, *(F.lit(None).cast("string").alias(c) for c in COLUMNS[2:]))
     assert Counter(r.marks for r in holder_groups(spark, df).collect()) == {18_000: 18_000, 1: 2_000}
+
+
+def test_evidence_is_short(spark):
+    rows = spark.createDataFrame([("1", "77", "55", "Acme", "1 Elm St")], SCHEMA)
+    assert [len(r.evidence) for r in holder_evidence(rows).collect()] == [16, 16, 16]
