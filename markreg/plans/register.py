@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from markreg.layout import REGISTER_COLUMNS
 from markreg.operators.changes import NUMBER, merge_latest
 from markreg.operators.joins import frequent_values, small_side
+from markreg.operators.packed import deal_packed
 from markreg.session import checkpointed, run_name
 
 # Fewest buckets of a base table, and the most rows of one, about: a task sorts a bucket in memory.
@@ -74,6 +75,11 @@ def _log(spark: SparkSession, table: str, step: int, entries: Iterable[tuple]) -
     rows.coalesce(1).write.mode("append").format("parquet").saveAsTable(f"{table}_log")
 
 
+def _dealt(rows: DataFrame, buckets: int) -> DataFrame:
+    """Whole rows shuffled by number, one partition per bucket."""
+    return deal_packed(rows, lambda packed: packed.repartition(buckets, NUMBER), NUMBER)
+
+
 def _write_base(rows: DataFrame, table: str, buckets: int) -> None:
     """Write rows that were dealt by number over as many partitions as there are `buckets`."""
     rows.write.format("parquet").bucketBy(buckets, NUMBER).sortBy(NUMBER).saveAsTable(table)
@@ -108,7 +114,7 @@ def _write_snapshot(snapshot: DataFrame, table: str, buckets: int | None) -> Non
         often = F.col(NUMBER).isin(frequent)
         reduced = _one_per_number(snapshot.filter(often)).select(*REGISTER_COLUMNS)
         snapshot = snapshot.filter(~often).unionByName(reduced)
-    _write_base(_one_per_number(snapshot.repartition(buckets, NUMBER)), table, buckets)
+    _write_base(_one_per_number(_dealt(snapshot, buckets)), table, buckets)
 
 
 def create_register(spark: SparkSession, snapshot: DataFrame, table: str, buckets: int | None = None) -> None:
@@ -156,9 +162,9 @@ def _merged(spark: SparkSession, table: str, state: State, files: dict[str, str]
     """The base with the changes of some files: the register columns, `source` and `extracted_at`."""
     values = F.struct("extracted_at", *VALUES)
     base = spark.table(state.base).select(NUMBER, values.alias("old"))
-    changes = _changes(spark, table, state, files).withColumn("source", F.lit("delta"))
+    changes = _changes(spark, table, state, files).drop("extract_file")
     # Dealt like the base; other numbers of partitions would make Spark shuffle the whole base as well.
-    dealt = changes.repartition(_buckets(spark, state.base), NUMBER)
+    dealt = _dealt(changes, _buckets(spark, state.base)).withColumn("source", F.lit("delta"))
     newest = dealt.groupBy(NUMBER).agg(F.max(values).alias("new"))
     stays = F.col("new").isNull() | F.coalesce(F.col("old.extracted_at") > F.col("new.extracted_at"), F.lit(False))
     row = F.when(stays, F.col("old")).otherwise(F.col("new"))
@@ -178,7 +184,7 @@ def fold_register(spark: SparkSession, table: str, files: Iterable[str], buckets
     folded = {name: state.merged[name] for name in files}
     base = run_name(f"{table}_base")
     buckets = buckets or _fitting_buckets(spark.table(state.base).count())
-    _write_base(_merged(spark, table, state, folded).repartition(buckets, NUMBER), base, buckets)
+    _write_base(_dealt(_merged(spark, table, state, folded), buckets), base, buckets)
     kept = [("merged", name, load, None) for name, load in state.merged.items() if name not in folded]
     _log(spark, table, state.step + 1, [("base", None, base, state.since), *kept])
 
