@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markreg.layout import COUNTRY_KEY, REGISTER_COLUMNS, register_schema
+from markreg.operators.packed import deal_packed
 from markreg.session import checkpointed, session_conf
 from markreg.sinks.catalog import OVERFLOW_SUFFIX, quote_name
 
@@ -80,7 +81,7 @@ def in_target_order(df: DataFrame, columns: Sequence[str] | None = None, key: st
 
 def balanced_by(df: DataFrame, key: str = COUNTRY_KEY) -> DataFrame:
     """Rows clustered by key before a partitioned write, hot keys split by adaptive execution."""
-    return df.hint("rebalance", key)
+    return deal_packed(df, lambda packed: packed.hint("rebalance", key), key)
 
 
 def append_table(df: DataFrame, table: str) -> None:
