content_reconciliation: run the row digests compiled, and once per pass

Symptom: Comparing two copies of the register by content took 2043 CPU seconds per GB of input.
Evidence: The digest of 58 columns became one generated method of 12,242 bytes. HotSpot interprets methods beyond 8,000. In the second pass, a null check on the range also took every digest twice.
Fix: Both passes run with Spark's limit for generated methods set to 8,000 bytes, and ranges are compared null-safe, which needs no null check. Digests and results stay the same.
Effect: at 1 GB of input CPU 3748 -> 1860 s, shuffle 4.80 -> 4.80 GB, spill 0.00 -> 0.00 GB, read 2.27 -> 2.27 GB, longest task 96 -> 40 s, peak JVM execution memory of a task 370 -> 370 MB; at 6 GB of input CPU 19827 -> 7445 s, shuffle 29.12 -> 29.12 GB, spill 0.00 -> 0.00 GB, read 13.62 -> 13.62 GB, longest task 159 -> 59 s, peak JVM execution memory of a task 269 -> 235 MB; with hot keys, at 1 GB of input CPU 3717 -> 1426 s, shuffle 4.92 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 2.26 GB, longest task 100 -> 25 s, peak JVM execution memory of a task 370 -> 370 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from markreg.functions.columns import empty_as_null, row_fingerprint
 from markreg.layout import COUNTRY_KEY, REGISTER_COLUMNS
 from markreg.operators.joins import small_side
-from markreg.session import checkpointed
+from markreg.session import METHOD_LIMIT, METHOD_LIMIT_KEY, checkpointed, session_conf
 from markreg.sinks.tables import append_table
 
 # Hexadecimal digits of a row's digest that name its range; 4,096 ranges per key.
@@ -59,25 +59,27 @@ def reconcile_contents(
 
     both = rows(source, 1).unionByName(rows(copy, -1)).withColumn("range", F.substr("digest", F.lit(1), F.lit(RANGE_DIGITS)))
     summed = F.conv(F.substr("digest", F.lit(RANGE_DIGITS + 1), F.lit(SUMMED_DIGITS)), 16, 10).cast("decimal(38,0)")
-    sums = checkpointed(
-        spark,
-        both.groupBy(key, "range").agg(
-            F.count_if(F.col("weight") > 0).alias("source_rows"),
-            F.count_if(F.col("weight") < 0).alias("copy_rows"),
-            F.sum(summed * F.col("weight")).alias("checksum"),
-        ),
+    sums = both.groupBy(key, "range").agg(
+        F.count_if(F.col("weight") > 0).alias("source_rows"),
+        F.count_if(F.col("weight") < 0).alias("copy_rows"),
+        F.sum(summed * F.col("weight")).alias("checksum"),
     )
+    # The digest of dozens of columns makes a method that the JVM would only interpret.
+    with session_conf(spark, METHOD_LIMIT_KEY, METHOD_LIMIT):
+        sums = checkpointed(spark, sums)
     unequal = sums.filter((F.col("checksum") != 0) | (F.col("source_rows") != F.col("copy_rows")))
     places = small_side(unequal.select(F.col(key).alias("of"), F.col("range").alias("at")))
     side = F.when(F.col("rows") > 0, "missing").otherwise("extra")
+    # Null-safe for the range too: `==` adds a filter on it, which takes every row's digest a second time.
     found = (
-        both.join(places, F.col(key).eqNullSafe(F.col("of")) & (F.col("range") == F.col("at")), "left_semi")
+        both.join(places, F.col(key).eqNullSafe(F.col("of")) & F.col("range").eqNullSafe(F.col("at")), "left_semi")
         .groupBy(number, key, "digest")
         .agg(F.sum("weight").alias("rows"))
         .filter("rows != 0")
         .select(number, key, side.alias("side"), F.abs("rows").alias("rows"))
     )
-    append_table(found, differing)
+    with session_conf(spark, METHOD_LIMIT_KEY, METHOD_LIMIT):
+        append_table(found, differing)
     none = F.lit(0).cast("long")
     counted = sums.select(key, "source_rows", "copy_rows", none.alias("missing_rows"), none.alias("extra_rows"))
     listed = spark.table(differing).select(

@@ -18,6 +18,10 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
+# HotSpot never compiles methods of more than 8,000 bytes. With this limit Spark runs operators
+# whose generated code is longer one by one, from short methods.
+METHOD_LIMIT_KEY, METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit", "8000"
+
 # Session settings suggested for loads of many terabytes; the jobs run with
 # any settings, these keep shuffles spill-friendly and skew split at run time.
 LARGE_DATA_CONF = {
