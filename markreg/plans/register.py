@@ -19,7 +19,7 @@ drops them.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -197,13 +197,29 @@ def rebase_register(
     Changes extracted from `instant` on still count, older ones no more, even
     if they are merged later.  Returns the numbers that left the register.
     """
-    before = checkpointed(spark, read_register(spark, table).select(NUMBER))
-    state = register_state(spark, table)
+    before = register_state(spark, table)
     base = run_name(f"{table}_base")
     _write_snapshot(snapshot, base, buckets)
-    kept = [("merged", name, load, None) for name, load in state.merged.items()]
-    _log(spark, table, state.step + 1, [("base", None, base, datetime.fromisoformat(instant)), *kept])
-    return before.join(read_register(spark, table).select(NUMBER), NUMBER, "left_anti")
+    kept = [("merged", name, load, None) for name, load in before.merged.items()]
+    _log(spark, table, before.step + 1, [("base", None, base, datetime.fromisoformat(instant)), *kept])
+    return _left_numbers(spark, table, before, register_state(spark, table))
+
+
+def _left_numbers(spark: SparkSession, table: str, before: State, after: State) -> DataFrame:
+    """Numbers that the register had in one state and has no more in another with the same files; each table is read once."""
+
+    def counts(state: State) -> Column:
+        return F.col("extracted_at") >= F.lit(state.since).cast("timestamp_ntz") if state.since else F.lit(True)
+
+    changes = _changes(spark, table, replace(before, since=None), before.merged)
+    rows = (
+        spark.table(before.base).select(NUMBER, F.lit(True).alias("had"), F.lit(False).alias("has"))
+        .unionByName(spark.table(after.base).select(NUMBER, F.lit(False).alias("had"), F.lit(True).alias("has")))
+        .unionByName(changes.select(NUMBER, counts(before).alias("had"), counts(after).alias("has")))
+    )
+    # Rows without a number can't be found again, so they count as gone.
+    gone = F.bool_or("had") & (~F.bool_or("has") | F.col(NUMBER).isNull())
+    return rows.groupBy(NUMBER).agg(gone.alias("gone")).filter("gone").select(NUMBER)
 
 
 def withdraw_extracts(spark: SparkSession, files: DataFrame, table: str) -> DataFrame:

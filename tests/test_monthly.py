@@ -195,6 +195,16 @@ def test_a_new_snapshot_becomes_the_base(spark):
     assert got == {("1", "US"), ("2", "DE"), ("4", "DE"), ("5", "FR")}
 
 
+def test_numbers_that_left_are_found_with_one_read_of_each_table(spark):
+    table = f"{_database(spark)}.current"
+    register.create_register(spark, _rows(spark, [(n, "RU") for n in ("1", "2", "6", "6", None)]), table)
+    register.upsert_register(spark, _change_rows(spark, ("2", "DE", 9, "a"), ("3", "DE", 5, "a"), ("4", "DE", 9, "a"), ("5", "DE", 5, "a")), table)
+    left = register.rebase_register(spark, _rows(spark, [(n, "FR") for n in ("1", "1", "5", None)]), "2024-01-08", table)
+    assert left._jdf.queryExecution().executedPlan().toString().count("FileScan parquet") == 3
+    # Missing numbers are never matched.
+    assert Counter(r[0] for r in left.collect()) == Counter(["3", "6", None])
+
+
 def test_shifted_records_match_python_csv(spark, folder):
     codes = {r["code"] for r in brute.rows(folder, "country_codes")}
     name_at, code_at = REGISTER_COLUMNS.index("right_holder_name"), REGISTER_COLUMNS.index(COUNTRY_KEY)
