@@ -43,24 +43,34 @@ def apply_months(
     state = register_state(spark, register)
     held = spark.createDataFrame([(name,) for name in {*state.merged, *state.folded}], "file_name string")
     todo = checkpointed(spark, files.filter(healthy).join(held, "file_name", "left_anti"))
-    for (month,) in todo.select("month").distinct().orderBy("month").collect():
-        load = run_name("load")
-        chosen = todo.filter(F.col("month").eqNullSafe(F.lit(month))).select(F.col("file_name").alias("extract_file"))
-        rows = deltas.join(small_side(chosen), "extract_file", "left_semi")
-        marked = checkpointed(spark, delta_problem(rows, country_codes))
-        counts = marked.groupBy(F.col("extract_file").alias("file_name")).agg(
-            F.lit(month).cast("string").alias("month"),
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count("reason").alias("quarantined"),
-            F.count_if(F.col("reason").isNull()).alias("merged"),
-            F.lit(load).alias("load"),
-        )
-        append_table(counts, counted)
-        upsert_register(spark, set_aside(spark, marked, f"{register}_quarantine"), register, chosen, load)
-        log.info("merged the change files of %s into %s", month, register)
+    months = [(month, run_name("load")) for (month,) in todo.select("month").distinct().orderBy("month").collect()]
+    if months:
+        _merge_months(spark, deltas, country_codes, register, todo, months)
     return _fold_old_months(spark, register, counted)
 
 
+def _merge_months(
+    spark: SparkSession, deltas: DataFrame, country_codes: DataFrame, register: str, todo: DataFrame, months: list[tuple]
+) -> None:
+    """Merge the files `todo` in the order of `months` (month and name of its load); the change rows are read once."""
+    loads = spark.createDataFrame(months, "of string, load string")
+    placed = checkpointed(spark, todo.join(small_side(loads), F.col("month").eqNullSafe(F.col("of"))).drop("of"))
+    chosen = small_side(placed.select(F.col("file_name").alias("extract_file")))
+    marked = checkpointed(spark, delta_problem(deltas.join(chosen, "extract_file", "left_semi"), country_codes))
+    counts = marked.groupBy(F.col("extract_file").alias("file_name")).agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count("reason").alias("quarantined"),
+        F.count_if(F.col("reason").isNull()).alias("merged"),
+    )
+    columns = ("file_name", "month", "rows_read", "quarantined", "merged", "load")
+    append_table(counts.join(small_side(placed), "file_name").select(*columns), f"{register}_applied")
+    names = {load: [] for _, load in months}
+    for row in placed.collect():
+        names[row.load].append(row.file_name)
+    upsert_register(spark, set_aside(spark, marked, f"{register}_quarantine"), register, names)
+    log.info("merged the change files of %s into %s", ", ".join(str(month) for month, _ in months), register)
+
+
 def _fold_old_months(spark: SparkSession, register: str, counted: str) -> DataFrame:
     """Fold what months before the last `OPEN_MONTHS` merged, if it is much; the counts of all merged files."""
     state = register_state(spark, register)

@@ -124,26 +124,31 @@ def create_register(spark: SparkSession, snapshot: DataFrame, table: str, bucket
 
 
 def upsert_register(
-    spark: SparkSession, deltas: DataFrame, table: str, files: DataFrame | None = None, load: str | None = None
+    spark: SparkSession, deltas: DataFrame, table: str, loads: dict[str, list[str]] | None = None
 ) -> None:
     """Merge change rows into the register; they replace what was merged of the same `extract_file` before.
 
     Each number shows the row with the latest `extracted_at` of all merged
-    files, whichever file came last.  `files` (`extract_file`) also counts
-    files without a row as merged.  `load` names the new partition.
+    files, whichever file came last.  `loads` names new partitions and the
+    files that each holds, also those without a row.  All are written in one
+    pass and then take effect one after the other.
     """
-    load = load or run_name("load")
-    per_file = deltas.groupBy("extract_file", NUMBER).agg(
-        F.max(F.struct("extracted_at", *VALUES[:-1])).alias("latest")
-    )
-    rows = per_file.select("extract_file", NUMBER, "latest.*", F.lit(load).alias("load"))
+    latest = F.max(F.struct("extracted_at", *VALUES[:-1])).alias("latest")
+    if loads is None:
+        load = run_name("load")
+        per_file = deltas.groupBy("extract_file", NUMBER).agg(latest).withColumn("load", F.lit(load))
+    else:
+        places = spark.createDataFrame([(f, load) for load, files in loads.items() for f in files], "extract_file string, load string")
+        # Grouped by partition first, rows come in the order in which partitions are written.
+        per_file = deltas.join(small_side(places), "extract_file").groupBy("load", "extract_file", NUMBER).agg(latest)
+    rows = per_file.select("extract_file", NUMBER, "latest.*", "load")
     rows.write.mode("append").format("parquet").partitionBy("load").saveAsTable(f"{table}_changes")
-    names = spark.table(f"{table}_changes").filter(F.col("load") == load).select("extract_file")
-    if files is not None:
-        names = names.unionByName(files.select("extract_file"))
-    merged = [("merged", name, load, None) for (name,) in names.distinct().collect()]
-    if merged:
-        _log(spark, table, register_state(spark, table).step + 1, merged)
+    if loads is None:
+        names = spark.table(f"{table}_changes").filter(F.col("load") == load).select("extract_file").distinct()
+        loads = {load: [name for (name,) in names.collect()]}
+    for load, files in loads.items():
+        if files:
+            _log(spark, table, register_state(spark, table).step + 1, [("merged", name, load, None) for name in files])
 
 
 def _changes(spark: SparkSession, table: str, state: State, files: dict[str, str]) -> DataFrame:
